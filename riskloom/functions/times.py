@@ -3,22 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_HOUR = 3_600_000_000
 
-
-def micros_between(start: Column, end: Column) -> Column:
-    """Whole microseconds from ``start`` to ``end``.
+def hours_between(start: Column, end: Column) -> Column:
+    """Fractional hours from ``start`` to ``end``; negative if ``end`` comes first.
 
     ``timestamp_diff`` would first move both values into the session's zone; subtraction does not.
     """
-    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
-
-
-def hours_between(start: Column, end: Column) -> Column:
-    """Fractional hours from ``start`` to ``end``; negative if ``end`` comes first."""
-    return micros_between(start, end) / float(MICROS_PER_HOUR)
+    return (end - start).cast("decimal(18,6)").cast("double") / 3600
 
 
-def epoch_micros(moment: Column) -> Column:
-    """Wall-clock microseconds since the start of 1970."""
-    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), moment)
+def hours_later(moment: Column, hours: float) -> Column:
+    """``moment`` moved on by a number of hours that are each exactly 3,600 seconds long."""
+    return moment + F.expr("INTERVAL 1 HOUR") * float(hours)

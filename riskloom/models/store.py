@@ -31,6 +31,11 @@ def is_saved(spark: SparkSession, folder: str) -> bool:
     return files.is_complete(spark, table_path(folder, SAVED_MODELS))
 
 
+def has_classifier(spark: SparkSession, folder: str) -> bool:
+    """Whether MLlib's files are there; a tree model from another tool has only the tables."""
+    return files.exists(spark, f"{folder}/classifier")
+
+
 def load_header(spark: SparkSession, folder: str, dataset: str) -> dict:
     """The key, base margin and threshold saved for ``dataset``."""
     header = read_stored(spark, folder, SAVED_MODELS).where(F.col("dataset") == dataset).first()
@@ -54,7 +59,8 @@ def _tree_nodes(spark: SparkSession, model: FittedModel, dataset: str, folder: s
     """The node table, read from the Parquet files in which MLlib has just saved the trees."""
     if not isinstance(model.classifier, GBTClassificationModel):
         return local_frame(spark, [], TREE_NODES.schema)
-    nodes = spark.read.parquet(f"{folder}/classifier/stages/*/data").select("treeID", "nodeData.*")
+    (saved_trees,) = files.matching_paths(spark, f"{folder}/classifier/stages/*/data")
+    nodes = spark.read.parquet(saved_trees).select("treeID", "nodeData.*")
     weights = local_frame(spark, enumerate(model.classifier.treeWeights), "treeID int, weight double")
     is_leaf, cover = F.col("leftChild") < 0, F.col("impurityStats")[0]
     split_value = F.get("split.leftCategoriesOrThreshold", 0)

@@ -132,7 +132,7 @@ def fit_missing_value_policy(
 
     medians, modes = run_together(
         df.sparkSession,
-        lambda: _medians(df, [name for name in treatments if treatments[name] == MEDIAN]),
+        lambda: _medians(df, [name for name in treatments if treatments[name] == MEDIAN], n_rows),
         lambda: _modes(df, [name for name in treatments if treatments[name] == MODE]),
     )
     fills = medians | modes
@@ -148,11 +148,11 @@ def _treatment(null_share: float, data_type: DataType, max_null_share: float) ->
     return MEDIAN if isinstance(data_type, NumericType) else MODE
 
 
-def _medians(df: DataFrame, columns: list[str]) -> dict[str, float]:
+def _medians(df: DataFrame, columns: list[str], n_rows: int) -> dict[str, float]:
     if not columns:
         return {}
     whole = [name for name in columns if isinstance(df.schema[name].dataType, IntegralType)]
-    medians = exact_quantiles(melt(df, columns), ["column_name"], {"median": 0.5})
+    medians = exact_quantiles(melt(df, columns), ["column_name"], {"median": 0.5}, group_rows=n_rows)
     fill = F.when(F.col("column_name").isin(whole), F.floor("median")).otherwise(F.col("median"))
     return dict(medians.select("column_name", fill).collect())
 
@@ -163,10 +163,8 @@ def _modes(df: DataFrame, columns: list[str]) -> dict[str, str]:
         return {}
     values = list(map(named, columns))
     counts = df.groupingSets([[value] for value in values], *values).agg(F.count("*").alias("_count"))
-    owner = F.coalesce(*(F.when(named(name).isNotNull(), name) for name in columns))
-    place = F.row_number().over(Window.partitionBy("_owner").orderBy(F.desc("_count"), *values))
-    winners = counts.withColumn("_owner", owner).withColumn("_place", place).where("_place = 1")
-    return dict(winners.select("_owner", F.coalesce(*(value.cast("string") for value in values))).collect())
+    winners = (F.min(F.when(value.isNotNull(), F.struct(-F.col("_count"), value.alias("mode")))) for value in values)
+    return dict(zip(columns, counts.select(*(winner["mode"].cast("string") for winner in winners)).first()))
 
 
 @dataclass(frozen=True)

@@ -1,22 +1,27 @@
 """Time, frequency and velocity features of purchases.
 
-No account or device is capped: busy ones are split over tasks by :mod:`riskloom.plans.skew`. Passing
-``n_rows``, the input's row count if it is known, saves counting it.
+No account or device is capped: busy ones are split over tasks by :mod:`riskloom.plans.skew`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.times import MICROS_PER_HOUR, epoch_micros, hours_between
+from riskloom.functions.times import hours_between, hours_later
 from riskloom.operators.cleaning import clean_purchases
-from riskloom.operators.geolocation import geolocate
+from riskloom.operators.geolocation import country_lookup, with_country, with_ip_integer
+from riskloom.plans.concurrency import run_together
 from riskloom.plans.scratch import materialize
-from riskloom.plans.skew import fits_one_task, group_totals, running_totals
+from riskloom.plans.skew import SLICE, Slices, fits_one_task, group_totals, running_totals
 from riskloom.settings import ROW_ID
 
 USER_FEATURES = ("user_transaction_count",)
 DEVICE_FEATURES = ("device_transaction_count", "device_user_count", "device_velocity_24h")
 
+_PURCHASE_ORDER = ("purchase_time", ROW_ID)
+# At the same instant, purchases leave the window before others enter it.
+_STEP_ORDER = ("_moment", "_enters", ROW_ID)
+_WORKING_COLUMNS = ("_moment", "_enters", SLICE)
+
 
 def _null_without(df: DataFrame, needed: list[str], *features: str) -> DataFrame:
     """Blank ``features`` on the rows that lack any of the ``needed`` values."""
@@ -35,100 +40,116 @@ def with_time_features(df: DataFrame) -> DataFrame:
     )
 
 
-def with_user_counts(df: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Add ``user_transaction_count``: the account's purchases in the whole table."""
-    counted = group_totals(df, ["user_id"], {"user_transaction_count": F.count("*")}, ROW_ID, n_rows=n_rows)
-    return _null_without(counted, ["user_id"], "user_transaction_count")
-
-
-def with_device_counts(df: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Add the device's purchases and distinct accounts in the whole table."""
-    counted = group_totals(
-        df,
-        ["device_id"],
-        {"device_transaction_count": F.count("*")},
-        spread_by=ROW_ID,
-        distinct_counts={"device_user_count": "user_id"},
-        n_rows=n_rows,
-    )
-    return _null_without(counted, ["device_id"], "device_transaction_count", "device_user_count")
+def _count_per_user(rows: DataFrame, users: Slices) -> DataFrame:
+    counted = users.group_totals(users.assign(rows), {"user_transaction_count": F.count("*")})
+    return _null_without(counted.drop(SLICE), ["user_id"], "user_transaction_count")
 
 
-def with_frequency_features(df: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Add the account and device counts.
+def _count_per_device(sliced: DataFrame, devices: Slices, is_purchase: Column) -> DataFrame:
+    purchases, accounts = {"device_transaction_count": F.count_if(is_purchase)}, {"device_user_count": "user_id"}
+    return _null_without(devices.group_totals(sliced, purchases, accounts), ["device_id"], *purchases, *accounts)
 
-    They look at later purchases too; :func:`with_point_in_time_features` does not.
-    """
-    n_rows = df.count() if n_rows is None else n_rows
-    return with_user_counts(with_device_counts(df, n_rows), n_rows)
 
+def with_user_counts(df: DataFrame) -> DataFrame:
+    """Add ``user_transaction_count``: the account's purchases in the whole table."""
+    return _count_per_user(df, Slices(df, ["user_id"], [ROW_ID]))
 
-def with_device_velocity(df: DataFrame, window_hours: float = 24.0, n_rows: int | None = None) -> DataFrame:
-    """Add ``device_velocity_<hours>h``: the device's purchases in the window that ends with this one.
 
-    A purchase exactly one window earlier is outside it, and purchases at the same instant count in id
-    order. Every purchase steps its device's count up when it happens and down one window later, so the
-    feature is a running sum. Unlike a sliding frame, that costs the same however busy the device is.
+def with_frequency_features(df: DataFrame) -> DataFrame:
+    """Add the account's purchases, and the device's purchases and distinct accounts, in the whole table.
+
+    These look at later purchases too; :func:`with_point_in_time_features` does not.
     """
+    devices, users = run_together(
+        df.sparkSession, lambda: Slices(df, ["device_id"], [ROW_ID]), lambda: Slices(df, ["user_id"], [ROW_ID])
+    )
+    return _count_per_user(_count_per_device(devices.assign(df), devices, F.lit(True)), users)
+
+
+def _window_steps(df: DataFrame, window_hours: float) -> DataFrame:
+    """Every purchase as it ``_enters`` its device's window, and a bare copy of it as it leaves again."""
     if window_hours <= 0:
         raise ValueError("The velocity window must be longer than zero.")
-    name = f"device_velocity_{int(window_hours)}h"
-    n_rows = df.count() if n_rows is None else n_rows
-    moment = epoch_micros(F.col("purchase_time"))
-
-    entering = df.withColumns({"_moment": moment, "_step": moment.isNotNull().cast("int"), "_enters": F.lit(True)})
+    entering = df.withColumns({"_moment": F.col("purchase_time"), "_enters": F.lit(True)})
     leaving = df.dropna(subset=["device_id", "purchase_time"]).select(
         ROW_ID,
         "device_id",
-        (moment + round(window_hours * MICROS_PER_HOUR)).alias("_moment"),
-        F.lit(-1).alias("_step"),
+        hours_later(F.col("purchase_time"), window_hours).alias("_moment"),
         F.lit(False).alias("_enters"),
     )
-    counted = running_totals(
-        entering.unionByName(leaving, allowMissingColumns=True),
-        by=["device_id"],
-        order=[F.col("_moment"), F.col("_enters"), F.col(ROW_ID)],
-        running={name: F.col("_step")},
-        n_rows=2 * n_rows,
-    )
-    purchases = counted.where("_enters").drop("_moment", "_step", "_enters")
-    return _null_without(purchases, ["device_id", "purchase_time"], name)
+    return entering.unionByName(leaving, allowMissingColumns=True)
+
+
+def _velocity(df: DataFrame, window_hours: float, n_rows: int | None) -> tuple[DataFrame, Slices]:
+    """The purchases with their velocity, still partitioned by the returned slices of their devices."""
+    name = f"device_velocity_{int(window_hours)}h"
+    steps = _window_steps(df, window_hours)
+    devices = Slices(steps, ["device_id"], _STEP_ORDER, 2 * (df.count() if n_rows is None else n_rows))
+    step = F.when(F.col("_moment").isNull(), 0).when(F.col("_enters"), 1).otherwise(-1)
+    counted = devices.running_totals(devices.assign(steps), {name: step}).where("_enters")
+    return _null_without(counted, ["device_id", "purchase_time"], name), devices
+
+
+def with_device_velocity(df: DataFrame, window_hours: float = 24.0) -> DataFrame:
+    """Add ``device_velocity_<hours>h``: the device's purchases in the window that ends with this one.
+
+    A purchase exactly one window earlier is outside it, and purchases at the same instant count in id
+    order. Every purchase steps its device's count up when it happens and down one window later, so the
+    feature is a running sum. Unlike a sliding frame, that costs the same however busy the device is.
+    """
+    counted, _ = _velocity(df, window_hours, None)
+    return counted.drop(*_WORKING_COLUMNS)
+
+
+def with_device_features(df: DataFrame, window_hours: float = 24.0, n_rows: int | None = None) -> DataFrame:
+    """Add the device's velocity, purchases and distinct accounts, all in one shuffle."""
+    counted, devices = _velocity(df, window_hours, n_rows)
+    return _count_per_device(counted, devices, F.col("_enters")).drop(*_WORKING_COLUMNS)
 
 
 def with_activity_features(df: DataFrame, window_hours: float = 24.0, n_rows: int | None = None) -> DataFrame:
-    """Add velocity and frequency features. Without hot devices that is one shuffle by device, one by user."""
-    n_rows = df.count() if n_rows is None else n_rows
-    return with_frequency_features(with_device_velocity(df, window_hours, n_rows), n_rows)
+    """Add all frequency and velocity features: one shuffle by device, then one by account."""
+    by_device, users = run_together(
+        df.sparkSession,
+        lambda: with_device_features(df, window_hours, n_rows),
+        lambda: Slices(df, ["user_id"], [ROW_ID], n_rows),
+    )
+    return _count_per_user(by_device, users)
 
 
-def with_device_history(df: DataFrame, n_rows: int | None = None) -> DataFrame:
+def with_device_history(df: DataFrame) -> DataFrame:
     """Add the device's purchases and distinct accounts up to and including this purchase."""
-    n_rows = df.count() if n_rows is None else n_rows
+    n_rows = df.count()
     timed = F.col("purchase_time").isNotNull()
-    position = F.when(timed, F.struct("purchase_time", ROW_ID))
-    debuts = group_totals(df, ["device_id", "user_id"], {"_debut": F.min(position)}, ROW_ID, n_rows=n_rows)
+    first_use = {"_debut": F.min(F.when(timed, F.struct(*_PURCHASE_ORDER)))}
     is_debut = F.col("user_id").isNotNull() & F.col("_debut")[ROW_ID].eqNullSafe(F.col(ROW_ID))
-    debuts = debuts.withColumn("_debut", is_debut.cast("int"))
+    debuts = group_totals(df, ["device_id", "user_id"], first_use, ROW_ID, n_rows).withColumn("_debut", is_debut)
     if not fits_one_task(df, n_rows):
         debuts = materialize(debuts, "debuts")
-    amounts = {"device_purchases_so_far": timed.cast("int"), "device_users_so_far": F.col("_debut")}
-    counted = running_totals(debuts, ["device_id"], [F.col("purchase_time"), F.col(ROW_ID)], amounts, n_rows=n_rows)
+    amounts = {"device_purchases_so_far": timed.cast("int"), "device_users_so_far": F.col("_debut").cast("int")}
+    counted = running_totals(debuts, ["device_id"], _PURCHASE_ORDER, amounts, n_rows=n_rows)
     return _null_without(counted.drop("_debut"), ["device_id", "purchase_time"], *amounts)
 
 
-def with_point_in_time_features(df: DataFrame, n_rows: int | None = None) -> DataFrame:
+def with_point_in_time_features(df: DataFrame) -> DataFrame:
     """Add account and device counts that use only each purchase's past, ordered by time and then id.
 
     A purchase without a time has no such counts and is in no other purchase's past.
     """
-    n_rows = df.count() if n_rows is None else n_rows
+    by_device, users = run_together(
+        df.sparkSession, lambda: with_device_history(df), lambda: Slices(df, ["user_id"], _PURCHASE_ORDER)
+    )
     amounts = {"user_purchases_so_far": F.col("purchase_time").isNotNull().cast("int")}
-    counted = running_totals(df, ["user_id"], [F.col("purchase_time"), F.col(ROW_ID)], amounts, n_rows=n_rows)
-    return with_device_history(_null_without(counted, ["user_id", "purchase_time"], *amounts), n_rows)
+    counted = users.running_totals(users.assign(by_device), amounts).drop(SLICE)
+    return _null_without(counted, ["user_id", "purchase_time"], *amounts)
 
 
 def shop_features(purchases: DataFrame, ranges: DataFrame | None, window_hours: float = 24.0) -> DataFrame:
     """Clean raw purchases and add country, time, frequency and velocity features to their columns."""
-    cleaned = clean_purchases(purchases, unused=["referrer"])
+    cleaned, lookup = run_together(
+        purchases.sparkSession,
+        lambda: clean_purchases(purchases, unused=["referrer"]),
+        lambda: None if ranges is None else country_lookup(ranges),
+    )
     active = with_activity_features(cleaned.rows, window_hours, cleaned.policy.n_rows)
-    return geolocate(with_time_features(active), ranges)
+    return with_country(with_ip_integer(with_time_features(active)), lookup)

@@ -75,7 +75,8 @@ def audit_ranges(ranges: DataFrame) -> DataFrame:
     return ordered.withColumn("status", status).drop("next_lower")
 
 
-def _lookup(ranges: DataFrame) -> DataFrame:
+def country_lookup(ranges: DataFrame) -> DataFrame:
+    """The ranges made disjoint, with a row for each /16 network that they touch; broadcast if small enough."""
     ordered, n_bytes = _ordered_ranges(ranges)
     disjoint = ordered.select(
         F.col("lower_bound").alias("_first"),
@@ -92,14 +93,14 @@ def with_ip_integer(df: DataFrame, address: str = "ip_address", name: str = "ip_
     return df.withColumn(name, whole_address(parse_address(F.col(address)) if is_text else F.col(address)))
 
 
-def with_country(df: DataFrame, ranges: DataFrame | None, ip_int: str = "ip_int") -> DataFrame:
-    """Add each row's ``country``: ``Unknown`` where no range matches, and everywhere without ``ranges``."""
-    if ranges is None:
+def with_country(df: DataFrame, lookup: DataFrame | None, ip_int: str = "ip_int") -> DataFrame:
+    """Add each row's ``country``: ``Unknown`` where no range matches, and everywhere without a ``lookup``."""
+    if lookup is None:
         return df.withColumn("country", F.lit(UNKNOWN_COUNTRY))
     address = F.col(ip_int)
     same_bucket = F.shiftright(address, _BUCKET_SHIFT) == F.col("_bucket")
     return (
-        df.join(_lookup(ranges), same_bucket & address.between(F.col("_first"), F.col("_last")), "left")
+        df.join(lookup, same_bucket & address.between(F.col("_first"), F.col("_last")), "left")
         .withColumn("country", F.coalesce("_country", F.lit(UNKNOWN_COUNTRY)))
         .drop("_bucket", "_first", "_last", "_country")
     )
@@ -107,7 +108,7 @@ def with_country(df: DataFrame, ranges: DataFrame | None, ip_int: str = "ip_int"
 
 def geolocate(df: DataFrame, ranges: DataFrame | None, address: str = "ip_address") -> DataFrame:
     """Add ``ip_int`` and ``country`` to a table or a stream."""
-    return with_country(with_ip_integer(df, address), ranges)
+    return with_country(with_ip_integer(df, address), None if ranges is None else country_lookup(ranges))
 
 
 def country_match_rate(located: DataFrame, label: str = LABEL) -> DataFrame:

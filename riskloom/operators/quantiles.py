@@ -36,22 +36,27 @@ def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Dat
 
 
 def exact_quantiles(
-    values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float], *aggregates: Column
+    values: DataFrame,
+    by: Sequence[str],
+    quantiles: Mapping[str, float],
+    *aggregates: Column,
+    group_rows: int | None = None,
 ) -> DataFrame:
     """One row per group with the named ``quantiles`` of column ``value``, and any further ``aggregates``.
 
-    Nulls are ignored. A quantile is interpolated linearly at position ``p * (n - 1)``.
+    Nulls are ignored. A quantile is interpolated linearly at position ``p * (n - 1)``. ``group_rows``, a
+    known bound on the size of a group, spares small groups the sketches.
     """
     names = {probability: f"_bracket_{place}" for place, probability in enumerate(quantiles.values())}
     bracketed = values.withColumns(dict.fromkeys(names.values(), F.expr(_UNBOUNDED)))
     most_values = max(TASK_ROWS.of(values.sparkSession), _STEPS)
-    while True:
+    narrow_enough = group_rows is not None and group_rows <= most_values
+    while not narrow_enough:
         sketches = bracketed.groupBy(*by).agg(*(_sketched(name, p) for p, name in names.items()))
         brackets = pin(sketches.withColumns({name: _narrowed(name) for name in names.values()}))
         bracketed = join_groups(values, brackets, by)
         widest = F.array_max(F.array(*(f"{name}.max_values" for name in names.values())))
-        if brackets.where(widest > most_values).isEmpty():
-            break
+        narrow_enough = brackets.where(widest > most_values).isEmpty()
     exact = [_clamped_percentile(names[p], p).alias(name) for name, p in quantiles.items()]
     return bracketed.groupBy(*by).agg(*aggregates, *exact)
 

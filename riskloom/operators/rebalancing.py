@@ -98,7 +98,7 @@ def smote(points: DataFrame, k: int = 5, seed: int = SEED, recall: float | None
 def _numbered_links(minority: DataFrame, n_minority: int, k: int, recall: float | None) -> DataFrame:
     """Every pair of a row and one of its neighbours, numbered densely from 0."""
     pairs = materialize(neighbours_of(minority, k, recall).select(ROW_ID, "place", "neighbour_row_id"), "links")
-    counted = running_totals(pairs, ["place"], [F.col(ROW_ID)], {"base_no": F.lit(1)}, n_rows=n_minority * k)
+    counted = running_totals(pairs, ["place"], [ROW_ID], {"base_no": F.lit(1)}, n_rows=n_minority * k)
     link_no = F.col("base_no") * k - F.col("place")
     return counted.select(link_no.alias("link_no"), F.col(ROW_ID).alias("base_row_id"), "neighbour_row_id")
 

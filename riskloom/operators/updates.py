@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.features import (
-    DEVICE_FEATURES,
-    USER_FEATURES,
-    with_device_counts,
-    with_device_velocity,
-    with_user_counts,
-)
+from riskloom.operators.features import DEVICE_FEATURES, USER_FEATURES, with_device_features, with_user_counts
 from riskloom.plans.concurrency import run_together
 from riskloom.plans.scratch import materialize
 from riskloom.plans.sizing import pin
@@ -56,7 +50,7 @@ def activity_changes(stored: DataFrame, purchases: DataFrame) -> DataFrame:
     users, devices = run_together(
         purchases.sparkSession,
         lambda: with_user_counts(rows_touched_in("user_id", ["user_id"])),
-        lambda: with_device_counts(with_device_velocity(rows_touched_in("device_id", ACTIVITY_KEYS))),
+        lambda: with_device_features(rows_touched_in("device_id", ACTIVITY_KEYS)),
     )
     after = compared
     for key, recomputed, names in (("user_id", users, USER_FEATURES), ("device_id", devices, DEVICE_FEATURES)):

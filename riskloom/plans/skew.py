@@ -1,13 +1,14 @@
 """Window calculations that stay spread over the cluster when one key holds much of the table.
 
 A plain window sends a whole group to one task. Here a bounded sample finds the groups that are too
-large for that, and only those get extra treatment, so the rows are still shuffled just once. The
+large for that and cuts them into slices. Windows then run per slice, and a small broadcast table adds
+what a slice needs to know about the rest of its group, so the rows are still shuffled just once. The
 sample steers how work is divided; the results never depend on it.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.plans.combine import join_groups
@@ -18,9 +19,10 @@ from riskloom.settings import SEED, TASK_ROWS
 # groups and every table broadcast below, whatever the size of the input.
 MAX_SLICES = 16_000
 SAMPLES_PER_SLICE = 32
+# Slices are hashed to tasks, so several small ones even out better than one that fills a task.
+SLICES_PER_TASK = 4
 
-_SLICE = "_slice"
-_CUTS = "_cuts"
+SLICE = "_slice"
 
 
 def fits_one_task(df: DataFrame, n_rows: int) -> bool:
@@ -40,137 +42,117 @@ def count_at_most(df: DataFrame, name: str, sorted_array: Column, key: Column, m
     return searched.drop("_sought")
 
 
-def _sample(df: DataFrame, n_rows: int) -> tuple[DataFrame, int]:
-    """A uniform sample of ``df``, and how many of its rows stand for one task's worth of input."""
-    slice_rows = max(TASK_ROWS.of(df.sparkSession), n_rows // MAX_SLICES)
-    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    return df.sample(per_slice / slice_rows, seed=SEED), per_slice
-
-
-def _cut_points(df: DataFrame, by: Sequence[str], position: Column, n_rows: int) -> DataFrame | None:
-    """For each hot group, the sorted positions at which its slices start; None if no group is hot."""
-    if fits_one_task(df, n_rows):
-        return None
-    sample, per_slice = _sample(df.select(*by, position.alias("_cut")), n_rows)
-    numbered = sample.withColumn("_place", F.row_number().over(Window.partitionBy(*by).orderBy("_cut")))
-    starts = numbered.where(F.col("_place") % per_slice == 0)
-    cuts = pin(starts.groupBy(*by).agg(F.sort_array(F.collect_list("_cut")).alias(_CUTS)))
-    return None if cuts.isEmpty() else cuts
+class Slices:
+    """A division of the groups ``by`` into runs of consecutive rows that each fit a task.
 
+    ``order`` is ascending and must tell a group's rows apart. ``source`` is scanned once here, and once
+    more per calculation if a group is hot, so it should be stored or cheap to compute. The calculations
+    take the same rows as ``source``, perhaps with more columns, after :meth:`assign`; several in a row
+    share one shuffle. ``n_rows``, the row count or a close upper bound, saves counting.
+    """
 
-def _hot_groups(df: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame | None:
-    """The groups that are too large for one task; None if there are none."""
-    if fits_one_task(df, n_rows):
-        return None
-    sample, per_slice = _sample(df.select(*by), n_rows)
-    hot = pin(sample.groupBy(*by).count().where(F.col("count") >= per_slice).select(*by))
-    return None if hot.isEmpty() else hot
+    def __init__(self, source: DataFrame, by: Sequence[str], order: Sequence[Column | str], n_rows: int | None = None):
+        self._source = source
+        self._by = list(by)
+        self._order = [F.col(key) if isinstance(key, str) else key for key in order]
+        self._position = F.struct(*(key.alias(f"key_{place}") for place, key in enumerate(self._order)))
+        self._cuts, self._most_cuts = self._find_cuts(source.count() if n_rows is None else n_rows)
+        self._keys = [*by, SLICE] if self._most_cuts else self._by
+
+    def _find_cuts(self, n_rows: int) -> tuple[DataFrame | None, int]:
+        """For each hot group the sorted positions at which its slices start, and the longest such list."""
+        if fits_one_task(self._source, n_rows):
+            return None, 0
+        slice_rows = max(TASK_ROWS.of(self._source.sparkSession) // SLICES_PER_TASK, n_rows // MAX_SLICES, 1)
+        per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+        sample = self._source.select(*self._by, self._position.alias("_cut")).sample(per_slice / slice_rows, seed=SEED)
+        numbered = sample.withColumn("_place", F.row_number().over(Window.partitionBy(*self._by).orderBy("_cut")))
+        starts = numbered.where(F.col("_place") % per_slice == 0)
+        cuts = pin(starts.groupBy(*self._by).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))
+        return F.broadcast(cuts), max((size for (size,) in cuts.select(F.size("_cuts")).collect()), default=0)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """The rows with their number in column ``SLICE``, if any group is cut at all."""
+        return self._numbered(rows, "left") if self._most_cuts else rows
+
+    def _numbered(self, rows: DataFrame, how: str) -> DataFrame:
+        with_cuts = join_groups(rows, self._cuts, self._by, how)
+        return count_at_most(with_cuts, SLICE, F.col("_cuts"), self._position, self._most_cuts).drop("_cuts")
+
+    def running_totals(
+        self, sliced: DataFrame, running: Mapping[str, Column], overall: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """Add sums of non-null amounts: ``running`` up to and including the row, ``overall`` over its group."""
+        amounts = {**running, **(overall or {})}
+
+        def sums(values: Mapping[str, Column], ordered: WindowSpec) -> dict[str, Column]:
+            so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            return {name: F.sum(value).over(so_far if name in running else whole) for name, value in values.items()}
+
+        summed = sliced.withColumns(sums(amounts, Window.partitionBy(*self._keys).orderBy(*self._order)))
+        if not self._most_cuts:
+            return summed
+
+        hot_rows = self._numbered(self._source, "inner")
+        subtotals = hot_rows.groupBy(*self._keys).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
+        across = sums({name: F.col(name) for name in amounts}, Window.partitionBy(*self._by).orderBy(SLICE))
+        carried = F.struct(*((across[name] - F.col(name)).alias(name) for name in amounts))
+        return (
+            join_groups(summed, F.broadcast(subtotals.select(*self._keys, carried.alias("_carried"))), self._keys, "left")
+            .withColumns({name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in amounts})
+            .drop("_carried")
+        )
+
+    def group_totals(
+        self, sliced: DataFrame, totals: Mapping[str, Column], distinct_counts: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Add aggregates over each row's whole group.
+
+        ``totals`` are plain aggregates such as ``count`` or ``min``. ``distinct_counts`` name columns whose
+        non-null values are counted exactly. Hot groups get theirs from a map-side aggregation.
+        """
+        distinct = {name: F.col(column) for name, column in (distinct_counts or {}).items()}
+        group = Window.partitionBy(*self._keys)
+        is_new_value = {
+            name: value.isNotNull() & ~F.lag(value).over(group.orderBy(value)).eqNullSafe(value)
+            for name, value in distinct.items()
+        }
+        windowed = {**totals, **{name: F.count_if(name) for name in distinct}}
+        counted = sliced.withColumns(is_new_value).withColumns({name: each.over(group) for name, each in windowed.items()})
+        if not self._most_cuts:
+            return counted
+
+        aggregates = {**totals, **{name: F.count_distinct(value) for name, value in distinct.items()}}
+        hot_totals = (
+            join_groups(self._source, self._cuts, self._by, "left_semi")
+            .groupBy(*self._by)
+            .agg(F.struct(*(value.alias(name) for name, value in aggregates.items())).alias("_hot"))
+        )
+        hot = F.col("_hot")
+        return (
+            join_groups(counted, F.broadcast(hot_totals), self._by, "left")
+            .withColumns({name: F.when(hot.isNull(), F.col(name)).otherwise(hot[name]) for name in aggregates})
+            .drop("_hot")
+        )
 
 
 def running_totals(
     df: DataFrame,
     by: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[Column | str],
     running: Mapping[str, Column],
     overall: Mapping[str, Column] | None = None,
     n_rows: int | None = None,
 ) -> DataFrame:
-    """Add sums of non-null amounts within the groups ``by``.
-
-    ``running`` sums go up to and including the row in ascending ``order``, which must tell a group's
-    rows apart; ``overall`` sums cover the whole group. A hot group is cut into consecutive slices.
-    Each slice is summed in its own task and then raised by the subtotals of the other slices.
-
-    A large ``df`` is read three times, so it should be stored or cheap to compute. ``n_rows``, its row
-    count or a close upper bound, saves counting it.
-    """
-    overall = overall or {}
-    position = F.struct(*(column.alias(f"order_{place}") for place, column in enumerate(order)))
-    cuts = _cut_points(df, by, position, df.count() if n_rows is None else n_rows)
-
-    def sums_within(*keys: str) -> dict[str, Column]:
-        ordered = Window.partitionBy(*keys).orderBy(*order)
-        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return {
-            **{name: F.sum(amount).over(so_far) for name, amount in running.items()},
-            **{name: F.sum(amount).over(whole) for name, amount in overall.items()},
-        }
-
-    if cuts is None:
-        return df.withColumns(sums_within(*by))
-
-    most_cuts = cuts.agg(F.max(F.size(_CUTS))).first()[0]
-    with_cuts = join_groups(df, F.broadcast(cuts), by, "left")
-    sliced = count_at_most(with_cuts, _SLICE, F.col(_CUTS), position, most_cuts)
-
-    amounts = {**running, **overall}
-    subtotals = (
-        sliced.where(F.col(_CUTS).isNotNull())
-        .groupBy(*by, _SLICE)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    )
-    group = Window.partitionBy(*by)
-    reach = {name: group.orderBy(_SLICE) if name in running else group for name in amounts}
-    carried = {name: f"_carried_{name}" for name in amounts}
-    elsewhere = subtotals.select(
-        *by, _SLICE, *((F.sum(name).over(reach[name]) - F.col(name)).alias(carried[name]) for name in amounts)
-    )
-
-    summed = sliced.drop(_CUTS).withColumns(sums_within(*by, _SLICE))
-    return (
-        join_groups(summed, F.broadcast(pin(elsewhere)), [*by, _SLICE], "left")
-        .withColumns({name: F.col(name) + F.coalesce(carried[name], F.lit(0)) for name in amounts})
-        .drop(_SLICE, *carried.values())
-    )
+    """:meth:`Slices.running_totals` as a single step."""
+    slices = Slices(df, by, order, n_rows)
+    return slices.running_totals(slices.assign(df), running, overall).drop(SLICE)
 
 
 def group_totals(
-    df: DataFrame,
-    by: Sequence[str],
-    totals: Mapping[str, Column],
-    spread_by: str,
-    distinct_counts: Mapping[str, str] | None = None,
-    n_rows: int | None = None,
-) -> DataFrame:
-    """Add to every row aggregates over its whole group.
-
-    ``totals`` are plain aggregates such as ``count`` or ``min``; ``distinct_counts`` name columns whose
-    non-null values are counted exactly. Ordinary groups use a window. Hot groups are aggregated
-    map-side and broadcast, and their rows are scattered by ``spread_by``, a column that varies within
-    a group.
-
-    A large ``df`` is read three times, so it should be stored or cheap to compute.
-    """
-    distinct_counts = distinct_counts or {}
-    hot = _hot_groups(df, by, df.count() if n_rows is None else n_rows)
-    if hot is None:
-        return _window_totals(df, by, totals, distinct_counts)
-
-    aggregates = {**totals, **{name: F.count_distinct(column) for name, column in distinct_counts.items()}}
-    hot_totals = (
-        join_groups(df, F.broadcast(hot), by, "left_semi")
-        .groupBy(*by)
-        .agg(F.struct(*(value.alias(name) for name, value in aggregates.items())).alias("_hot"))
-    )
-    is_hot = F.col("_hot").isNotNull()
-    scattered = join_groups(df, F.broadcast(pin(hot_totals)), by, "left").withColumn(
-        _SLICE, F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(MAX_SLICES)))
-    )
-    return (
-        _window_totals(scattered, [*by, _SLICE], totals, distinct_counts)
-        .withColumns({name: F.when(is_hot, F.col("_hot")[name]).otherwise(F.col(name)) for name in aggregates})
-        .drop(_SLICE, "_hot")
-    )
-
-
-def _window_totals(
-    df: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], distinct_counts: Mapping[str, str]
+    df: DataFrame, by: Sequence[str], totals: Mapping[str, Column], spread_by: str, n_rows: int | None = None
 ) -> DataFrame:
-    group = Window.partitionBy(*keys)
-    is_new_value = {
-        name: F.col(column).isNotNull() & ~F.lag(column).over(group.orderBy(column)).eqNullSafe(F.col(column))
-        for name, column in distinct_counts.items()
-    }
-    aggregates = {**totals, **{name: F.count_if(name) for name in distinct_counts}}
-    return df.withColumns(is_new_value).withColumns({name: value.over(group) for name, value in aggregates.items()})
+    """:meth:`Slices.group_totals` as a single step; ``spread_by`` is a column that varies within a group."""
+    slices = Slices(df, by, [spread_by], n_rows)
+    return slices.group_totals(slices.assign(df), totals).drop(SLICE)

@@ -21,13 +21,13 @@ _DECISION = [ROW_ID, "margin", "score", "predicted"]
 
 def score_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw card payment's margin, score and decision under the saved model; gaps are not filled."""
-    return load_tree_model(spark, data_dir, CARD).score(read_stored(spark, data_dir, CARD_PAYMENTS)).select(*_DECISION)
+    return load_tree_model(spark, data_dir, CARD).decide(read_stored(spark, data_dir, CARD_PAYMENTS)).select(*_DECISION)
 
 
 def score_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned purchase's margin, score and decision under the saved model."""
     model, rows = inputs.saved_model_and_rows(spark, data_dir, SHOP)
-    return model.score(rows).select(*_DECISION)
+    return model.decide(rows).select(*_DECISION)
 
 
 def _structural_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def card_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def contribution_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every flagged card payment, ten steps from the model's base value to the payment's margin."""
     model = load_tree_model(spark, data_dir, CARD)
-    flagged = model.score(read_stored(spark, data_dir, CARD_PAYMENTS)).where(F.col("predicted") == 1)
+    flagged = model.decide(read_stored(spark, data_dir, CARD_PAYMENTS)).where(F.col("predicted") == 1)
     return reasons.waterfall(model.explain(flagged), model)
 
 
@@ -82,7 +82,7 @@ def case_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop model's extreme right and wrong decisions, with the features behind them."""
     model, rows = inputs.saved_model_and_rows(spark, data_dir, SHOP)
     shown = ["time_since_signup", "device_transaction_count", "device_velocity_24h", "purchase_value", "country"]
-    return extreme_cases(model.score(rows), strength="margin").select("outcome", ROW_ID, LABEL, "score", *shown)
+    return extreme_cases(model.decide(rows), strength="margin").select("outcome", ROW_ID, LABEL, "score", *shown)
 
 
 def effect_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,14 +35,14 @@ def uncovered_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decline, verify, review or approve every purchase: by the rules first, then by the saved model."""
     model, rows = inputs.saved_model_and_rows(spark, data_dir, SHOP)
-    return rules.route(model.score(rows)).select(ROW_ID, "new_account", "high_velocity", "score", "decision")
+    return rules.route(model.decide(rows)).select(ROW_ID, "new_account", "high_velocity", "score", "decision")
 
 
 def rule_model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how often the rules and the saved model disagree; a rise hints that fraud has changed."""
     model, rows = inputs.saved_model_and_rows(spark, data_dir, SHOP)
     day = F.col("purchase_time").cast("date").alias("purchase_day")
-    return rules.disagreement(model.score(rows), day, rules.new_account() | rules.high_velocity(), F.col("predicted") == 1)
+    return rules.disagreement(model.decide(rows), day, rules.new_account() | rules.high_velocity(), F.col("predicted") == 1)
 
 
 def device_freeze_list(spark: SparkSession, data_dir: str) -> DataFrame:

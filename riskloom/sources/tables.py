@@ -105,7 +105,7 @@ def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     }
     rows = materialize(scan.withColumns(position), "numbered")
     splits = pin(rows.groupBy(*split).agg(F.count("*").alias("_rows"), F.max("_position").alias("_last")))
-    ends = running_totals(splits, [], [F.col(column) for column in split], {"_end": F.col("_rows")})
+    ends = running_totals(splits, [], split, {"_end": F.col("_rows")})
     number = F.col("_end") - 1 - (F.col("_last") - F.col("_position"))
     return rows.join(pin(ends), split).select(number.alias(name), *map(quoted, scan.columns))
 

@@ -1,10 +1,12 @@
 """Helpers that build small tables and compare results."""
 
 import math
+import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,26 @@ def table(spark: SparkSession, layout: Layout, *rows: dict) -> DataFrame:
     return local_frame(spark, [[row.get(name) for name in layout.columns] for row in numbered], layout.schema)
 
 
+def odd_purchases(n_rows: int, seed: int = 0) -> list[dict]:
+    """Made-up purchases with a hot device, a hot account, nulls, tied times and gaps of exactly a day."""
+    draw = random.Random(seed)
+
+    def purchase(row_id: int) -> dict:
+        hour = draw.randrange(0, 120, 4)
+        return {
+            "row_id": row_id,
+            "user_id": draw.choice([1, draw.randrange(n_rows // 3), draw.randrange(n_rows)]),
+            "signup_time": draw.choice([None, at(hour - 1), at(-50), at(-90), at(-900)]),
+            "purchase_time": None if draw.random() < 0.1 else at(hour),
+            "purchase_value": draw.choice([math.nan, 0.0, 9.99, 25.0, 140.0]),
+            "device_id": draw.choice(["HOT", "HOT", "HOT", "hot", "", None, f"D{draw.randrange(9)}", f"E{row_id}"]),
+            "ip_address": draw.choice([None, 5.5, 15.0, 99.0]),
+            "is_fraud": draw.choice([0, 0, 0, 1, None]),
+        }
+
+    return [purchase(row_id) for row_id in range(n_rows)]
+
+
 def column(df: DataFrame, name: str, order: str = "row_id") -> list:
     return [row[name] for row in df.orderBy(order).collect()]
 
@@ -32,6 +54,24 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in df.collect()), key=_sort_key)
 
 
+def average_precision(labels, scores) -> float:
+    """By its definition: the mean, over the frauds, of the precision of flagging at that fraud's score."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
+
+
+def distance_matrix(vectors) -> np.ndarray:
+    """All pairwise distances, with each point infinitely far from itself."""
+    vectors = np.asarray(vectors)
+    distances = np.array([np.sqrt(np.square(vectors - vector).sum(axis=1)) for vector in vectors])
+    np.fill_diagonal(distances, np.inf)
+    return distances
+
+
+def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
+    return spark.read.csv(f"{output}/reports/{name}.csv", header=True, inferSchema=True)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
