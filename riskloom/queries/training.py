@@ -57,16 +57,6 @@ def logistic_coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFram
     return model.coefficients(spark).withColumn("in_top", F.col("place") <= training.TOP_COEFFICIENTS)
 
 
-def weighted_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase's score under boosted trees that weight the training frauds."""
-    return _split_scores(inputs.stored_shop_features(spark, data_dir), SHOP, TREES_WEIGHTED)
-
-
-def smote_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every card payment's score under boosted trees trained on SMOTE-balanced training rows."""
-    return _split_scores(inputs.clean_cards(spark, data_dir), CARD, TREES_SMOTE)
-
-
 def cross_validate_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop baseline's measures on each of five held-out folds of the training rows."""
     train = side(stratified_split(inputs.stored_shop_features(spark, data_dir)), TRAIN)
@@ -76,6 +66,13 @@ def cross_validate_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_fold
 
 
+def grid_search_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop baseline's penalty strengths, ranked by average precision over three folds; the winner is refitted."""
+    table = inputs.training_table(spark, data_dir, SHOP)
+    ranking = training.tune(spark, table, SHOP, grid_points(SHOP, LOGREG_SMOTE), scratch_folder(spark, "tuning"))
+    return ranking.drop("recipe_no", "model_key", "n_trees", "max_depth", "learning_rate")
+
+
 def out_of_fold_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card baseline's out-of-fold training scores, and the best-F1 threshold that they give."""
     split = stratified_split(inputs.clean_cards(spark, data_dir))
@@ -102,6 +99,16 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weighted_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase's score under boosted trees that weight the training frauds."""
+    return _split_scores(inputs.stored_shop_features(spark, data_dir), SHOP, TREES_WEIGHTED)
+
+
+def smote_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card payment's score under boosted trees trained on SMOTE-balanced training rows."""
+    return _split_scores(inputs.clean_cards(spark, data_dir), CARD, TREES_SMOTE)
+
+
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test measures of the weighted shop trees with all features, and without the two suspect counts."""
     variants = {"all": FEATURES[SHOP], "reduced": FEATURES[SHOP].without(*SUSPECT_FEATURES)}
@@ -113,6 +120,12 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.join(legend, "recipe_no").select("feature_set", "n_features", *metrics.MEASURES)
 
 
+def train_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase's score under freshly trained trees, with attributions for the test rows."""
+    sources = table_path(data_dir, PURCHASES), table_path(data_dir, IP_RANGES)
+    return end_to_end.train_and_explain_shop(spark, *sources, scratch_folder(spark, "end-to-end"))
+
+
 def grid_search_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted card trees' grid, ranked by average precision over three folds; the winner is refitted."""
     table = inputs.training_table(spark, data_dir, CARD)
@@ -141,9 +154,3 @@ def refit_and_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return training.refit_and_select(spark, table, dataset, searches, output)
 
     return union_all(map_together(spark, refit, [SHOP, CARD]).values())
-
-
-def train_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase's score under freshly trained trees, with attributions for the test rows."""
-    sources = table_path(data_dir, PURCHASES), table_path(data_dir, IP_RANGES)
-    return end_to_end.train_and_explain_shop(spark, *sources, scratch_folder(spark, "end-to-end"))

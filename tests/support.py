@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskloom.plans.sizing import local_frame
 from riskloom.sources.layouts import Layout
@@ -68,6 +68,15 @@ def distance_matrix(vectors) -> np.ndarray:
     return distances
 
 
+def assert_attributions_add_up(rows: list[Row]) -> None:
+    """Test rows, and no others, carry attributions that lead from the base value to their score."""
+    for row in rows:
+        assert (row.attributions is None) == (row.base_value is None) == (row.split == "train")
+        if row.attributions:
+            margin = row.base_value + sum(row.attributions.values())
+            assert math.isclose(1 / (1 + math.exp(-margin)), row.score, abs_tol=1e-9)
+
+
 def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
     return spark.read.csv(f"{output}/reports/{name}.csv", header=True, inferSchema=True)
 
