@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import round_half_even
 from riskloom.functions.parsing import parse_address, whole_address
 from riskloom.plans.sizing import broadcast_within_limit, collect_bounded
+from riskloom.plans.skew import fits_one_task
 from riskloom.settings import LABEL
 
 UNKNOWN_COUNTRY = "Unknown"
@@ -27,14 +28,17 @@ _LOOKUP_ROW_BYTES = 48
 _SKETCH_BITS = 15
 
 
-def _ordered_ranges(ranges: DataFrame) -> tuple[DataFrame, int]:
-    """One range per lower bound with the ``next_lower`` bound, and a bound on the lookup's size in bytes."""
+def _whole_ranges(ranges: DataFrame) -> DataFrame:
     whole = ranges.select(
         whole_address(F.col("lower_bound_ip_address")).alias("lower_bound"),
         whole_address(F.col("upper_bound_ip_address")).alias("upper_bound"),
         "country",
     )
-    whole = whole.dropna().withColumn("network", F.shiftright("lower_bound", _NETWORK_SHIFT))
+    return whole.dropna().withColumn("network", F.shiftright("lower_bound", _NETWORK_SHIFT))
+
+
+def _networks(whole: DataFrame) -> list[dict]:
+    """The /8 networks in which ranges start, in order, each with its first start and the size of its ranges."""
     per_network = whole.groupBy("network").agg(
         F.min("lower_bound").alias("start"),
         F.max(F.greatest("lower_bound", "upper_bound")).alias("end"),
@@ -44,47 +48,57 @@ def _ordered_ranges(ranges: DataFrame) -> tuple[DataFrame, int]:
     networks = sorted(collect_bounded(per_network, "/8 networks"), key=lambda network: network["start"])
     if any(network["start"] < 0 or network["end"] >= ADDRESS_SPACE for network in networks):
         raise ValueError("Address range bounds must be IPv4 addresses: at least 0 and below 2^32.")
+    return networks
+
+
+def _one_per_start(whole: DataFrame) -> DataFrame:
+    """Of ranges that start together the widest, then the one with the greatest country."""
+    widest = F.max(F.struct("upper_bound", "country")).alias("widest")
+    counted = whole.groupBy("network", "lower_bound").agg(widest, F.count("*").alias("source_rows"))
+    return counted.select("network", "lower_bound", "widest.*", "source_rows")
+
 
+def _next_start(networks: list[dict]) -> Column:
+    """The lower bound of the following range, found without sorting all ranges in one task."""
     starts = ", ".join(f"{network['network']}L, {after['start']}L" for network, after in pairwise(networks))
-    next_network_start = F.expr(f"CAST(map({starts}) AS map<bigint, bigint>)[network]")
-    next_in_network = F.lead("lower_bound").over(Window.partitionBy("network").orderBy("lower_bound"))
-    ordered = (
-        whole.groupBy("network", "lower_bound")
-        .agg(F.max(F.struct("upper_bound", "country")).alias("widest"), F.count("*").alias("source_rows"))
-        .withColumn("next_lower", F.coalesce(next_in_network, next_network_start, F.lit(ADDRESS_SPACE)))
-        .select("lower_bound", "widest.*", "source_rows", "next_lower")
-    )
-    # Disjoint ranges cross each bucket boundary at most once between them.
-    most_rows = sum(network["n_ranges"] for network in networks) + (ADDRESS_SPACE >> _BUCKET_SHIFT)
-    row_bytes = _LOOKUP_ROW_BYTES + max((network["name_bytes"] for network in networks), default=0)
-    return ordered, most_rows * row_bytes
+    in_order = Window.partitionBy("network").orderBy("lower_bound", "upper_bound", "country")
+    in_next_network = F.expr(f"CAST(map({starts}) AS map<bigint, bigint>)[network]")
+    return F.coalesce(F.lead("lower_bound").over(in_order), in_next_network, F.lit(ADDRESS_SPACE))
 
 
 def audit_ranges(ranges: DataFrame) -> DataFrame:
     """One range per whole lower bound, marked ``ok``, ``inverted`` or ``overlaps`` (its successor).
 
-    Of ranges that start together the widest is kept, then the one with the greatest country;
-    ``source_rows`` counts them all.
+    ``source_rows`` counts the ranges that start there; the widest of them is the one kept.
     """
-    ordered, _ = _ordered_ranges(ranges)
+    whole = _whole_ranges(ranges)
     status = (
         F.when(F.col("upper_bound") < F.col("lower_bound"), "inverted")
-        .when(F.col("upper_bound") >= F.col("next_lower"), "overlaps")
+        .when(F.col("upper_bound") >= _next_start(_networks(whole)), "overlaps")
         .otherwise("ok")
     )
-    return ordered.withColumn("status", status).drop("next_lower")
+    return _one_per_start(whole).withColumn("status", status).drop("network")
 
 
 def country_lookup(ranges: DataFrame) -> DataFrame:
     """The ranges made disjoint, with a row for each /16 network that they touch; broadcast if small enough."""
-    ordered, n_bytes = _ordered_ranges(ranges)
-    disjoint = ordered.select(
+    whole = _whole_ranges(ranges)
+    networks = _networks(whole)
+    n_ranges = sum(network["n_ranges"] for network in networks)
+    # Cutting off leaves only the last of the ranges that start together, so thinning them out is optional.
+    if not fits_one_task(whole, n_ranges):
+        whole = _one_per_start(whole)
+    disjoint = whole.select(
         F.col("lower_bound").alias("_first"),
-        F.least("upper_bound", F.col("next_lower") - 1).alias("_last"),
+        F.least("upper_bound", _next_start(networks) - 1).alias("_last"),
         F.col("country").alias("_country"),
     ).where("_first <= _last")
     buckets = F.sequence(F.shiftright("_first", _BUCKET_SHIFT), F.shiftright("_last", _BUCKET_SHIFT))
-    return broadcast_within_limit(disjoint.withColumn("_bucket", F.explode(buckets)), n_bytes)
+
+    # Between them, disjoint ranges cross each bucket boundary at most once.
+    most_rows = n_ranges + (ADDRESS_SPACE >> _BUCKET_SHIFT)
+    row_bytes = _LOOKUP_ROW_BYTES + max((network["name_bytes"] for network in networks), default=0)
+    return broadcast_within_limit(disjoint.withColumn("_bucket", F.explode(buckets)), most_rows * row_bytes)
 
 
 def with_ip_integer(df: DataFrame, address: str = "ip_address", name: str = "ip_int") -> DataFrame:
