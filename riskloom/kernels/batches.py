@@ -1,14 +1,22 @@
-"""Between Arrow columns of equally long arrays and NumPy matrices."""
+"""Between Arrow columns of equally long arrays and NumPy matrices. A null entry is NaN in a matrix."""
 
 import numpy as np
 import pyarrow as pa
 
 
 def to_matrix(arrays: pa.ListArray, width: int) -> np.ndarray:
-    """One matrix row per array; a null entry becomes NaN."""
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+def _in_rows(entries: pa.Array, width: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, len(entries) + 1, width, dtype=np.int32), entries)
+
+
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    return _in_rows(pa.array(matrix.ravel(), from_pandas=True), matrix.shape[1])
+
+
+def from_matrices(**fields: np.ndarray) -> pa.ListArray:
+    """Arrays of structs, from one equally shaped matrix per field."""
+    columns = [pa.array(matrix.ravel(), from_pandas=True) for matrix in fields.values()]
+    return _in_rows(pa.StructArray.from_arrays(columns, list(fields)), next(iter(fields.values())).shape[1])

@@ -6,7 +6,7 @@ import pyarrow as pa
 from riskloom.kernels.batches import to_matrix
 
 # Pairs screened at once: few enough to stay in the processor's cache.
-_CHUNK_PAIRS = 500_000
+_CHUNK_PAIRS = 250_000
 
 
 def point_type(width: int) -> np.dtype:
@@ -40,39 +40,51 @@ def cell_probes(points: np.ndarray, centres: np.ndarray, home: int) -> np.ndarra
     return np.where(beyond_plane <= 1e-9 * squared.max(initial=0), ranks, -1).astype(np.int16)
 
 
-def closest(queries: np.ndarray, block: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's ``k`` nearest other points of ``block`` within its radius, by distance and then id.
+class Block:
+    """Points made ready for other points to look for neighbours among them.
 
-    Returns positions in ``queries``, positions in ``block`` and distances. A single-precision matrix
-    product screens the pairs, erring on the side of keeping them; the survivors are measured exactly.
+    A single-precision matrix product screens the pairs, erring on the side of keeping them, and the
+    survivors are measured exactly.
     """
-    origin = block["vector"].mean(axis=0)
-    near, far = queries["vector"] - origin, block["vector"] - origin
-    slack = 4 * (origin.size + 4) * float(np.finfo(np.float32).eps)
-    left = np.column_stack([near, np.ones(len(near))]).astype(np.float32)
-    right = np.vstack([-2 * far.T, (1 - slack) * np.square(far).sum(axis=1)]).astype(np.float32)
-    own_square = (1 - slack) * np.square(near).sum(axis=1)
-
-    def measure(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.square(queries["vector"][rows] - block["vector"][columns]).sum(axis=-1))
-
-    def within(rough: np.ndarray, rows: np.ndarray, radius: np.ndarray) -> np.ndarray:
-        return rough <= ((1 + slack) * np.square(radius) - own_square[rows]).astype(np.float32)[:, None]
-
-    found = []
-    for rows in np.array_split(np.arange(len(queries)), 1 + len(queries) * len(block) // _CHUNK_PAIRS):
-        rough = left[rows] @ right
-        passed = within(rough, rows, queries["radius"][rows])
-        if np.count_nonzero(passed) > 16 * k * len(rows):
-            # The radii are too loose to screen with. Any k + 1 points hold k others, and so give better ones.
-            reach = measure(rows[:, None], np.argpartition(rough, k, axis=1)[:, : k + 1]).max(axis=1)
-            passed &= within(rough, rows, reach)
-        hits, columns = np.divmod(np.flatnonzero(passed), len(block))
-        found.append((rows[hits], columns, measure(rows[hits], columns)))
-
-    rows, columns, distances = map(np.concatenate, zip(*found))
-    order = np.lexsort((block["id"][columns], distances, rows))
-    order = order[queries["id"][rows[order]] != block["id"][columns[order]]]
-    place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-    best = order[place < k]
-    return rows[best], columns[best], distances[best]
+
+    def __init__(self, points: np.ndarray):
+        self.points = points
+        self._origin = points["vector"].mean(axis=0)
+        self._slack = 4 * (self._origin.size + 4) * float(np.finfo(np.float32).eps)
+        centred = points["vector"] - self._origin
+        squares = (1 - self._slack) * np.square(centred).sum(axis=1)
+        self._screen = np.vstack([-2 * centred.T, squares]).astype(np.float32, order="C")
+        self._rough = np.empty((max(_CHUNK_PAIRS // len(points), 32), len(points)), np.float32)
+
+    def closest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's ``k`` nearest other points within its radius, by distance and then id.
+
+        Returns positions in ``queries``, positions in the block, and distances.
+        """
+        centred = queries["vector"] - self._origin
+        extended = np.column_stack([centred, np.ones(len(queries))]).astype(np.float32)
+        own_square = (1 - self._slack) * np.square(centred).sum(axis=1)
+
+        def measure(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+            return np.sqrt(np.square(queries["vector"][rows] - self.points["vector"][columns]).sum(axis=-1))
+
+        def within(rough: np.ndarray, rows: np.ndarray, radius: np.ndarray) -> np.ndarray:
+            return rough <= ((1 + self._slack) * np.square(radius) - own_square[rows]).astype(np.float32)[:, None]
+
+        found = []
+        for rows in np.array_split(np.arange(len(queries)), 1 + len(queries) // len(self._rough)):
+            rough = np.matmul(extended[rows], self._screen, out=self._rough[: len(rows)])
+            passed = within(rough, rows, queries["radius"][rows])
+            if np.count_nonzero(passed) > 16 * k * len(rows):
+                # The radii are too loose to screen with. Any k + 1 points hold k others, and so give better ones.
+                reach = measure(rows[:, None], np.argpartition(rough, k, axis=1)[:, : k + 1]).max(axis=1)
+                passed &= within(rough, rows, reach)
+            hits, columns = np.divmod(np.flatnonzero(passed), len(self.points))
+            found.append((rows[hits], columns, measure(rows[hits], columns)))
+
+        rows, columns, distances = map(np.concatenate, zip(*found))
+        order = np.lexsort((self.points["id"][columns], distances, rows))
+        order = order[queries["id"][rows[order]] != self.points["id"][columns[order]]]
+        place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        best = order[place < k]
+        return rows[best], columns[best], distances[best]

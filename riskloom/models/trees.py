@@ -19,7 +19,6 @@ from riskloom.models.store import load_encoding, load_header
 from riskloom.operators.encoding import Encoding
 from riskloom.operators.outcomes import with_prediction
 from riskloom.plans.concurrency import run_together
-from riskloom.plans.scratch import materialize
 from riskloom.plans.sizing import collect_bounded
 from riskloom.sources.layouts import TREE_NODES
 from riskloom.sources.tables import read_stored
@@ -52,17 +51,13 @@ class TreeModel:
         scored = df.withColumn("margin", self._margin()).withColumn("score", sigmoid(F.col("margin")))
         return with_prediction(scored, self.threshold)
 
-    def explain(self, df: DataFrame, store: bool = False) -> DataFrame:
-        """Add two arrays with an entry per model input: unscaled ``feature_values``, and ``attributions``.
+    def explain(self, df: DataFrame) -> DataFrame:
+        """Add ``attributions``: an array of each model input's exact Shapley value, in log-odds.
 
-        Attributions are exact Shapley values in log-odds. The job fails if on any row they do not add up,
-        with :attr:`base_value`, to the margin. ``store`` computes them once for several readers.
+        The job fails if on any row they do not add up, with :attr:`base_value`, to the margin.
         """
         self.encoding.check(df)
-        attributed = df.withColumn("attributions", self._attributions())
-        if store:
-            attributed = materialize(attributed, "attributions")
-        return attributed.withColumn("feature_values", F.array(*self.encoding.display_values()))
+        return df.withColumn("attributions", self._attributions())
 
     @cached_property
     def _inputs(self) -> Column:

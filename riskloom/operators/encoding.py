@@ -144,7 +144,7 @@ class Encoding:
     def _indicator(self, each: ModelInput) -> Column:
         text = named(each.source_column).cast("string")
         if each.input_kind == CATEGORY:
-            return F.when(text == each.category, 1.0).otherwise(0.0)
+            return text.eqNullSafe(each.category).cast("double")
         siblings = self.of_column(each.source_column).inputs
         frequent = [other.category for other in siblings if other.input_kind == CATEGORY]
         return F.when(text.isin(frequent), 0.0).otherwise(1.0)

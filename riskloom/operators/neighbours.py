@@ -7,13 +7,13 @@ The plan follows Lu et al., "Efficient Processing of k Nearest Neighbor Joins us
 3. The point visits only the blocks of cells that reach into that radius.
 4. Each visit yields at most ``k`` candidates, of which a window keeps the best.
 
-No task holds more than two blocks' worth of points, and pairs are never emitted as rows. How much step 3
+A task compares two bounded blocks at a time, and pairs are never emitted as rows. How much step 3
 saves depends on the data: little for many independent noisy inputs. An approximate search therefore
 visits just each point's nearest few cells, as many as a sample shows to be needed for the wanted recall.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,8 +34,10 @@ _MIN_CELL_POINTS = 2_048
 _SAMPLES_PER_CELL = 128
 _CALIBRATION_POINTS = 1_000
 # The visits to one block are spread over this many tasks.
-_LANES = 8
+_LANES = 4
 
+_ADDRESS = ("cell", "block", "lane")
+_PARCELS = "cell int, block int, lane int, visiting boolean, points binary"
 _CANDIDATES = "id bigint, label int, neighbour_id bigint, neighbour_label int, distance double, probe int"
 
 
@@ -119,20 +121,39 @@ def _probes_needed(cells: _Cells, k: int, recall: float, n_points: int) -> int:
 
 def _search(cells: _Cells, k: int, max_probe: int = _MAX_CELLS, asking: Column | bool = True) -> DataFrame:
     """Neighbours of the points that are ``asking``, from cells up to rank ``max_probe``."""
-    centres, blocks = cells.centres, cells.blocks
-    width = centres.shape[1]
+    # These stages are bound by arithmetic, not bytes, so they are partitioned by the number of blocks.
+    n_blocks = sum(cells.blocks.values())
+    n_tasks = min(n_blocks**2, max(n_blocks, 2 * cells.points.sparkSession.sparkContext.defaultParallelism))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
+    return (
+        cells.points.select("cell", "block", "id", "label", "vector", F.lit(asking).alias("asking"))
+        .repartition(n_blocks, "cell", "block")
+        .groupBy("cell", "block")
+        .applyInArrow(_dispatcher(cells.centres, cells.blocks, k, max_probe), _PARCELS)
+        .repartition(n_tasks, *_ADDRESS)
+        .sortWithinPartitions(*_ADDRESS, "visiting")
+        .mapInArrow(_comparer(cells.centres.shape[1], k), _CANDIDATES)
+        .select("id", "label", place.alias("place"), "neighbour_id", "neighbour_label", "distance", "probe")
+        .where(F.col("place") <= k)
+    )
+
+
+def _dispatcher(centres: np.ndarray, blocks: dict[int, int], k: int, max_probe: int) -> Callable:
+    """For one block: a parcel of its points for each of its own lanes, and one for each block that they visit."""
+    names = [*_ADDRESS, "visiting", "points"]
 
-    def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        residents = distances.to_points(rows, width).tobytes()
-        return pa.table({"cell": [key[0]], "block": [key[1]], "residents": [residents]})
+    def parcel(address: tuple[int, int, int], visiting: bool, points: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([*np.int32(address)[:, None], [visiting], [points.tobytes()]], names)
 
-    def send_out(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dispatch(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         home, own_block = (part.as_py() for part in key)
         rows = pa.Table.from_batches(batches)
-        residents = distances.to_points(rows, width)
+        residents = distances.to_points(rows, centres.shape[1])
+        yield from (parcel((home, own_block, lane), False, residents) for lane in range(_LANES))
+
         askers = residents[rows["asking"].to_numpy()]
         if len(residents) > k:
-            askers["radius"] = distances.closest(askers, residents, k)[2][k - 1 :: k]
+            askers["radius"] = distances.Block(residents).closest(askers, k)[2][k - 1 :: k]
         parts = np.array_split(askers, 1 + len(centres) // 256)
         probes = np.concatenate([distances.cell_probes(part, centres, home) for part in parts])
         for cell, n_blocks in blocks.items():
@@ -140,39 +161,33 @@ def _search(cells: _Cells, k: int, max_probe: int = _MAX_CELLS, asking: Column |
             going = (probe >= 0) & ((probe <= max_probe) | np.isinf(askers["radius"]) | (cell == home))
             visitors = askers[going]
             visitors["probe"] = probe[going]
-            for block in range(n_blocks if len(visitors) else 0):
-                address = np.int32([[cell], [block], [(home + own_block) % _LANES]])
-                yield pa.record_batch([*address, [visitors.tobytes()]], ["cell", "block", "lane", "visitors"])
+            if len(visitors):
+                yield from (parcel((cell, block, (home + own_block) % _LANES), True, visitors) for block in range(n_blocks))
+
+    return dispatch
+
+
+def _comparer(width: int, k: int) -> Callable:
+    """For parcels sorted so that each block comes just before its visitors: the visitors' candidates."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        host = None
         for batch in batches:
-            for packed in zip(batch["visitors"], batch["residents"]):
-                visitors, residents = (np.frombuffer(side.as_buffer(), distances.point_type(width)) for side in packed)
-                rows, columns, found = distances.closest(visitors, residents, k)
+            for visiting, packed in zip(batch["visiting"].to_pylist(), batch["points"]):
+                points = np.frombuffer(packed.as_buffer(), distances.point_type(width))
+                if not visiting:
+                    host = distances.Block(points.copy())
+                    continue
+                rows, columns, found = host.closest(points, k)
                 yield pa.record_batch(
                     {
-                        "id": visitors["id"][rows],
-                        "label": visitors["label"][rows],
-                        "neighbour_id": residents["id"][columns],
-                        "neighbour_label": residents["label"][columns],
+                        "id": points["id"][rows],
+                        "label": points["label"][rows],
+                        "neighbour_id": host.points["id"][columns],
+                        "neighbour_label": host.points["label"][columns],
                         "distance": found,
-                        "probe": visitors["probe"][rows],
+                        "probe": points["probe"][rows],
                     }
                 )
 
-    # These stages are bound by arithmetic, not bytes, so they are partitioned by the number of blocks.
-    n_blocks, address = sum(blocks.values()), ["cell", "block", "lane"]
-    by_block = cells.points.withColumn("asking", F.lit(asking)).repartition(n_blocks, "cell", "block")
-    by_block = by_block.groupBy("cell", "block")
-    visits = by_block.applyInArrow(send_out, "cell int, block int, lane int, visitors binary")
-    hosts = by_block.applyInArrow(pack, "cell int, block int, residents binary")
-    hosts = hosts.withColumn("lane", F.explode(F.lit(list(range(_LANES)))))
-    meetings = visits.repartition(n_blocks, *address).join(hosts.repartition(n_blocks, *address).hint("merge"), address)
-
-    place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-    return (
-        meetings.select("visitors", "residents")
-        .mapInArrow(compare, _CANDIDATES)
-        .select("id", "label", place.alias("place"), "neighbour_id", "neighbour_label", "distance", "probe")
-        .where(F.col("place") <= k)
-    )
+    return compare

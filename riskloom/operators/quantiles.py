@@ -24,6 +24,8 @@ _STEPS = 2_000
 # Steps kept on either side of the quantile: they cover the sketch's error and the interpolation.
 _SLACK = 3
 _SHRINK = (2 * _SLACK + 3) / _STEPS
+# Keeping one value for the exact percentile costs about as much as passing this many rows through a task.
+_ROWS_PER_VALUE = 8
 _GRID = even_shares(_STEPS)
 _UNBOUNDED = "named_struct('low', double('-inf'), 'high', double('inf'))"
 
@@ -49,7 +51,7 @@ def exact_quantiles(
     """
     names = {probability: f"_bracket_{place}" for place, probability in enumerate(quantiles.values())}
     bracketed = values.withColumns(dict.fromkeys(names.values(), F.expr(_UNBOUNDED)))
-    most_values = max(TASK_ROWS.of(values.sparkSession), _STEPS)
+    most_values = max(TASK_ROWS.of(values.sparkSession) // _ROWS_PER_VALUE, _STEPS)
     narrow_enough = group_rows is not None and group_rows <= most_values
     while not narrow_enough:
         sketches = bracketed.groupBy(*by).agg(*(_sketched(name, p) for p, name in names.items()))

@@ -90,7 +90,7 @@ def effect_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def of(dataset: str) -> DataFrame:
         model, rows = inputs.saved_model_and_rows(spark, data_dir, dataset)
-        explained = model.explain(rows.select(*model.encoding.source_columns), store=True)
+        explained = materialize(model.explain(rows.select(*model.encoding.source_columns)), "explained")
         attributed = importance.attribution_importance(explained, model)
         edges = effects.choose_edges(explained, model, importance.leading_features(attributed, explanation.EFFECT_INPUTS))
         return effects.with_bucket_numbers(effects.effect_table(explained, model, edges))
