@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 INTEGER = r"[+-]?[0-9]+"
 PLAIN_DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?"
 SCIENTIFIC_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 DOTTED_QUAD = rf"{OCTET}(\.{OCTET}){{3}}"
 

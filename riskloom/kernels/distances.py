@@ -21,23 +21,35 @@ def to_points(table: pa.Table, width: int) -> np.ndarray:
     return points
 
 
-def squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     origin = centres.mean(axis=0)
     vectors, centres = vectors - origin, centres - origin
     squares = np.square(vectors).sum(axis=1)[:, None] + np.square(centres).sum(axis=1)
     return np.maximum(squares - 2 * vectors @ centres.T, 0)
 
 
+def _chunks(rows: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, 1 + len(rows) * len(centres) // _CHUNK_PAIRS)
+
+
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([_squared_distances(chunk, centres).argmin(axis=1) for chunk in _chunks(vectors, centres)])
+
+
 def cell_probes(points: np.ndarray, centres: np.ndarray, home: int) -> np.ndarray:
     """For each point and cell: the cell's rank by distance, or -1 if it lies beyond the point's radius.
 
     A cell's points are all behind the plane halfway between its centre and that of ``home``.
     """
-    squared = squared_distances(points["vector"], centres)
     separation = np.linalg.norm(centres - centres[home], axis=1)
-    beyond_plane = squared - squared[:, [home]] - 2 * separation * np.minimum(points["radius"], 1e100)[:, None]
-    ranks = squared.argsort(axis=1).argsort(axis=1)
-    return np.where(beyond_plane <= 1e-9 * squared.max(initial=0), ranks, -1).astype(np.int16)
+
+    def probes(chunk: np.ndarray) -> np.ndarray:
+        squared = _squared_distances(chunk["vector"], centres)
+        beyond_plane = squared - squared[:, [home]] - 2 * separation * np.minimum(chunk["radius"], 1e100)[:, None]
+        ranks = squared.argsort(axis=1).argsort(axis=1)
+        return np.where(beyond_plane <= 1e-9 * squared.max(initial=0), ranks, -1).astype(np.int16)
+
+    return np.concatenate([probes(chunk) for chunk in _chunks(points, centres)])
 
 
 class Block:

@@ -1,7 +1,7 @@
 """Scaling and one-hot encoding that is fitted on one table and applied, unchanged, to any other."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import astuple, dataclass, fields, replace
 from fractions import Fraction
 
@@ -106,6 +106,11 @@ class Encoding:
     def features(self) -> list[str]:
         return [model_input.feature for model_input in self.inputs]
 
+    @property
+    def column_names(self) -> list[str]:
+        """The features as table columns. Spark ignores case in those, so look-alikes get a suffix."""
+        return _made_unique(self.features, str.lower)
+
     @property
     def source_columns(self) -> list[str]:
         return list(dict.fromkeys(model_input.source_column for model_input in self.inputs))
@@ -139,7 +144,7 @@ class Encoding:
     def apply(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The columns ``keep``, then one column per input under its readable name."""
         self.check(df)
-        return df.select(*keep, *(value.alias(name) for name, value in zip(self.features, self.model_values())))
+        return df.select(*keep, *(value.alias(name) for name, value in zip(self.column_names, self.model_values())))
 
     def _indicator(self, each: ModelInput) -> Column:
         text = named(each.source_column).cast("string")
@@ -156,7 +161,10 @@ def fit_encoding(df: DataFrame, features: FeatureSet) -> Encoding:
     numeric, categorical = run_together(
         df.sparkSession, lambda: _fit_numeric(df, features), lambda: _fit_categorical(df, features)
     )
-    return Encoding(tuple(_with_unique_names([*numeric, *categorical])))
+    inputs = [*numeric, *categorical]
+    # Trees name their inputs, so a level that happens to spell another input's name must not share it.
+    names = _made_unique(each.feature for each in inputs)
+    return Encoding(tuple(replace(each, feature=name) for each, name in zip(inputs, names)))
 
 
 def _fit_numeric(df: DataFrame, features: FeatureSet) -> list[ModelInput]:
@@ -193,14 +201,14 @@ def _fit_categorical(df: DataFrame, features: FeatureSet) -> list[ModelInput]:
     return inputs
 
 
-def _with_unique_names(inputs: Iterable[ModelInput]) -> Iterable[ModelInput]:
-    """Trees name their inputs, so a level that happens to spell another input's name must not share it."""
-    taken = set()
-    for each in inputs:
-        while each.feature in taken:
-            each = replace(each, feature=f"{each.feature}_")
-        taken.add(each.feature)
-        yield each
+def _made_unique(names: Iterable[str], identity: Callable[[str], str] = str) -> list[str]:
+    """The names, with underscores added to any that has the same ``identity`` as an earlier one."""
+    unique = {}
+    for name in names:
+        while identity(name) in unique:
+            name += "_"
+        unique[identity(name)] = name
+    return list(unique.values())
 
 
 def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

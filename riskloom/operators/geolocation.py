@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import round_half_even
 from riskloom.functions.parsing import parse_address, whole_address
-from riskloom.plans.sizing import broadcast_within_limit, collect_bounded
+from riskloom.plans.sizing import broadcast_within_limit, collect_bounded, for_sketching
 from riskloom.plans.skew import fits_one_task
 from riskloom.settings import LABEL
 
@@ -127,11 +127,18 @@ def geolocate(df: DataFrame, ranges: DataFrame | None, address: str = "ip_addres
 
 def country_match_rate(located: DataFrame, label: str = LABEL) -> DataFrame:
     """Volume, share and fraud rate of the rows with and without a known country."""
-    groups = located.groupBy((F.col("country") != UNKNOWN_COUNTRY).alias("has_country")).agg(
-        F.count("*").alias("n_purchases"), F.avg(label).alias("fraud_rate")
-    )
-    share = F.col("n_purchases") / F.sum("n_purchases").over(Window.partitionBy())
-    return groups.select("has_country", "n_purchases", share.alias("share"), "fraud_rate")
+
+    def group(has_country: bool) -> Column:
+        belongs = (F.col("country") != UNKNOWN_COUNTRY) == has_country
+        return F.struct(
+            F.lit(has_country).alias("has_country"),
+            F.count_if(belongs).alias("n_purchases"),
+            F.try_divide(F.count_if(belongs), F.count("*")).alias("share"),
+            F.avg(F.when(belongs, F.col(label))).alias("fraud_rate"),
+        )
+
+    groups = located.agg(F.array(group(True), group(False)).alias("groups"))
+    return groups.select(F.inline("groups")).where(F.col("n_purchases") > 0)
 
 
 def fraud_rate_by_country(located: DataFrame, min_transactions: int = 50, label: str = LABEL) -> DataFrame:
@@ -158,7 +165,7 @@ def approximate_country_reach(located: DataFrame) -> DataFrame:
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
 
-    return located.groupBy("country").agg(
+    return for_sketching(located).groupBy("country").agg(
         F.count("*").alias("n_purchases"),
         distinct("user_id").alias("accounts"),
         distinct("device_id").alias("devices"),

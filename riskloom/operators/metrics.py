@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import even_shares, ratio_or_zero
 from riskloom.plans.combine import join_groups
 from riskloom.plans.scratch import materialize
-from riskloom.plans.sizing import pin
+from riskloom.plans.sizing import broadcast_if_small, for_sketching
 from riskloom.plans.skew import count_at_most, fits_one_task, running_totals
 from riskloom.settings import LABEL
 
@@ -33,14 +33,14 @@ def _class_counts() -> list[Column]:
     return [F.count_if(F.col(LABEL) == 1).alias("frauds"), F.count_if(F.col(LABEL) != 1).alias("legits")]
 
 
-def threshold_sweep(scores: DataFrame, by: Sequence[str] = (), n_rows: int | None = None) -> DataFrame:
+def threshold_sweep(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct score: what flagging at that score would do.
 
     ``frauds`` and ``legits`` have exactly that score, ``tp`` and ``fp`` have at least that score, and
     ``all_frauds`` and ``all_legits`` are the group's. ``point_no`` counts from the highest score.
     A model with many scores is swept in parallel slices.
     """
-    n_rows = scores.count() if n_rows is None else n_rows
+    n_rows = scores.count()
     steps = usable(scores).groupBy(*by, "score").agg(*_class_counts())
     if not fits_one_task(scores, n_rows):
         steps = materialize(steps, "score-steps")
@@ -97,7 +97,12 @@ def precision_recall_curve(scores: DataFrame, by: Sequence[str] = ()) -> DataFra
 def measures_at(sweep: DataFrame, by: Sequence[str]) -> DataFrame:
     """All measures per group of a sweep that has been given a ``threshold`` column."""
     flagged = F.col("score") >= F.col("threshold")
-    cells = {"tn": ("legits", ~flagged), "fp": ("legits", flagged), "fn": ("frauds", ~flagged), "tp": ("frauds", flagged)}
+    cells = {
+        "tn": ("legits", ~flagged),
+        "fp": ("legits", flagged),
+        "fn": ("frauds", ~flagged),
+        "tp": ("frauds", flagged),
+    }
     totals = sweep.groupBy(*by, "threshold").agg(
         _average_precision().alias("auc_pr"),
         _roc_area().alias("roc_auc"),
@@ -172,7 +177,7 @@ def approximate_ranking_metrics(scores: DataFrame, by: Sequence[str] = (), n_bin
     scores = usable(scores).select(*by, LABEL, "score")
     fraud_score = F.when(F.col(LABEL) == 1, F.col("score"))
     quantiles = F.percentile_approx(fraud_score, F.expr(even_shares(n_bins)), 4 * n_bins)
-    edges = pin(scores.groupBy(*by).agg(F.array_distinct(quantiles).alias("edges")))
+    edges = broadcast_if_small(for_sketching(scores).groupBy(*by).agg(F.array_distinct(quantiles).alias("edges")))
     binned = count_at_most(join_groups(scores, edges, by), "bin", F.col("edges"), F.col("score"), n_bins + 1)
     on_edge = (F.get("edges", F.col("bin") - 1) == F.col("score")).alias("on_edge")
     steps = binned.groupBy(*by, "bin", on_edge).agg(F.min("score").alias("score"), *_class_counts())

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from riskloom.kernels import distances
 from riskloom.kernels.batches import to_matrix
 from riskloom.plans.scratch import materialize
-from riskloom.plans.sizing import pin
+from riskloom.plans.sizing import broadcast_if_small
 from riskloom.settings import BLOCK_POINTS, SEED
 
 _MAX_CELLS = 4_096
@@ -89,8 +89,8 @@ def _neighbours_of_later_copies(points: DataFrame, searched: DataFrame, k: int)
     """A later copy needs no search: its neighbours are the first copies at its own position."""
     neighbour = F.expr("struct(copy_no AS place, id AS neighbour_id, label AS neighbour_label, 0D AS distance)")
     crowded = searched.groupBy("vector").agg(F.collect_list(neighbour).alias("first")).where(F.size("first") > k)
-    later = points.join(searched, "id", "left_anti")
-    return later.join(pin(crowded), "vector").select("id", "label", F.inline("first")).where(F.col("place") <= k)
+    later = points.join(searched, "id", "left_anti").join(broadcast_if_small(crowded), "vector")
+    return later.select("id", "label", F.inline("first")).where(F.col("place") <= k)
 
 
 def _fit_centres(points: DataFrame, n_points: int, n_cells: int) -> np.ndarray:
@@ -107,8 +107,7 @@ def _drawn(about: int, n_points: int) -> Column:
 def _with_cell(points: DataFrame, centres: np.ndarray) -> DataFrame:
     @F.arrow_udf("int")
     def nearest_centre(vectors: pa.Array) -> pa.Array:
-        squared = distances.squared_distances(to_matrix(vectors, centres.shape[1]), centres)
-        return pa.array(squared.argmin(axis=1), pa.int32())
+        return pa.array(distances.nearest_centres(to_matrix(vectors, centres.shape[1]), centres), pa.int32())
 
     return points.withColumn("cell", nearest_centre("vector"))
 
@@ -154,15 +153,14 @@ def _dispatcher(centres: np.ndarray, blocks: dict[int, int], k: int, max_probe:
         askers = residents[rows["asking"].to_numpy()]
         if len(residents) > k:
             askers["radius"] = distances.Block(residents).closest(askers, k)[2][k - 1 :: k]
-        parts = np.array_split(askers, 1 + len(centres) // 256)
-        probes = np.concatenate([distances.cell_probes(part, centres, home) for part in parts])
+        probes, own_lane = distances.cell_probes(askers, centres, home), (home + own_block) % _LANES
         for cell, n_blocks in blocks.items():
             probe = probes[:, cell]
             going = (probe >= 0) & ((probe <= max_probe) | np.isinf(askers["radius"]) | (cell == home))
             visitors = askers[going]
             visitors["probe"] = probe[going]
             if len(visitors):
-                yield from (parcel((cell, block, (home + own_block) % _LANES), True, visitors) for block in range(n_blocks))
+                yield from (parcel((cell, block, own_lane), True, visitors) for block in range(n_blocks))
 
     return dispatch
 

@@ -15,7 +15,7 @@ from riskloom.functions.numbers import bucket, is_constant, pearson, percentage
 from riskloom.operators.cleaning import nan_to_null, non_null_counts
 from riskloom.operators.quantiles import QUARTILES, exact_quantiles, melt
 from riskloom.plans.combine import join_groups, union_tagged
-from riskloom.plans.sizing import pin
+from riskloom.plans.sizing import broadcast_if_small, for_sketching
 from riskloom.settings import LABEL, ROW_ID
 
 
@@ -118,7 +118,8 @@ def approximate_quantiles(values: DataFrame, percents: Sequence[int], rank_error
     """One-scan estimates per column. Each is a real value within ``rank_error * n_values`` places of true."""
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], round(4 / rank_error))
     return (
-        values.groupBy("column_name")
+        for_sketching(values)
+        .groupBy("column_name")
         .agg(F.count("value").alias("n_values"), estimates.alias("estimates"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("place", "quantile_pct"))
         .select("column_name", "quantile_pct", "n_values", F.get("estimates", "place").alias("estimate"))
@@ -132,23 +133,26 @@ def histograms(values: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     """
     values = values.where(F.col("value").isNotNull())
     padding = F.when(is_constant(F.col("value")), 0.5).otherwise(0.0)
-    ranges = pin(
+    ranges = broadcast_if_small(
         values.groupBy("column_name")
         .agg((F.min("value") - padding).alias("start"), (F.max("value") + padding).alias("end"))
         .withColumn("bins", _by_column_name(bins))
     )
     start, span, n_bins = F.col("start"), F.col("end") - F.col("start"), F.col("bins")
     bin_no = F.least(F.floor(F.try_divide((F.col("value") - start) * n_bins, span)), n_bins - 1)
-    counts = values.join(ranges, "column_name").groupBy("column_name", bin_no.cast("int").alias("bin")).count()
     return (
-        ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), n_bins - 1)))
-        .join(counts, ["column_name", "bin"], "left")
+        values.join(ranges, "column_name")
+        .groupBy(*ranges.columns, bin_no.cast("int").alias("bin"))
+        .count()
+        .groupBy(*ranges.columns)
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), n_bins - 1)))
         .select(
             "column_name",
             "bin",
             (start + F.col("bin") * span / n_bins).alias("lo"),
             (start + (F.col("bin") + 1) * span / n_bins).alias("hi"),
-            F.coalesce("count", F.lit(0)).alias("n_rows"),
+            F.coalesce(F.col("counts")[F.col("bin")], F.lit(0)).alias("n_rows"),
         )
     )
 
@@ -157,7 +161,7 @@ def box_statistics(values: DataFrame, label: str = LABEL) -> DataFrame:
     """Per column and class: quartiles, whiskers at the last values within 1.5 box lengths, and outliers."""
     keys = ["column_name", label]
     values = values.dropna(subset=[label, "value"])
-    boxes = pin(exact_quantiles(values, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75}))
+    boxes = broadcast_if_small(exact_quantiles(values, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75}))
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     too_low, too_high = value < q1 - 1.5 * (q3 - q1), value > q3 + 1.5 * (q3 - q1)
     return (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.names import quoted
 from riskloom.functions.numbers import even_shares
 from riskloom.plans.combine import join_groups
-from riskloom.plans.sizing import pin
+from riskloom.plans.sizing import broadcast_if_small, for_sketching, pin
 from riskloom.settings import TASK_ROWS
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -50,13 +50,14 @@ def exact_quantiles(
     known bound on the size of a group, spares small groups the sketches.
     """
     names = {probability: f"_bracket_{place}" for place, probability in enumerate(quantiles.values())}
+    values = for_sketching(values)
     bracketed = values.withColumns(dict.fromkeys(names.values(), F.expr(_UNBOUNDED)))
     most_values = max(TASK_ROWS.of(values.sparkSession) // _ROWS_PER_VALUE, _STEPS)
     narrow_enough = group_rows is not None and group_rows <= most_values
     while not narrow_enough:
         sketches = bracketed.groupBy(*by).agg(*(_sketched(name, p) for p, name in names.items()))
         brackets = pin(sketches.withColumns({name: _narrowed(name) for name in names.values()}))
-        bracketed = join_groups(values, brackets, by)
+        bracketed = join_groups(values, broadcast_if_small(brackets), by)
         widest = F.array_max(F.array(*(f"{name}.max_values" for name in names.values())))
         narrow_enough = brackets.where(widest > most_values).isEmpty()
     exact = [_clamped_percentile(names[p], p).alias(name) for name, p in quantiles.items()]

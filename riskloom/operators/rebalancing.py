@@ -32,7 +32,7 @@ def to_points(df: DataFrame, encoding: Encoding) -> DataFrame:
 
 def with_named_inputs(points: DataFrame, encoding: Encoding) -> DataFrame:
     """The points with ``inputs`` spread, in place, over one column per model input."""
-    spread = [F.expr(f"{INPUTS}[{place}]").alias(name) for place, name in enumerate(encoding.features)]
+    spread = [F.expr(f"{INPUTS}[{place}]").alias(name) for place, name in enumerate(encoding.column_names)]
     position = points.columns.index(INPUTS)
     return points.select(*points.columns[:position], *spread, *points.columns[position + 1 :])
 

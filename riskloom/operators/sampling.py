@@ -158,7 +158,7 @@ def sample_rows(
     def sample_size(counts: Counts) -> dict:
         return {name: [round(count * _exact(share)) if n is None else min(n, count)] for name, count in counts.items()}
 
-    return df.where(deal(df, F.lit(True), shuffle_key("sample", seed, row_id), sample_size) == 0)
+    return df.where(deal(df, F.col(row_id).isNotNull(), shuffle_key("sample", seed, row_id), sample_size) == 0)
 
 
 def undersample(df: DataFrame, seed: int = SEED, label: str = LABEL, row_id: str = ROW_ID) -> DataFrame:

@@ -7,6 +7,8 @@ and true size statistics.
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,8 @@ from riskloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.RLock()
 
@@ -37,18 +41,32 @@ def _own_temporary_folder(spark: SparkSession) -> str:
     return files.make_disposable_folder(spark, f"file://{tempfile.gettempdir()}", "riskloom")
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """An unused path that lasts until the application ends."""
+def _run_folder(spark: SparkSession) -> str:
     with _lock:
         shared = shared_folder(spark)
         run = (spark.sparkContext.applicationId, shared)
         if run not in _run_folders:
             _run_folders[run] = files.make_disposable_folder(spark, shared, "riskloom")
-        return f"{_run_folders[run]}/{name}-{uuid.uuid4().hex}"
+        return _run_folders[run]
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
-    """Compute ``df`` once, store it, and return the stored rows."""
-    path = scratch_folder(df.sparkSession, name)
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """An unused path that lasts until the application ends."""
+    return f"{_run_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def _stored_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute ``df`` once, store it, and return the stored rows."""
+    return _stored_at(df, scratch_folder(df.sparkSession, name))
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`materialize` whose tables last only for the block, so that a long stream piles none up."""
+    with files.temporary_folder(spark, _run_folder(spark), "batch") as folder:
+        yield lambda df: _stored_at(df, f"{folder}/{uuid.uuid4().hex}")

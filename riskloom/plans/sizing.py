@@ -11,6 +11,7 @@ from riskloom.plans.scratch import materialize
 from riskloom.settings import BROADCAST_BYTES
 
 SUMMARY_ROWS = 20_000
+MAX_SKETCHES = 20_000
 
 
 def collect_bounded(df: DataFrame, what: str, max_rows: int = SUMMARY_ROWS) -> list[dict]:
@@ -33,14 +34,27 @@ def broadcast_within_limit(df: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(df) if n_bytes <= BROADCAST_BYTES.of(df.sparkSession) else df
 
 
-def pin(summary: DataFrame) -> DataFrame:
-    """Compute a summary once, for reuse or for joining back to its rows.
-
-    A summary that proves small is kept in the plan, where Spark sees its size and broadcasts it.
-    A large one is stored and joined by shuffle.
-    """
+def _small_copy(summary: DataFrame) -> DataFrame | None:
+    """The summary's rows held in the plan itself, or None if they turn out too many or too large."""
     spark = summary.sparkSession
     table = summary.limit(SUMMARY_ROWS + 1).toArrow()
     if table.num_rows > SUMMARY_ROWS or table.nbytes > BROADCAST_BYTES.of(spark):
-        return materialize(summary, "summary")
+        return None
     return spark.createDataFrame(table, summary.schema)
+
+
+def pin(summary: DataFrame) -> DataFrame:
+    """Compute a summary once for several readers: it is kept in the plan if small, and stored if not."""
+    small = _small_copy(summary)
+    return materialize(summary, "summary") if small is None else small
+
+
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Compute a summary for joining back to its rows: by broadcast if it proves small, else by shuffle."""
+    small = _small_copy(summary)
+    return materialize(summary, "summary") if small is None else F.broadcast(small)
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Bound the tasks that read ``df``, since each one sends a sketch to the task that merges them."""
+    return df.coalesce(MAX_SKETCHES)

@@ -98,8 +98,9 @@ class Slices:
         subtotals = hot_rows.groupBy(*self._keys).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
         across = sums({name: F.col(name) for name in amounts}, Window.partitionBy(*self._by).orderBy(SLICE))
         carried = F.struct(*((across[name] - F.col(name)).alias(name) for name in amounts))
+        from_other_slices = subtotals.select(*self._keys, carried.alias("_carried"))
         return (
-            join_groups(summed, F.broadcast(subtotals.select(*self._keys, carried.alias("_carried"))), self._keys, "left")
+            join_groups(summed, F.broadcast(from_other_slices), self._keys, "left")
             .withColumns({name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in amounts})
             .drop("_carried")
         )
@@ -119,7 +120,8 @@ class Slices:
             for name, value in distinct.items()
         }
         windowed = {**totals, **{name: F.count_if(name) for name in distinct}}
-        counted = sliced.withColumns(is_new_value).withColumns({name: each.over(group) for name, each in windowed.items()})
+        flagged = sliced.withColumns(is_new_value)
+        counted = flagged.withColumns({name: each.over(group) for name, each in windowed.items()})
         if not self._most_cuts:
             return counted
 

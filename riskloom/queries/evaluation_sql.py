@@ -131,9 +131,12 @@ FROM (
         count(DISTINCT payment_id) FILTER (is_fraud = 1) / n_rows AS fraud_rate
     FROM model_scores GROUP BY 1
 )
-LEFT JOIN (SELECT dataset, count(DISTINCT source_column)::INT AS n_features FROM model_inputs GROUP BY 1) USING (dataset)
 LEFT JOIN (
-    SELECT dataset, list(struct_pack(model_key, cut, tn, fp, fn, tp) ORDER BY model_rank NULLS LAST, model_key, cut) AS test
+    SELECT dataset, count(DISTINCT source_column)::INT AS n_features FROM model_inputs GROUP BY 1
+) USING (dataset)
+LEFT JOIN (
+    SELECT dataset,
+        list(struct_pack(model_key, cut, tn, fp, fn, tp) ORDER BY model_rank NULLS LAST, model_key, cut) AS test
     FROM ({MODEL_LEADERBOARD}) GROUP BY 1
 ) USING (dataset)
 LEFT JOIN (

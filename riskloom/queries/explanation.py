@@ -92,7 +92,8 @@ def effect_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
         model, rows = inputs.saved_model_and_rows(spark, data_dir, dataset)
         explained = materialize(model.explain(rows.select(*model.encoding.source_columns)), "explained")
         attributed = importance.attribution_importance(explained, model)
-        edges = effects.choose_edges(explained, model, importance.leading_features(attributed, explanation.EFFECT_INPUTS))
+        leading = importance.leading_features(attributed, explanation.EFFECT_INPUTS)
+        edges = effects.choose_edges(explained, model, leading)
         return effects.with_bucket_numbers(effects.effect_table(explained, model, edges))
 
     shapes = union_tagged(map_together(spark, of, [SHOP, CARD]), "dataset")

@@ -199,7 +199,8 @@ SELECT (SELECT dataset FROM model) AS dataset, feature,
 FROM (
     SELECT feature, lo, hi, attribution FROM leaders JOIN intervals USING (feature)
     WHERE feature_value > lo AND feature_value <= hi
-    UNION ALL SELECT feature, feature_value, feature_value, attribution FROM leaders JOIN kinds USING (feature) WHERE exact
+    UNION ALL
+    SELECT feature, feature_value, feature_value, attribution FROM leaders JOIN kinds USING (feature) WHERE exact
 ) GROUP BY feature, lo, hi
 """)
 

@@ -41,7 +41,8 @@ def device_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account and device counts as they stood at each raw purchase."""
-    counted = features.with_point_in_time_features(read_stored(spark, data_dir, PURCHASES).select(ROW_ID, *ACTIVITY_KEYS))
+    activity = read_stored(spark, data_dir, PURCHASES).select(ROW_ID, *ACTIVITY_KEYS)
+    counted = features.with_point_in_time_features(activity)
     return counted.select(ROW_ID, "user_purchases_so_far", "device_purchases_so_far", "device_users_so_far")
 
 

@@ -40,12 +40,13 @@ CLEAN_FEATURES = featured(located(CLEAN_PURCHASES))
 SHOP_FEATURE_JOB = f"SELECT {', '.join(SHOP_FEATURES.columns)} FROM ({CLEAN_FEATURES})"
 
 _NUMERIC = ", ".join(FEATURES[SHOP].numeric)
+_AS_DOUBLES = ", ".join(f"{name}::DOUBLE AS {name}" for name in FEATURES[SHOP].numeric)
 _CATEGORICAL = ", ".join(FEATURES[SHOP].categorical)
 
 # These two read a table named ``features``.
 NUMERIC_VALUES = f"""
 SELECT row_id, is_fraud, source_column, value
-FROM (SELECT row_id, is_fraud, {", ".join(f"{name}::DOUBLE AS {name}" for name in FEATURES[SHOP].numeric)} FROM features)
+FROM (SELECT row_id, is_fraud, {_AS_DOUBLES} FROM features)
 UNPIVOT INCLUDE NULLS (value FOR source_column IN ({_NUMERIC}))
 """
 _LEVELS = f"""
@@ -132,7 +133,8 @@ FROM ({NUMERIC_VALUES}) JOIN model_inputs USING (source_column) WHERE dataset =
 UNION ALL
 SELECT row_id, input_no, feature, input_kind, flag, flag
 FROM (
-    SELECT *, if(input_kind = 'category', hit, NOT bool_or(hit) OVER (PARTITION BY row_id, source_column))::DOUBLE AS flag
+    SELECT *,
+        if(input_kind = 'category', hit, NOT bool_or(hit) OVER (PARTITION BY row_id, source_column))::DOUBLE AS flag
     FROM (
         SELECT *, input_kind = 'category' AND level IS NOT DISTINCT FROM category AS hit
         FROM ({_LEVELS}) JOIN model_inputs USING (source_column) WHERE dataset = 'shop'

@@ -44,8 +44,8 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class sizes and shares in both raw data sets, with the weight that evens them out."""
-    labels = union_tagged({name: raw.select(LABEL) for name, raw in inputs.raw_tables(spark, data_dir).items()}, "dataset")
-    return profiling.class_distribution(labels, by=["dataset"])
+    labels = {name: raw.select(LABEL) for name, raw in inputs.raw_tables(spark, data_dir).items()}
+    return profiling.class_distribution(union_tagged(labels, "dataset"), by=["dataset"])
 
 
 def rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

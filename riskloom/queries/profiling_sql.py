@@ -59,7 +59,8 @@ SELECT column_name, is_fraud, value FROM ({RAW_CARDS}) UNPIVOT (value FOR column
 NUMERIC_HISTOGRAMS = f"""
 WITH numbers AS ({_RAW_VALUES}), spans AS (
     SELECT column_name, CASE column_name WHEN 'amount' THEN 50 WHEN 'elapsed_seconds' THEN 48 ELSE 40 END AS bins,
-        min(value) - if(min(value) = max(value), 0.5, 0) AS low, max(value) + if(min(value) = max(value), 0.5, 0) AS high
+        min(value) - if(min(value) = max(value), 0.5, 0) AS low,
+        max(value) + if(min(value) = max(value), 0.5, 0) AS high
     FROM numbers GROUP BY 1
 ), counts AS (
     SELECT column_name, least(floor((value - low) * bins / (high - low)), bins - 1) AS bin, count(*) AS n
@@ -147,7 +148,8 @@ def _profile(dataset: str, raw: str, cleaned: str, numeric: str, *particular: st
             FROM ({NON_NULL_COUNTS}) WHERE dataset = '{dataset}' AND non_null < n_rows""",
         f"""SELECT 'quality' AS section, 'table' AS subject, (SELECT count(*) FROM {raw}) AS raw_rows,
             count(*) AS clean_rows, (SELECT count(*) FROM {raw}) - count(*) AS duplicate_rows FROM cleaned""",
-        """SELECT 'balance' AS section, subject, count(*) FILTER (is_fraud = class) AS "rows", "rows" / count(*) AS share
+        """SELECT 'balance' AS section, subject, count(*) FILTER (is_fraud = class) AS "rows",
+            "rows" / count(*) AS share
             FROM cleaned, (VALUES ('fraud', 1), ('legitimate', 0)) classes(subject, class) GROUP BY subject""",
         f"""SELECT 'numeric' AS section, subject, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
             quantile_cont(value, 0.25) AS q25, median(value) AS median, quantile_cont(value, 0.75) AS q75,

@@ -42,7 +42,8 @@ def rule_model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how often the rules and the saved model disagree; a rise hints that fraud has changed."""
     model, rows = inputs.saved_model_and_rows(spark, data_dir, SHOP)
     day = F.col("purchase_time").cast("date").alias("purchase_day")
-    return rules.disagreement(model.decide(rows), day, rules.new_account() | rules.high_velocity(), F.col("predicted") == 1)
+    ruled = rules.new_account() | rules.high_velocity()
+    return rules.disagreement(model.decide(rows), day, ruled, F.col("predicted") == 1)
 
 
 def device_freeze_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ RULE_MODEL_DISAGREEMENT = f"""
 {WITH_SHOP_MODEL}
 SELECT purchase_time::DATE AS purchase_day,
     count(*) FILTER (ruled AND predicted = 1) AS both_flag, count(*) FILTER (ruled AND predicted = 0) AS rules_only,
-    count(*) FILTER (NOT ruled AND predicted = 1) AS model_only, count(*) FILTER (NOT ruled AND predicted = 0) AS neither,
+    count(*) FILTER (NOT ruled AND predicted = 1) AS model_only,
+    count(*) FILTER (NOT ruled AND predicted = 0) AS neither,
     (rules_only + model_only) / count(*) AS disagreement_rate
 FROM (SELECT *, time_since_signup <= 1 OR device_velocity_24h >= 2 AS ruled FROM scored) GROUP BY 1
 """
@@ -55,7 +56,8 @@ WITH timed AS (
     QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY trigger_turn) = 5
 )
 SELECT device_id, arg_min(row_id, turn) AS trigger_row_id, min(purchase_time) AS frozen_at, accounts,
-    count(*) AS blocked, count(*) FILTER (is_fraud = 1) AS blocked_frauds, count(*) FILTER (is_fraud = 0) AS blocked_legit
+    count(*) AS blocked, count(*) FILTER (is_fraud = 1) AS blocked_frauds,
+    count(*) FILTER (is_fraud = 0) AS blocked_legit
 FROM timed JOIN triggers USING (device_id) WHERE turn >= trigger_turn GROUP BY device_id, accounts
 """
 

@@ -1,6 +1,8 @@
 """Questions about paths, answered by Hadoop's file systems so that any cluster storage works."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,10 +54,25 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def make_disposable_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder in ``parent`` that is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
+def _make_new_folder(spark: SparkSession, parent: str, prefix: str):
+    """Create a uniquely named folder. Folders made here are the only ones that this package ever removes."""
+    file_system, location = _locate(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
     file_system.mkdirs(location)
+    return file_system, location
+
+
+def make_disposable_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """A new folder in ``parent`` that is removed when the application ends."""
+    file_system, location = _make_new_folder(spark, parent, prefix)
     file_system.deleteOnExit(location)
-    return folder
+    return location.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A new folder in ``parent`` that is removed when the block ends."""
+    file_system, location = _make_new_folder(spark, parent, prefix)
+    try:
+        yield location.toString()
+    finally:
+        file_system.delete(location, True)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.names import quoted
 from riskloom.functions.parsing import parse_address
 from riskloom.plans.concurrency import map_together
-from riskloom.plans.scratch import materialize
-from riskloom.plans.sizing import pin
+from riskloom.plans.scratch import Store, materialize
+from riskloom.plans.sizing import broadcast_if_small, pin
 from riskloom.plans.skew import running_totals
 from riskloom.settings import ROW_ID
 from riskloom.sources import files
@@ -66,7 +66,8 @@ def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     if layout.columns[0] == ROW_ID and ROW_ID not in map(str.lower, raw.columns):
         raw = number_in_file_order(raw, ROW_ID)
     headers = [name.strip().lower() for name in raw.columns]
-    renamed = raw.toDF(*(layout.aliases.get(name, name) for name in headers))
+    aliases = {alias: name for alias, name in layout.aliases.items() if name not in headers}
+    renamed = raw.toDF(*(aliases.get(name, name) for name in headers))
     require_columns(renamed, [name for name in layout.columns if name not in layout.optional], path)
     return conform(renamed, layout)
 
@@ -91,7 +92,7 @@ def _coerced(name: str, found: str | None, wanted: str) -> str:
     return f"{value} AS {quoted(name)}"
 
 
-def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
+def number_in_file_order(scan: DataFrame, name: str, store: Store = materialize) -> DataFrame:
     """Number the rows of a file scan from 0, by file path and then by position in the file.
 
     The scan is stored once, so that a retried task cannot renumber it. After that only one row per
@@ -103,11 +104,11 @@ def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
         "_offset": F.col("_metadata.file_block_start"),
         "_position": F.monotonically_increasing_id(),
     }
-    rows = materialize(scan.withColumns(position), "numbered")
+    rows = store(scan.withColumns(position))
     splits = pin(rows.groupBy(*split).agg(F.count("*").alias("_rows"), F.max("_position").alias("_last")))
-    ends = running_totals(splits, [], split, {"_end": F.col("_rows")})
+    ends = broadcast_if_small(running_totals(splits, [], split, {"_end": F.col("_rows")}))
     number = F.col("_end") - 1 - (F.col("_last") - F.col("_position"))
-    return rows.join(pin(ends), split).select(number.alias(name), *map(quoted, scan.columns))
+    return rows.join(ends, split).select(number.alias(name), *map(quoted, scan.columns))
 
 
 def _replacing(df: DataFrame, path: str) -> DataFrameWriter:

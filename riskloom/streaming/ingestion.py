@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.plans.concurrency import map_together
+from riskloom.plans.scratch import short_lived_tables
 from riskloom.plans.sizing import local_frame
 from riskloom.sources import files, purchase_lines
 from riskloom.sources.layouts import PURCHASE_LINES
@@ -34,19 +35,22 @@ def ingest_purchases(spark: SparkSession, source: str, output: str, pace: Pace =
     else:
         lines = read_stream(spark, source, PURCHASE_LINES, pace)
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        if "line_id" not in batch.columns:
-            numbered = number_in_file_order(batch, "line_id")
-            batch = numbered.withColumn("line_id", F.col("line_id") + batch_no * _IDS_PER_BATCH)
-        triaged = purchase_lines.triage(batch)
+    def load(batch: DataFrame, batch_no: int) -> None:
+        with short_lived_tables(spark) as store:
+            if "line_id" not in batch.columns:
+                numbered = number_in_file_order(batch, "line_id", store)
+                batch = numbered.withColumn("line_id", F.col("line_id") + batch_no * _IDS_PER_BATCH)
+            _write_batch(purchase_lines.triage(batch), output, batch_no)
 
-        def write(name: str) -> None:
-            _OUTPUTS[name](triaged).write.mode("overwrite").parquet(f"{output}/{name}/batch={batch_no}")
+    query = start(lines.writeStream.foreachBatch(load), output, "purchase_files", pace)
+    return RunningStream(query, lambda: load_report(spark, output))
 
-        map_together(spark, write, _OUTPUTS)
 
-    query = start(lines.writeStream.foreachBatch(store), output, "purchase_files", pace)
-    return RunningStream(query, lambda: load_report(spark, output))
+def _write_batch(triaged: DataFrame, output: str, batch_no: int) -> None:
+    def write(name: str) -> None:
+        _OUTPUTS[name](triaged).write.mode("overwrite").parquet(f"{output}/{name}/batch={batch_no}")
+
+    map_together(triaged.sparkSession, write, _OUTPUTS)
 
 
 def load_report(spark: SparkSession, output: str) -> DataFrame:

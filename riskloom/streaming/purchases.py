@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from riskloom.operators import rules
 from riskloom.operators.features import with_device_velocity, with_time_features
 from riskloom.operators.geolocation import geolocate
-from riskloom.plans.concurrency import run_together
-from riskloom.plans.scratch import materialize
+from riskloom.plans.scratch import short_lived_tables
 from riskloom.plans.sizing import collect_bounded
 from riskloom.settings import LABEL, ROW_ID
-from riskloom.sources import files
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.layouts import IP_RANGES, PURCHASES
 from riskloom.sources.tables import read_table
@@ -83,42 +81,36 @@ def rule_alerts(spark: SparkSession, source: str, output: str, pace: Pace = Pace
     history = f"{output}/device_history"
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        arrivals = materialize(batch.withColumn("day", F.col("purchase_time").cast("date")), "arrivals")
-        run_together(
-            spark,
-            lambda: alerts.upsert(_revised_alerts(arrivals, history, batch_no), batch_no),
-            lambda: _remember(arrivals, history, batch_no),
-        )
+        arrivals = _remember(batch, history, batch_no)
+        with short_lived_tables(spark) as store:
+            rows = arrivals.withColumn("affected", F.lit(True))
+            if batch_no > 0:
+                rows = rows.unionByName(store(_earlier_purchases(store(_touched_days(arrivals)), history, batch_no)))
+            alerting = F.col("affected") & (F.col("new_account") | rules.high_velocity())
+            alerts.upsert(with_device_velocity(rows).where(alerting).select(*_EVENT, "device_velocity_24h"), batch_no)
 
     return RunningStream(start(events.writeStream.foreachBatch(revise), output, "rule_alerts", pace), alerts.read)
 
 
-def _remember(arrivals: DataFrame, history: str, batch_no: int) -> None:
-    """Store a batch in order of day, so that a later search by day skips most of its row groups."""
-    counting = arrivals.dropna(subset=["device_id", "day"])
-    counting.sortWithinPartitions("day").write.mode("overwrite").parquet(f"{history}/batch={batch_no}")
-
-
-def _revised_alerts(arrivals: DataFrame, history: str, batch_no: int) -> DataFrame:
-    """The alerts among the arrivals and among the earlier purchases whose velocity they can have raised."""
-    rows = arrivals.withColumn("affected", F.lit(True))
-    if batch_no > 0 and files.exists(arrivals.sparkSession, history):
-        rows = rows.unionByName(materialize(_earlier_purchases(arrivals, history, batch_no), "context"))
-    counted = with_device_velocity(rows)
-    alerting = F.col("affected") & (F.col("new_account") | rules.high_velocity())
-    return counted.where(alerting).select(*_EVENT, "device_velocity_24h")
+def _remember(batch: DataFrame, history: str, batch_no: int) -> DataFrame:
+    """Add a batch to the history in order of day, so that a later search by day skips most row groups."""
+    dated, path = batch.withColumn("day", F.col("purchase_time").cast("date")), f"{history}/batch={batch_no}"
+    dated.sortWithinPartitions("day").write.mode("overwrite").parquet(path)
+    return batch.sparkSession.read.schema(dated.schema).parquet(path)
 
 
-def _earlier_purchases(arrivals: DataFrame, history: str, batch_no: int) -> DataFrame:
-    """Stored purchases on an arrival's device. Its own day and the next are affected; the day before counts."""
-    touched = materialize(
+def _touched_days(arrivals: DataFrame) -> DataFrame:
+    """The device-days around the arrivals. Their own day and the next are affected; the day before only counts."""
+    return (
         arrivals.dropna(subset=["device_id", "day"])
         .withColumn("offset", F.explode(F.lit([-1, 0, 1])))
         .groupBy("device_id", F.date_add("day", "offset").alias("day"))
-        .agg((F.max("offset") >= 0).alias("affected")),
-        "touched",
+        .agg((F.max("offset") >= 0).alias("affected"))
     )
+
+
+def _earlier_purchases(touched: DataFrame, history: str, batch_no: int) -> DataFrame:
     days = [row["day"] for row in collect_bounded(touched.select("day").distinct(), "purchase days in one batch")]
-    stored = arrivals.sparkSession.read.schema(f"{_EVENT_SCHEMA}, day date, batch bigint").parquet(history)
+    stored = touched.sparkSession.read.schema(f"{_EVENT_SCHEMA}, day date, batch bigint").parquet(history)
     earlier = stored.where((F.col("batch") < batch_no) & F.col("day").isin(days)).drop("batch")
     return earlier.join(touched, ["device_id", "day"])

@@ -100,8 +100,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows != {expected.num_rows} rows"
     exact_first = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
-    ordered = (sorted(zip(*each.select(exact_first).to_pydict().values()), key=_sort_key) for each in (actual, expected))
-    for found, wanted in zip(*ordered):
+
+    def ordered(result: pa.Table) -> list[tuple]:
+        return sorted(zip(*result.select(exact_first).to_pydict().values()), key=_sort_key)
+
+    for found, wanted in zip(ordered(actual), ordered(expected)):
         assert all(map(_close, found, wanted)), f"{exact_first}: {found} != {wanted}"
 
 

@@ -52,7 +52,7 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_stored_table_leaves_out_dropped_columns(spark, tmp_path, output):
-    rows = [{"user_id": 1, "age": 20, "referrer": "only one"}, {"user_id": 2, "age": 25}, {"user_id": 3}, {"user_id": 3}]
+    rows = [{"user_id": 1, "age": 20, "referrer": "only one"}, {"user_id": 2, "age": 25}] + [{"user_id": 3}] * 2
     table(spark, PURCHASES, *rows).write.parquet(f"{tmp_path}/raw")
     result = preparation.clean_purchase_table(spark, f"{tmp_path}/raw", output)
 

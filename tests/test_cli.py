@@ -5,7 +5,8 @@ from tests.support import read_report
 
 
 def test_every_command_explains_itself(capsys):
-    for command in (*cli.BATCH_JOBS, *cli.STREAMING_JOBS, "training-set", "train", "refit", "score", "explain", "query"):
+    others = ["training-set", "train", "refit", "score", "explain", "query"]
+    for command in (*cli.BATCH_JOBS, *cli.STREAMING_JOBS, *others):
         with pytest.raises(SystemExit, match="0"):
             cli.main([command, "--help"])
         assert "--output" in capsys.readouterr().out

@@ -48,6 +48,10 @@ def test_a_level_cannot_take_the_name_of_the_pool(spark):
     assert len(encode(spark, features, ["infrequent", "infrequent", "rare"], ["rare"], "string")) == 2
 
 
+def test_levels_that_differ_only_in_case_get_columns_that_spark_tells_apart(spark):
+    assert encode(spark, FeatureSet(categorical=("x",)), ["F", "f"], ["f"], "string") == {"x_F": [0], "x_f_": [1]}
+
+
 def test_an_encoding_survives_its_table(spark):
     df = local_frame(spark, [(0, 1.0, "a", 0), (1, 4.0, "b", 1)], "row_id int, x double, y string, is_fraud int")
     features = FeatureSet.all_but_label(df)

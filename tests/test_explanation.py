@@ -93,6 +93,12 @@ def test_the_waterfall_pools_the_rest_and_ends_at_the_margin(spark):
     assert column(reasons.waterfall(explained, MODEL), "feature", "step") == ENCODING.features
 
 
+@pytest.mark.parametrize("report", [importance.attribution_importance, reasons.top_contributors, reasons.waterfall])
+def test_attributions_are_computed_once_per_row(spark, report):
+    flagged = MODEL.decide(payments(spark, (40.0, "a"))).where("predicted = 1")
+    assert physical_plan(report(MODEL.explain(flagged), MODEL)).count("tree_attributions(") == 1
+
+
 def test_few_values_are_grouped_exactly_and_many_by_quantile(spark):
     explained = MODEL.explain(payments(spark, *((float(amount), "a") for amount in range(21))))
     assert effects.choose_edges(explained.where("amount < 20"), MODEL, ["amount"]) == {"amount": None}

@@ -1,4 +1,5 @@
 from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 
@@ -28,14 +29,14 @@ def test_the_velocity_window_is_open_at_its_start(spark, window, expected):
 
 
 def test_features_equal_their_definitions(spark, any_limits):
-    rows = odd_purchases(150)
+    rows, position = odd_purchases(150), itemgetter("purchase_time", "row_id")
 
     def peers(row, key, past=False):
         same = [other for other in rows if row[key] is not None and other[key] == row[key]]
         if not past:
             return same
         timed = [other for other in same if other["purchase_time"] and row["purchase_time"]]
-        return [other for other in timed if (other["purchase_time"], other["row_id"]) <= (row["purchase_time"], row["row_id"])]
+        return [other for other in timed if position(other) <= position(row)]
 
     def accounts(group):
         return {other["user_id"] for other in group}

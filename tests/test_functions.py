@@ -50,6 +50,7 @@ def test_times_must_be_real_and_fully_written(spark):
         "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
     }
     invalid = ["2023-02-29 00:00:00", "2024-13-01 08:00:00", "2024-03-01 24:00:00", "2024-03-01", "now"]
+    invalid += ["0000-01-01 00:00:00", "2024-03-01T08:00:00"]
     check(spark, parsing.parse_time, valid | dict.fromkeys(invalid))
 
 

@@ -25,7 +25,8 @@ def test_only_the_last_range_to_start_is_tried(spark):
 def test_lookup_equals_a_search_through_all_ranges(spark, any_limits):
     draw = random.Random(3)
     starts = [draw.randrange(2**28) for _ in range(60)] + [2**24 - 1, 2**24, 2**16]
-    ranges = [(float(start), float(start + draw.choice([-5, 0, 900, 2**26])), draw.choice("ABÉ")) for start in starts * 2]
+    widths = [-5, 0, 900, 2**26]
+    ranges = [(float(start), float(start + draw.choice(widths)), draw.choice("ABÉ")) for start in starts * 2]
     addresses = [bound + step for each in ranges for bound in each[:2] for step in (-1, 0, 1)]
 
     def country(address):

@@ -38,7 +38,8 @@ def test_measures_equal_their_definitions_with_ties(spark, any_limits):
     order = np.sign(scores[labels == 1][:, None] - scores[labels == 0])
     tn, fp, fn, tp = np.bincount(2 * labels + (scores >= 0.5))
     rates = 2 * tp / (2 * tp + fp + fn), tp / (tp + fp), tp / (tp + fn)
-    assert found == pytest.approx((average_precision(labels, scores), *rates, (order.mean() + 1) / 2, 0.5, tn, fp, fn, tp))
+    roc_area = (order.mean() + 1) / 2
+    assert found == pytest.approx((average_precision(labels, scores), *rates, roc_area, 0.5, tn, fp, fn, tp))
 
 
 def test_undefined_areas_are_null_and_undefined_rates_zero(spark):
@@ -81,7 +82,8 @@ def test_estimates_hold_on_the_score_log(spark, data_dir):
     exact = metrics.classification_metrics(read_stored(spark, data_dir, MODEL_SCORES), score_log.MODEL)
     estimates = evaluation.approx_ranking_metrics(spark, data_dir)
     columns = [*score_log.MODEL, "auc_pr", "roc_auc"]
-    assert rows_of(estimates.select(columns)) == [pytest.approx(row, abs=0.005) for row in rows_of(exact.select(columns))]
+    close_to_exact = [pytest.approx(row, abs=0.005) for row in rows_of(exact.select(columns))]
+    assert rows_of(estimates.select(columns)) == close_to_exact
 
 
 def test_extreme_cases_prefer_the_first_row_and_skip_absent_outcomes(spark):
@@ -112,7 +114,8 @@ def test_failed_grid_points_never_win_and_skipped_models_fall_back(spark):
     fits = [(0.1, 0.99), (0.1, math.nan), (10.0, 0.5), (10.0, 0.7), (1.0, 0.7), (1.0, 0.5)]
     search = {"search_id": 1, "dataset": "shop", "model_key": "logreg_smote"}
     trials = table(spark, SEARCH_TRIALS, *({**search, "param_c": c, "fold_score": score} for c, score in fits))
-    assert rows_of(search_log.rank_grid_points(trials).select("param_c", "score_rank")) == [(0.1, 3), (1.0, 1), (10.0, 1)]
+    ranked = search_log.rank_grid_points(trials)
+    assert rows_of(ranked.select("param_c", "score_rank")) == [(0.1, 3), (1.0, 1), (10.0, 1)]
     assert rows_of(search_log.best_parameters(trials, FALLBACKS).drop("search_id", "dataset")) == [
         ("logreg_smote", 10.0, None, None, None, False),
         ("trees_smote", None, 400, 3, 0.05, True),

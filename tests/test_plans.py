@@ -11,6 +11,7 @@ from riskloom.plans.combine import join_groups, union_tagged
 from riskloom.plans.concurrency import run_together
 from riskloom.plans.sizing import local_frame
 from riskloom.plans.skew import SLICE, Slices, running_totals
+from riskloom.sources import files
 from tests.support import column, physical_plan, rows_of
 
 KEYS = st.sampled_from(["hot", "hot", "hot", None, None, "", "rare"])
@@ -27,7 +28,8 @@ def test_sliced_totals_equal_plain_sums(spark, tight_limits, entries):
 
     expected = []
     for row in rows:
-        group = sorted((other for other in rows if other[1] == row[1]), key=lambda other: (other[2] is not None, other[2]))
+        group = [other for other in rows if other[1] == row[1]]
+        group.sort(key=lambda other: (other[2] is not None, other[2]))
         amounts = [other[3] for other in group]
         turns = {other[2] for other in group} - {None}
         expected.append((row[0], sum(amounts[: group.index(row) + 1]), sum(amounts), min(amounts), len(turns)))
@@ -50,6 +52,14 @@ def test_stored_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_short_lived_tables_take_only_their_own_files_with_them(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived_tables(spark) as store:
+        passing = store(spark.range(3)).inputFiles()[0]
+        assert files.exists(spark, passing)
+    assert not files.exists(spark, passing) and lasting.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -68,6 +78,12 @@ def test_a_summary_is_kept_in_the_plan_only_while_it_is_small(spark):
     assert large.inputFiles() and large.count() == sizing.SUMMARY_ROWS + 7
 
 
+def test_a_summary_is_broadcast_only_while_it_is_small(spark, tight_limits):
+    for n_rows, is_broadcast in ((5, True), (5_000, False)):
+        joined = spark.range(9).join(sizing.broadcast_if_small(spark.range(n_rows)), "id")
+        assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+
+
 def test_groups_join_on_null_keys(spark):
     left = local_frame(spark, [(None, 1), ("a", 2)], "key string, x int")
     right = local_frame(spark, [(None, 3)], "key string, y int")

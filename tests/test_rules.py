@@ -11,7 +11,8 @@ from tests.support import at, column, rows_of, table
 def test_rule_performance_handles_silent_rules_and_absent_fraud(spark):
     df = local_frame(spark, [(1, 5), (1, 5), (1, None), (0, 5), (0, 1)], "is_fraud int, x int")
     candidates = {"high": F.col("x") > 2, "never": F.col("x") > 9}
-    assert rows_of(rules.rule_performance(df, candidates)) == [("high", 3, 2, 1, 2 / 3, 2 / 3), ("never", 0, 0, 0, 0, 0)]
+    performance = rules.rule_performance(df, candidates)
+    assert rows_of(performance) == [("high", 3, 2, 1, 2 / 3, 2 / 3), ("never", 0, 0, 0, 0, 0)]
     assert column(rules.rule_performance(df.where("is_fraud = 0"), candidates), "recall", "rule") == [None, None]
 
 
@@ -50,6 +51,7 @@ def test_components_converge_on_long_chains_and_hubs(spark, any_limits):
 
 
 def test_rings_count_everything_their_accounts_did_but_null_devices_link_nobody(spark):
-    usage = [(3, "A", 1), (2, "A", 0), (2, "B", 1), (7, "B", None), (7, "own", 0), (7, None, 1), (8, None, 1), (9, "a", 0)]
+    usage = [(3, "A", 1), (2, "A", 0), (2, "B", 1), (7, "B", None)]
+    usage += [(7, "own", 0), (7, None, 1), (8, None, 1), (9, "a", 0)]
     purchases = table(spark, PURCHASES, *(dict(zip(("user_id", "device_id", "is_fraud"), row)) for row in usage))
     assert rows_of(rings.fraud_rings(purchases)) == [(user, 2, 3, 3, 6, 3) for user in (2, 3, 7)]

@@ -45,7 +45,8 @@ def test_folds_differ_by_at_most_one(counts, n_folds):
 
 def test_a_large_split_is_exact_without_a_shuffle(spark):
     split = sampling.stratified_split(labelled(spark, 2_999_990, 11, unlabelled=5))
-    assert sizes(split, "is_fraud", "split") == {(0, "test"): 599_999, (0, "train"): 2_399_991, (1, "test"): 2, (1, "train"): 9}
+    expected = {(0, "test"): 599_999, (0, "train"): 2_399_991, (1, "test"): 2, (1, "train"): 9}
+    assert sizes(split, "is_fraud", "split") == expected
     assert "Exchange" not in physical_plan(split)
 
 
@@ -61,7 +62,10 @@ def test_a_class_smaller_than_the_number_of_folds_is_dealt_singly(spark):
     assert found == {(0, 0): 3, (0, 1): 3, (0, 2): 2, (0, 3): 2, (0, 4): 2, (1, 2): 1, (1, 3): 1}
 
 
-@pytest.mark.parametrize("n_rows, wanted, expected", [(25, {"share": 0.1}, 2), (35, {"share": 0.1}, 4), (4, {"share": 0.1}, 0), (3, {"n": 9}, 3), (0, {"n": 9}, 0)])
+@pytest.mark.parametrize(
+    "n_rows, wanted, expected",
+    [(25, {"share": 0.1}, 2), (35, {"share": 0.1}, 4), (4, {"share": 0.1}, 0), (3, {"n": 9}, 3), (0, {"n": 9}, 0)],
+)
 def test_samples_have_their_exact_size(spark, n_rows, wanted, expected):
     assert sampling.sample_rows(labelled(spark, 0, 0, n_rows), **wanted).count() == expected
 

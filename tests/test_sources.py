@@ -75,7 +75,8 @@ def test_ingestion_accounts_for_every_line_and_a_rerun_replaces(spark, tmp_path,
         purchases = ingestion.ingest_purchases(spark, str(landing), output)
 
     assert rows_of(purchases.select("row_id", "purchase_value")) == [(1, 34.0), (5, None), (6, 34.0)]
-    assert rows_of(spark.read.parquet(f"{output}/quarantine.parquet").select("line_id", "n_fields")) == [(3, 3), (4, 21)]
+    quarantine = spark.read.parquet(f"{output}/quarantine.parquet")
+    assert rows_of(quarantine.select("line_id", "n_fields")) == [(3, 3), (4, 21)]
     assert rows_of(read_report(spark, output, "load_report").select("skipped", "rejected", "loaded")) == [(2, 2, 3)]
     assert column(tables.read_stored(spark, output, PURCHASES), "ip_address") == [16_909_060.0] * 3
 

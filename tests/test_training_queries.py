@@ -48,12 +48,19 @@ def test_the_baseline_is_stable_over_even_folds(spark, data_dir):
     assert folds["auc_pr"].mean() >= FLOORS["shop", "logreg"] and folds["roc_auc"].mean() >= 0.65
 
 
+def test_the_baselines_penalties_are_ranked(spark, data_dir):
+    grid = queries.grid_search_logistic(spark, data_dir).toPandas()
+    assert sorted(grid["param_c"]) == [0.1, 1, 10] and grid["mean_score"].min() >= FLOORS["shop", "logreg"]
+    assert (grid["score_rank"] == grid["mean_score"].rank(method="min", ascending=False)).all()
+
+
 def test_the_out_of_fold_threshold_is_the_best_on_the_training_scores(spark, data_dir):
     rows = queries.out_of_fold_threshold(spark, data_dir).toPandas()
     assert (rows["score"].isna() == (rows["fold"] == -1)).all()
     labels, scores = rows.dropna()[["is_fraud", "score"]].to_numpy().T
-    f1, negated = max((2 * labels[scores >= cut].sum() / ((scores >= cut).sum() + labels.sum()), -cut) for cut in scores)
-    assert set(zip(rows["threshold"], rows["f1"])) == {(-negated, f1)} and f1 >= 0.5
+    f1 = {cut: 2 * labels[scores >= cut].sum() / ((scores >= cut).sum() + labels.sum()) for cut in sorted(scores)}
+    best = max(f1, key=f1.get)
+    assert set(zip(rows["threshold"], rows["f1"])) == {(best, f1[best])} and f1[best] >= 0.5
 
 
 def test_a_saved_card_model_scores_as_before(spark, data_dir):
@@ -64,7 +71,9 @@ def test_a_saved_card_model_scores_as_before(spark, data_dir):
 
 
 @pytest.mark.full_training
-@pytest.mark.parametrize("query, dataset", [(queries.weighted_trees_scores, "shop"), (queries.smote_trees_scores, "card")])
+@pytest.mark.parametrize(
+    "query, dataset", [(queries.weighted_trees_scores, "shop"), (queries.smote_trees_scores, "card")]
+)
 def test_full_ensembles_rank_held_out_rows(spark, data_dir, query, dataset):
     assert held_out_quality(query(spark, data_dir).toPandas()) >= FLOORS[dataset, "trees"]
 

@@ -25,7 +25,10 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, output):
 def test_a_refresh_equals_a_full_recomputation_and_then_changes_nothing(spark, tight_limits, tmp_path, output):
     base = odd_purchases(90)
     pull = [{**row, "pulled_at": at(200)} for row in odd_purchases(100, seed=1)[70:]]
-    sources = stored(spark, tmp_path / "base", PURCHASES, base), stored(spark, tmp_path / "pull", PURCHASE_UPDATES, pull)
+    sources = [
+        stored(spark, tmp_path / "base", PURCHASES, base),
+        stored(spark, tmp_path / "pull", PURCHASE_UPDATES, pull),
+    ]
 
     changes = updates.refresh_activity_features(spark, *sources, output)
     columns = ["row_id", *ACTIVITY_FEATURES]
