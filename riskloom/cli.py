@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import end_to_end, explanation, exploration, ingestion, preparation, reporting, training, updates
 from riskloom.models.presets import CARD, FEATURES, GRIDS, SHOP, TRAINING_TABLES, grid_points
+from riskloom.models.trees import NoTreesError
 from riskloom.plans.combine import union_tagged
 from riskloom.queries import catalog
 from riskloom.session import build_session
@@ -51,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(f"riskloom {options.command}")
     try:
         options.run(spark, options).show()
-    except (FileNotFoundError, FileExistsError, MissingColumnsError) as error:
+    except (FileNotFoundError, FileExistsError, MissingColumnsError, NoTreesError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

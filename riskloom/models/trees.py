@@ -31,8 +31,14 @@ NEGLIGIBLE = 1e-12
 ADDITIVITY_TOLERANCE = 1e-6
 
 
+class NoTreesError(TypeError):
+    """A saved model that is not a tree ensemble was asked for its trees."""
+
+
 @dataclass(frozen=True)
 class TreeModel:
+    """Trees over encoded inputs, the log-odds before any of them, and the score from which a row is flagged."""
+
     dataset: str
     model_key: str
     encoding: Encoding
@@ -100,7 +106,7 @@ def load_tree_model(spark: SparkSession, folder: str, dataset: str) -> TreeModel
         spark, lambda: load_header(spark, folder, dataset), lambda: load_encoding(spark, folder, dataset), load_nodes
     )
     if not nodes:
-        raise TypeError(f"The saved {dataset} model, {header['model_key']}, has no trees.")
+        raise NoTreesError(f"The saved {dataset} model, {header['model_key']}, has no trees.")
     return TreeModel(encoding=encoding, trees=_assemble(nodes, encoding), **header)
 
 

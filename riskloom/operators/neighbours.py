@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from riskloom.kernels import distances
 from riskloom.kernels.batches import to_matrix
 from riskloom.plans.scratch import materialize
-from riskloom.plans.sizing import broadcast_if_small
+from riskloom.plans.skew import spread_join
 from riskloom.settings import BLOCK_POINTS, SEED
 
 _MAX_CELLS = 4_096
@@ -89,7 +89,7 @@ def _neighbours_of_later_copies(points: DataFrame, searched: DataFrame, k: int)
     """A later copy needs no search: its neighbours are the first copies at its own position."""
     neighbour = F.expr("struct(copy_no AS place, id AS neighbour_id, label AS neighbour_label, 0D AS distance)")
     crowded = searched.groupBy("vector").agg(F.collect_list(neighbour).alias("first")).where(F.size("first") > k)
-    later = points.join(searched, "id", "left_anti").join(broadcast_if_small(crowded), "vector")
+    later = spread_join(materialize(points.join(searched, "id", "left_anti"), "copies"), crowded, ["vector"], "id")
     return later.select("id", "label", F.inline("first")).where(F.col("place") <= k)
 
 

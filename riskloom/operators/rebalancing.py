@@ -3,7 +3,6 @@
 The operators work on points: ``row_id``, the label, and ``inputs``, an array of encoded values.
 """
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +14,16 @@ from riskloom.operators.profiling import class_distribution
 from riskloom.operators.sampling import shuffle_key, undersample
 from riskloom.plans.combine import union_tagged
 from riskloom.plans.scratch import materialize
-from riskloom.plans.sizing import broadcast_within_limit, collect_bounded
-from riskloom.plans.skew import running_totals
-from riskloom.settings import LABEL, ROW_ID, SEED, TASK_ROWS
+from riskloom.plans.sizing import broadcast_within_limit, collect_bounded, fits_broadcast, partitions_for
+from riskloom.plans.skew import running_totals, spread_join
+from riskloom.settings import LABEL, ROW_ID, SEED
 
 INPUTS = "inputs"
 PROVENANCE = ("base_row_id", "neighbour_row_id", "gap")
 
+# What a broadcast row takes beyond its inputs.
+_ROW_BYTES = 48
+
 
 def to_points(df: DataFrame, encoding: Encoding) -> DataFrame:
     """The labelled rows as points. A missing number counts as its column's center."""
@@ -78,23 +80,28 @@ def smote(points: DataFrame, k: int = 5, seed: int = SEED, recall: float | None
     minority = materialize(real.where(F.col(LABEL) == smaller), "minority")
     links = _numbered_links(minority, n_minority, k, recall)
     n_new = counts[1 - smaller] - n_minority
-    draws = points.sparkSession.range(0, n_new, numPartitions=_partitions_for(points, n_new)).select(
+    draws = points.sparkSession.range(0, n_new, numPartitions=partitions_for(points, n_new)).select(
         F.pmod(shuffle_key("smote link", seed, "id"), F.lit(n_minority * k)).alias("link_no"),
         _unit_interval(shuffle_key("smote gap", seed, "id")).alias("gap"),
     )
 
-    vector_bytes = 8 * len(minority.first()[INPUTS]) + 64
-    vectors = broadcast_within_limit(minority.select(ROW_ID, INPUTS), n_minority * vector_bytes)
+    chosen = draws.join(broadcast_within_limit(links, n_minority * k * _ROW_BYTES), "link_no")
     between = F.zip_with("base", "neighbour", lambda start, end: start + F.col("gap") * (end - start))
-    synthetic = (
-        draws.join(broadcast_within_limit(links, n_minority * k * 32), "link_no")
-        .join(vectors.toDF("base_row_id", "base"), "base_row_id")
-        .join(vectors.toDF("neighbour_row_id", "neighbour"), "neighbour_row_id")
-        .select(*PROVENANCE, between.alias(INPUTS), F.lit(smaller).alias(LABEL))
+    synthetic = _with_both_ends(chosen, n_new, minority, n_minority).select(
+        *PROVENANCE, between.alias(INPUTS), F.lit(smaller).alias(LABEL)
     )
     return real.unionByName(synthetic, allowMissingColumns=True).select(ROW_ID, *PROVENANCE, INPUTS, LABEL)
 
 
+def _with_both_ends(chosen: DataFrame, n_chosen: int, minority: DataFrame, n_minority: int) -> DataFrame:
+    """Add the ``base`` and ``neighbour`` inputs. Bases are drawn evenly, but one row can be many rows' neighbour."""
+    bases = minority.select(ROW_ID, INPUTS).toDF("base_row_id", "base")
+    neighbours = bases.toDF("neighbour_row_id", "neighbour")
+    if fits_broadcast(minority, n_minority * (_ROW_BYTES + 8 * len(minority.first()[INPUTS]))):
+        return chosen.join(F.broadcast(neighbours), "neighbour_row_id").join(F.broadcast(bases), "base_row_id")
+    return spread_join(chosen, neighbours, ["neighbour_row_id"], "gap", n_rows=n_chosen).join(bases, "base_row_id")
+
+
 def _numbered_links(minority: DataFrame, n_minority: int, k: int, recall: float | None) -> DataFrame:
     """Every pair of a row and one of its neighbours, numbered densely from 0."""
     pairs = materialize(neighbours_of(minority, k, recall).select(ROW_ID, "place", "neighbour_row_id"), "links")
@@ -103,11 +110,6 @@ def _numbered_links(minority: DataFrame, n_minority: int, k: int, recall: float
     return counted.select(link_no.alias("link_no"), F.col(ROW_ID).alias("base_row_id"), "neighbour_row_id")
 
 
-def _partitions_for(df: DataFrame, n_rows: int) -> int:
-    spark = df.sparkSession
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / (8 * TASK_ROWS.of(spark))))
-
-
 def _unit_interval(key: Column) -> Column:
     return F.shiftrightunsigned(key, 11) / float(2**53)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.plans.scratch import materialize
-from riskloom.plans.skew import fits_one_task, group_totals
+from riskloom.plans.skew import fits_one_task, group_totals, spread_join
 from riskloom.settings import LABEL
 
 
@@ -55,28 +55,26 @@ def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
 def fraud_rings(purchases: DataFrame, label: str = LABEL) -> DataFrame:
     """One row per account in a ring of two or more, with the ring's accounts, devices, purchases and frauds.
 
-    ``ring_id`` is the ring's smallest account. A device links each of its accounts to its smallest one
-    only, so a device shared by a million accounts makes a million links, not all their pairs.
+    ``ring_id`` is the ring's smallest account. Each device is stood for by its ``owner``, its smallest
+    account, and each account hangs on its ``anchor``, the least owner of its shared devices. Only accounts
+    on several shared devices then link anything, so the graph to search is a small fraction of the table,
+    and a device shared by a million accounts is a single node of it.
     """
-    usage = materialize(
-        purchases.where(F.col("user_id").isNotNull())
-        .groupBy("device_id", "user_id")
-        .agg(F.count("*").alias("purchases"), F.count_if(F.col(label) == 1).alias("frauds")),
-        "usage",
-    )
-    n_rows = usage.count()
-    owned = group_totals(usage, ["device_id"], {"owner": F.min("user_id")}, spread_by="user_id", n_rows=n_rows)
-    owner = F.when(F.col("device_id").isNotNull(), F.col("owner")).alias("owner")
-    owned = materialize(owned.select("user_id", owner, "purchases", "frauds"), "owned")
-
-    rings = connected_components(owned.select("user_id", "owner")).toDF("user_id", "ring_id")
-    accounts = owned.groupBy("user_id").agg(
+    usage = _device_usage(purchases, label)
+    accounts = usage.groupBy("user_id").agg(
+        F.min(F.when(F.col("shared"), F.col("owner"))).alias("anchor"),
         F.count_if(F.col("owner") == F.col("user_id")).alias("devices"),
         F.sum("purchases").alias("purchases"),
         F.sum("frauds").alias("frauds"),
     )
-    members = rings.join(accounts, "user_id")
-    if not fits_one_task(members, n_rows):
+    accounts = materialize(accounts.where(F.col("anchor").isNotNull()), "accounts")
+    n_accounts = accounts.count()
+
+    bridges = spread_join(usage.where("shared"), accounts.select("user_id", "anchor"), ["user_id"], spread_by="owner")
+    components = connected_components(bridges.select("owner", "anchor")).withColumnRenamed("node", "anchor")
+    members = spread_join(accounts, components, ["anchor"], "user_id", "left", n_accounts)
+    members = members.withColumn("ring_id", F.coalesce("component", "anchor"))
+    if not fits_one_task(members, n_accounts):
         members = materialize(members, "members")
     totals = {
         "ring_accounts": F.count("*"),
@@ -84,5 +82,24 @@ def fraud_rings(purchases: DataFrame, label: str = LABEL) -> DataFrame:
         "ring_purchases": F.sum("purchases"),
         "ring_frauds": F.sum("frauds"),
     }
-    sized = group_totals(members, ["ring_id"], totals, spread_by="user_id", n_rows=n_rows)
-    return sized.select("user_id", "ring_id", *totals)
+    return group_totals(members, ["ring_id"], totals, "user_id", n_accounts).select("user_id", "ring_id", *totals)
+
+
+def _device_usage(purchases: DataFrame, label: str) -> DataFrame:
+    """Per account and device: purchases, frauds, the device's ``owner`` and whether it is ``shared``."""
+    pairings = materialize(
+        purchases.where(F.col("user_id").isNotNull())
+        .groupBy("device_id", "user_id")
+        .agg(F.count("*").alias("purchases"), F.count_if(F.col(label) == 1).alias("frauds")),
+        "pairings",
+    )
+    devices = group_totals(pairings, ["device_id"], {"owner": F.min("user_id"), "users": F.count("*")}, "user_id")
+    has_device = F.col("device_id").isNotNull()
+    usage = devices.select(
+        "user_id",
+        "purchases",
+        "frauds",
+        F.when(has_device, F.col("owner")).alias("owner"),
+        (has_device & (F.col("users") > 1)).alias("shared"),
+    )
+    return materialize(usage, "usage")

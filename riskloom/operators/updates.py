@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.features import DEVICE_FEATURES, USER_FEATURES, with_device_features, with_user_counts
 from riskloom.plans.concurrency import run_together
 from riskloom.plans.scratch import materialize
+from riskloom.plans.skew import spread_join
 from riskloom.settings import ROW_ID
 
 VERSION = ("pulled_at", "update_id")
@@ -44,7 +45,8 @@ def activity_changes(stored: DataFrame, purchases: DataFrame) -> DataFrame:
     def rows_touched_in(key: str, through: Sequence[str]) -> DataFrame:
         moved = compared.where(is_new | _differs(through))
         touched = materialize(moved.select(F.explode(F.array(key, f"before.{key}")).alias(key)).distinct(), "keys")
-        return materialize(compared.select(ROW_ID, *through).join(touched, key, "left_semi"), "touched")
+        rows = spread_join(compared.select(ROW_ID, *through), touched, [key], ROW_ID, "left_semi")
+        return materialize(rows, "touched")
 
     users, devices = run_together(
         purchases.sparkSession,

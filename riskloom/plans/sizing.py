@@ -1,5 +1,6 @@
 """Size checks around everything that leaves the executors or is broadcast to them."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from riskloom.settings import BROADCAST_BYTES
 
 SUMMARY_ROWS = 20_000
 MAX_SKETCHES = 20_000
+MIN_PARTITION_ROWS = 50_000
+MAX_PARTITION_ROWS = 1_000_000
 
 
 def collect_bounded(df: DataFrame, what: str, max_rows: int = SUMMARY_ROWS) -> list[dict]:
@@ -29,18 +32,27 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table([list(values) for values in columns], names=fields.names), fields)
 
 
+def partitions_for(df: DataFrame, n_rows: int) -> int:
+    """How many partitions ``n_rows`` call for: one per core if each is worth a task, and more as they grow."""
+    worth_a_task = min(math.ceil(n_rows / MIN_PARTITION_ROWS), df.sparkSession.sparkContext.defaultParallelism)
+    return max(worth_a_task, math.ceil(n_rows / MAX_PARTITION_ROWS), 1)
+
+
+def fits_broadcast(df: DataFrame, n_bytes: int) -> bool:
+    return n_bytes <= BROADCAST_BYTES.of(df.sparkSession)
+
+
 def broadcast_within_limit(df: DataFrame, n_bytes: int) -> DataFrame:
     """Mark ``df`` for broadcast if its known size allows; otherwise leave it to a shuffle join."""
-    return F.broadcast(df) if n_bytes <= BROADCAST_BYTES.of(df.sparkSession) else df
+    return F.broadcast(df) if fits_broadcast(df, n_bytes) else df
 
 
 def _small_copy(summary: DataFrame) -> DataFrame | None:
     """The summary's rows held in the plan itself, or None if they turn out too many or too large."""
-    spark = summary.sparkSession
     table = summary.limit(SUMMARY_ROWS + 1).toArrow()
-    if table.num_rows > SUMMARY_ROWS or table.nbytes > BROADCAST_BYTES.of(spark):
+    if table.num_rows > SUMMARY_ROWS or not fits_broadcast(summary, table.nbytes):
         return None
-    return spark.createDataFrame(table, summary.schema)
+    return summary.sparkSession.createDataFrame(table, summary.schema)
 
 
 def pin(summary: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Window calculations that stay spread over the cluster when one key holds much of the table.
+"""Windows and joins that stay spread over the cluster when one key holds much of the table.
 
 A plain window sends a whole group to one task. Here a bounded sample finds the groups that are too
 large for that and cuts them into slices. Windows then run per slice, and a small broadcast table adds
@@ -138,6 +138,14 @@ class Slices:
             .drop("_hot")
         )
 
+    def join(self, sliced: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a table that has one row per group, by giving each slice of a hot group its own copy of that row."""
+        if self._most_cuts:
+            every_slice = F.sequence(F.lit(0), F.coalesce(F.array_size("_cuts"), F.lit(0)))
+            with_cuts = join_groups(lookup, self._cuts, self._by, "left")
+            lookup = with_cuts.withColumn(SLICE, F.explode(every_slice)).drop("_cuts")
+        return join_groups(sliced, lookup, self._keys, how)
+
 
 def running_totals(
     df: DataFrame,
@@ -158,3 +166,11 @@ def group_totals(
     """:meth:`Slices.group_totals` as a single step; ``spread_by`` is a column that varies within a group."""
     slices = Slices(df, by, [spread_by], n_rows)
     return slices.group_totals(slices.assign(df), totals).drop(SLICE)
+
+
+def spread_join(
+    df: DataFrame, lookup: DataFrame, by: Sequence[str], spread_by: str, how: str = "inner", n_rows: int | None = None
+) -> DataFrame:
+    """:meth:`Slices.join` as a single step, for a ``lookup`` of any size. Null keys match nothing."""
+    slices = Slices(df, by, [spread_by], n_rows)
+    return slices.join(slices.assign(df), lookup.dropna(subset=list(by)), how).drop(SLICE)

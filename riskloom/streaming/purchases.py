@@ -11,6 +11,7 @@ from riskloom.operators.features import with_device_velocity, with_time_features
 from riskloom.operators.geolocation import geolocate
 from riskloom.plans.scratch import short_lived_tables
 from riskloom.plans.sizing import collect_bounded
+from riskloom.plans.skew import spread_join
 from riskloom.settings import LABEL, ROW_ID
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.layouts import IP_RANGES, PURCHASES
@@ -113,4 +114,4 @@ def _earlier_purchases(touched: DataFrame, history: str, batch_no: int) -> DataF
     days = [row["day"] for row in collect_bounded(touched.select("day").distinct(), "purchase days in one batch")]
     stored = touched.sparkSession.read.schema(f"{_EVENT_SCHEMA}, day date, batch bigint").parquet(history)
     earlier = stored.where((F.col("batch") < batch_no) & F.col("day").isin(days)).drop("batch")
-    return earlier.join(touched, ["device_id", "day"])
+    return spread_join(earlier, touched, ["device_id", "day"], ROW_ID)

@@ -10,7 +10,7 @@ from riskloom.plans import scratch, sizing
 from riskloom.plans.combine import join_groups, union_tagged
 from riskloom.plans.concurrency import run_together
 from riskloom.plans.sizing import local_frame
-from riskloom.plans.skew import SLICE, Slices, running_totals
+from riskloom.plans.skew import SLICE, Slices, running_totals, spread_join
 from riskloom.sources import files
 from tests.support import column, physical_plan, rows_of
 
@@ -42,6 +42,13 @@ def test_a_hot_group_is_cut_even_where_its_rows_tie(spark, tight_limits):
     assert slices.assign(df).groupBy("key", SLICE).count().agg(F.max("count")).first()[0] <= 24
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_spread_join_equals_a_plain_one(spark, tight_limits, how):
+    rows = spark.range(600).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id AS row_id")
+    lookup = spark.range(100).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    assert rows_of(spread_join(rows, lookup, ["key"], "row_id", how)) == rows_of(rows.join(lookup, "key", how))
+
+
 def test_running_totals_work_without_groups(spark, any_limits):
     numbered = running_totals(spark.range(100), [], [-F.col("id")], {"place": F.lit(1)})
     assert column(numbered, "place", "id") == list(range(100, 0, -1))

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators import rebalancing
 from riskloom.operators.neighbours import nearest_neighbours
@@ -53,10 +54,10 @@ def test_an_approximate_search_reaches_its_recall_on_pure_noise(spark, tight_lim
 
 
 def test_smote_is_repeatable_on_any_plan(spark, request):
-    rows = points(spark, 90, 12)
+    rows = points(spark, 200, 70).withColumn("inputs", F.expr("IF(row_id < 40, array(1D, 1D, 1D), inputs)"))
     expected = rows_of(rebalancing.smote(rows))
     request.getfixturevalue("tight_limits")
-    assert len(expected) == 180 and rows_of(rebalancing.smote(rows.repartition(3))) == expected
+    assert len(expected) == 400 and rows_of(rebalancing.smote(rows.repartition(3))) == expected
 
 
 def test_smote_needs_six_rows_and_leaves_equal_classes_alone(spark):
