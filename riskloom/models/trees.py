@@ -1,6 +1,8 @@
 """A boosted-tree model read from its three tables, whichever tool trained it.
 
 Scoring and explaining are maps over Arrow batches. They need no shuffle, and work on streams too.
+Trees could be spelled as nested CASE expressions, but that code is too large for the JVM to compile
+well and scores at about a third of the speed.
 """
 
 from collections import defaultdict

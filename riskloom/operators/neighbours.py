@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 
 from riskloom.kernels import distances
 from riskloom.kernels.batches import to_matrix
+from riskloom.operators.sampling import shuffle_key
 from riskloom.plans.scratch import materialize
 from riskloom.plans.skew import spread_join
 from riskloom.settings import BLOCK_POINTS, SEED
 
+# With fewer cells than this, skipping some would not repay the clustering.
+_MIN_CELLS = 6
 _MAX_CELLS = 4_096
 _MIN_CELL_POINTS = 2_048
 _SAMPLES_PER_CELL = 128
@@ -61,17 +64,14 @@ def nearest_neighbours(points: DataFrame, k: int, recall: float | None = None) -
     n_points, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     block_points = BLOCK_POINTS.of(points.sparkSession)
     cell_points = min(block_points, max(_MIN_CELL_POINTS, 8 * math.isqrt(n_points)))
-    if n_points <= 2 * cell_points:
-        single = points.withColumns({"cell": F.lit(0), "block": F.lit(0)})
-        return _search(_Cells(single, np.zeros((1, width or 1)), {0: 1}), k).drop("probe")
+    if n_points <= _MIN_CELLS * cell_points:
+        one_cell, centre = points.withColumn("cell", F.lit(0)), np.zeros((1, width or 1))
+        return _search(_in_blocks(one_cell, centre, {0: n_points}, cell_points), k).drop("probe")
 
     centres = _fit_centres(points, n_points, min(_MAX_CELLS, n_points // cell_points))
     searched = materialize(_with_cell(_first_copies(points, k + 1), centres), "cells")
     sizes = dict(searched.groupBy("cell").count().collect())
-    blocks = {cell: math.ceil(size / block_points) for cell, size in sizes.items()}
-    blocks_in_cell = F.lit(np.array([blocks.get(cell, 1) for cell in range(len(centres))]))[F.col("cell")]
-    block = F.pmod(F.xxhash64("id"), blocks_in_cell).cast("int")
-    cells = _Cells(searched.withColumn("block", block), centres, blocks)
+    cells = _in_blocks(searched, centres, sizes, block_points)
 
     n_searched = sum(sizes.values())
     max_probe = _MAX_CELLS if recall is None else _probes_needed(cells, k, recall, n_searched)
@@ -79,6 +79,13 @@ def nearest_neighbours(points: DataFrame, k: int, recall: float | None = None) -
     return found if n_searched == n_points else found.unionByName(_neighbours_of_later_copies(points, searched, k))
 
 
+def _in_blocks(points: DataFrame, centres: np.ndarray, sizes: dict[int, int], block_points: int) -> _Cells:
+    """Deal each cell's points into as many blocks as its size calls for."""
+    blocks = {cell: max(1, math.ceil(size / block_points)) for cell, size in sizes.items()}
+    blocks_in_cell = F.lit(np.array([blocks.get(cell, 1) for cell in range(len(centres))]))[F.col("cell")]
+    return _Cells(points.withColumn("block", F.pmod(F.xxhash64("id"), blocks_in_cell).cast("int")), centres, blocks)
+
+
 def _first_copies(points: DataFrame, n: int) -> DataFrame:
     """The ``n`` smallest ids at each position. Ties go to smaller ids, so later copies are nobody's neighbours."""
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
@@ -94,14 +101,14 @@ def _neighbours_of_later_copies(points: DataFrame, searched: DataFrame, k: int)
 
 
 def _fit_centres(points: DataFrame, n_points: int, n_cells: int) -> np.ndarray:
-    sample = points.where(_drawn(_SAMPLES_PER_CELL * n_cells, n_points))
+    sample = points.where(_drawn("centres", _SAMPLES_PER_CELL * n_cells, n_points))
     clustering = KMeans(k=n_cells, maxIter=4, initMode="random", seed=SEED)
     fitted = clustering.fit(sample.select(array_to_vector("vector").alias("features")))
     return np.unique(fitted.clusterCenters(), axis=0)
 
 
-def _drawn(about: int, n_points: int) -> Column:
-    return F.pmod(F.xxhash64("id", F.lit(SEED)), F.lit(n_points)) < about
+def _drawn(purpose: str, about: int, n_points: int) -> Column:
+    return F.pmod(shuffle_key(purpose, SEED, "id"), F.lit(n_points)) < about
 
 
 def _with_cell(points: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -114,7 +121,7 @@ def _with_cell(points: DataFrame, centres: np.ndarray) -> DataFrame:
 
 def _probes_needed(cells: _Cells, k: int, recall: float, n_points: int) -> int:
     """Search exactly for a sample, and see how far down their lists of cells the true neighbours lie."""
-    audited = _search(cells, k, asking=_drawn(_CALIBRATION_POINTS, n_points))
+    audited = _search(cells, k, asking=_drawn("calibration", _CALIBRATION_POINTS, n_points))
     return math.ceil(audited.agg(F.percentile("probe", recall)).first()[0] or 0)
 
 

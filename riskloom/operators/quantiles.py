@@ -93,5 +93,11 @@ def _narrowed(sketch: str) -> Column:
 
 
 def _clamped_percentile(bracket: str, probability: float) -> Column:
+    """Aggregate: the quantile, once exact counts have confirmed that clamping left its values alone."""
     value, low, high = F.col("value"), F.col(f"{bracket}.low"), F.col(f"{bracket}.high")
-    return F.percentile(F.when(value < low, low).when(value > high, high).otherwise(value), probability)
+    clamped = F.when(value < low, low).when(value > high, high).otherwise(value)
+    last = F.greatest(F.count(value) - 1, F.lit(0))
+    position = probability * last
+    missed = (F.count_if(value < low) > position) | (F.count_if(value > high) > last - position)
+    failure = F.raise_error("A quantile sketch exceeded its error bound.")
+    return F.when(missed, failure).otherwise(F.percentile(clamped, probability))

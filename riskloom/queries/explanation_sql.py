@@ -200,7 +200,8 @@ FROM (
     SELECT feature, lo, hi, attribution FROM leaders JOIN intervals USING (feature)
     WHERE feature_value > lo AND feature_value <= hi
     UNION ALL
-    SELECT feature, feature_value, feature_value, attribution FROM leaders JOIN kinds USING (feature) WHERE exact
+    SELECT feature, feature_value, feature_value, attribution FROM leaders JOIN kinds USING (feature)
+    WHERE exact AND feature_value IS NOT NULL
 ) GROUP BY feature, lo, hi
 """)
 

@@ -6,7 +6,8 @@ from riskloom.sources.layouts import CARD_INPUTS
 
 MINORITY_NEIGHBOURS = f"""
 WITH frauds AS MATERIALIZED (
-    SELECT row_id, [{", ".join(CARD_INPUTS)}] AS point FROM ({STANDARD_SCALE_CARDS}) WHERE is_fraud = 1
+    SELECT row_id, list_transform([{", ".join(CARD_INPUTS)}], lambda value: coalesce(value, 0)) AS point
+    FROM ({STANDARD_SCALE_CARDS}) WHERE is_fraud = 1
 )
 SELECT row_id, row_number() OVER (PARTITION BY row_id ORDER BY distance, neighbour_row_id)::INT AS place,
     neighbour_row_id, distance

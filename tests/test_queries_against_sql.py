@@ -3,6 +3,7 @@
 from importlib import import_module
 from importlib.util import find_spec
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom.queries import catalog
@@ -10,6 +11,17 @@ from tests.support import assert_same_rows, run_sql
 
 QUERIES = catalog.by_name()
 
+# Made-up damage: mostly empty and constant columns, folds without fraud, and models without usable scores.
+DAMAGE = {
+    "purchases": "if(row_id % 5 < 3, NULL, age) AS age, if(row_id % 5 < 3, NULL, sex) AS sex, row_id AS user_id",
+    "card_payments": "if(row_id % 5 < 3, NULL, v13) AS v13, 0.1::DOUBLE AS v4",
+    "model_scores": """
+        if(dataset = 'card' AND fold IN (-1, 2), 0, is_fraud) AS is_fraud,
+        CASE WHEN model_key = 'logreg_smote' THEN 0.5
+            WHEN model_key <> 'trees_smote' OR fold < 0 THEN score END AS score
+    """,
+}
+
 
 def _statement(name):
     module = f"{QUERIES[name].__module__}_sql"
@@ -19,3 +31,27 @@ def _statement(name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if _statement(name)])
 def test_query_matches_its_sql(spark, data_dir, name):
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(_statement(name), data_dir))
+
+
+@pytest.fixture(scope="module")
+def damaged_dir(data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("damaged")
+    for name in (*DAMAGE, "ip_ranges", "saved_models", "model_inputs", "tree_nodes"):
+        changes = f"REPLACE ({DAMAGE[name]})" if name in DAMAGE else ""
+        pq.write_table(run_sql(f"SELECT * {changes} FROM {name}", data_dir), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "card_exploration_job",
+        "minority_neighbours",
+        "feature_redundancy_audit",
+        "effect_shapes",
+        "select_best_model",
+        "publish_run_summary",
+    ],
+)
+def test_query_matches_its_sql_on_damaged_tables(spark, damaged_dir, name):
+    assert_same_rows(QUERIES[name](spark, damaged_dir), run_sql(_statement(name), damaged_dir))
