@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +54,13 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file; one that exists already is an error."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def _make_new_folder(spark: SparkSession, parent: str, prefix: str):
     """Create a uniquely named folder. Folders made here are the only ones that this package ever removes."""
     file_system, location = _locate(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
