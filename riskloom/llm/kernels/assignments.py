@@ -58,7 +58,7 @@ MIN_SECRET_CHARS = 6
 # A value of this many bits of character entropy is as convincing as any longer one.
 _CONVINCING_BITS = 60
 # A folded value stops growing here, since a few lines of doubling could otherwise fill the memory.
-_MAX_FOLDED_CHARS = 4_096
+_MAX_FOLDED_CHARS = 512
 
 
 class Constant(NamedTuple):
@@ -87,45 +87,47 @@ def value_score(value: str) -> float:
 
 
 def assignments(text: str) -> Iterator[tuple[str, Constant]]:
-    """Every assignment in order, with the constants that are known by then folded into its value."""
+    """Every assignment in order, with the constants that are known by then folded into its value.
+
+    Within another one's value, as in a connection string, only sensitive names count, and only one level deep.
+    """
     known: dict[str, Constant] = {}
-    read_up_to = 0
+    read_up_to = reread_up_to = 0
     for target in _TARGET.finditer(text):
-        name = next(filter(None, target.groups())).lstrip("$")
-        if target["element"]:
-            end = text.index("<", target.end())
-            constant = _literal(text, (target.end(), end), known)
-        elif target.end() < read_up_to and not name_score(name):
+        name, start = next(filter(None, target.groups())).lstrip("$"), target.end()
+        if start < reread_up_to or (start < read_up_to and not name_score(name)):
             continue
+        if target["element"]:
+            end = text.index("<", start)
+            terms = [_literal(text, (start, end), known)]
         else:
-            appended_to = [known[name]] if target["operator"] in ("+=", ".=") and name in known else []
-            terms = _terms(text, target.end(), known)
-            constant = _concatenated([*appended_to, *terms])
-            read_up_to = max([read_up_to, *(end for term in terms for _, end in term.literals)])
-        known[name] = constant
-        yield name, constant
-
-
-def _concatenated(terms: list[Constant]) -> Constant:
-    return Constant("".join(term.value for term in terms)[:_MAX_FOLDED_CHARS], [], terms)
-
-
-def _terms(text: str, position: int, known: dict[str, Constant]) -> list[Constant]:
-    """The constant terms of the concatenation at ``position``, up to the first one that is not constant."""
-    terms = []
-    while (term := _TERM.match(text, position)) and not term["call"]:
+            terms, end = _terms(text, start, known)
+        if target["operator"] in ("+=", ".=") and name in known:
+            terms.insert(0, known[name])
+        read_up_to, reread_up_to = max(read_up_to, end), end if start < read_up_to else 0
+        known[name] = Constant("".join(term.value for term in terms)[:_MAX_FOLDED_CHARS], [], terms)
+        yield name, known[name]
+
+
+def _terms(text: str, position: int, known: dict[str, Constant]) -> tuple[list[Constant], int]:
+    """The terms of the concatenation at ``position`` up to the first that is not constant, and how far was read."""
+    terms, end = [], position
+    while term := _TERM.match(text, position):
+        end, names = term.end(), [name.lstrip("$") for name in (term["bare"] or "").split("+")]
+        if term["call"]:
+            break
         if term["bare"] is None:
             terms.append(_literal(text, term.span(term.lastgroup), known))
-        elif all(name.lstrip("$") in known for name in term["bare"].rstrip("+").split("+")):
-            terms.extend(known[name.lstrip("$")] for name in term["bare"].rstrip("+").split("+"))
+        elif all(name in known for name in names):
+            terms.extend(known[name] for name in names)
         elif terms or _is_unknown_name(term["bare"], spaced=term.start("bare") > position):
             break
         else:
-            return [_literal(text, term.span("bare"), known)]
-        if not (joiner := _JOINER.match(text, term.end())):
+            return [_literal(text, term.span("bare"), known)], end
+        if not (joiner := _JOINER.match(text, end)):
             break
         position = joiner.end()
-    return terms
+    return terms, end
 
 
 def _is_unknown_name(bare: str, spaced: bool) -> bool:
