@@ -28,24 +28,23 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _measured_bytes(table: DataFrame, payload_bytes: Column | int) -> int:
+def measured_bytes(table: DataFrame, payload_bytes: Column | int = 0) -> int:
+    """What a stored table would take as a broadcast, if each of its rows carries ``payload_bytes``."""
     return table.agg(F.sum(F.lit(payload_bytes).cast("bigint") + _ROW_BYTES)).first()[0] or 0
 
 
 def broadcast_if_fits(table: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
-    """Measure a stored table, whose rows each carry ``payload_bytes``, and mark it for broadcast if it is small."""
-    return broadcast_within_limit(table, _measured_bytes(table, payload_bytes))
+    """Measure a stored table, and mark it for broadcast if it is small."""
+    return broadcast_within_limit(table, measured_bytes(table, payload_bytes))
 
 
-def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, payload_bytes: Column | int = 0
-) -> DataFrame:
-    """Inner join to a stored ``table`` that has one row per key, however many ``rows`` share a key.
+def look_up(rows: DataFrame, table: DataFrame, table_bytes: int, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Inner join to a ``table`` that has few rows per key, however many of ``rows`` share a key.
 
     A table too large to broadcast is joined on key and salt, and a row of it is copied only to the salts
     that ask for it. ``spread_by`` is a column that varies among the rows of a key.
     """
-    if fits_broadcast(table, _measured_bytes(table, payload_bytes)):
+    if fits_broadcast(table, table_bytes):
         return rows.join(F.broadcast(table), list(keys))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     asked_for = salted.select(*keys, "_salt").distinct().join(table, list(keys))
