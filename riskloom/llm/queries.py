@@ -3,12 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import lexicon_bpe, metric_search, packing, secret_scan, token_files
-from riskloom.llm.documents import DOC_ID, TEXT
+from riskloom.llm import (
+    jaccard,
+    lexicon_bpe,
+    line_dedup,
+    metric_search,
+    packing,
+    quality,
+    secret_scan,
+    substring_dedup,
+    surrogates,
+    token_files,
+)
+from riskloom.llm.documents import DOC_ID, TEXT, whole_text
 from riskloom.llm.kernels.secret_spans import LITERAL, PATTERNS
 from riskloom.llm.tokens import BYTE_BPE, WORD_BPE, token_count, tokenizer_file
 from riskloom.plans.scratch import materialize, scratch_folder
 
+SURROGATE_KEY_SETTING = "spark.riskloom.surrogateSecret"
+# Serves where the setting is missing. It is public, so it hides nothing from someone who can guess an original.
+_PUBLIC_SURROGATE_KEY = "riskloom"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -26,6 +41,26 @@ def lexicon_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, whether a fixed rule fails it, whether it is kept, and its robust distance."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdicts = quality.judge_quality(read_documents(spark, data_dir))
+    return verdicts.select(DOC_ID, *counts, "base_failed", "kept", "distance")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each text without the 100-byte strings that occur earlier: its counts and digest."""
+    n_bytes = F.octet_length(whole_text()).cast("bigint")
+    return substring_dedup.remove_repeated_substrings(read_documents(spark, data_dir)).select(
+        DOC_ID,
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "removed_spans",
+    )
+
+
 def most_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product after quantizing."""
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
@@ -42,6 +77,23 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def texts_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with surrogates for its personal data, drawn under the key in ``SURROGATE_KEY_SETTING``."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, _PUBLIC_SURROGATE_KEY).encode()
+    return surrogates.replace_personal_data(read_documents(spark, data_dir).select(DOC_ID, TEXT), key)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if nine tenths of their three-word shingles are common."""
+    similarity = jaccard.Similarity(shingle_words=3, threshold=0.9)
+    return jaccard.near_duplicate_groups(read_documents(spark, data_dir), similarity)
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines that repeat an earlier one, exactly or but for a word, and their numbers."""
+    return line_dedup.drop_repeated_lines(read_documents(spark, data_dir).select(DOC_ID, TEXT))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the matches of each pattern, a digest of their spans, and all spans including the lexer's."""
 
