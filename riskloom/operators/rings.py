@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.plans.scratch import materialize
+from riskloom.plans.scratch import materialize, successive_tables
 from riskloom.plans.skew import fits_one_task, group_totals, spread_join
 from riskloom.settings import LABEL
 
@@ -17,13 +17,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     oriented = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    edges = materialize(oriented.where("high > low").distinct(), "edges")
-    while not _is_all_stars(edges):
-        n_edges = edges.count()
-        halfway = _large_star(edges, n_edges)
-        if not fits_one_task(edges, n_edges):
-            halfway = materialize(halfway, "edges")
-        edges = materialize(_small_star(halfway, n_edges), "edges")
+    with successive_tables(links.sparkSession) as store:
+        edges = store(oriented.where("high > low").distinct())
+        while not _is_all_stars(edges):
+            n_edges = edges.count()
+            halfway = _large_star(edges, n_edges)
+            edges = store(_small_star(halfway if fits_one_task(edges, n_edges) else store(halfway), n_edges))
+        edges = materialize(edges, "stars")
     centres = edges.select("low").distinct().select("low", "low")
     return edges.select("high", "low").union(centres).toDF("node", "component")
 

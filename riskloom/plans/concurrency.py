@@ -1,7 +1,9 @@
 """Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -13,15 +15,43 @@ from riskloom.settings import CONCURRENT_JOBS
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# In a thread that runs an action, ``slots`` is the semaphore of which that action holds one slot.
+_current = threading.local()
 
-def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """The results of ``actions``, in order. They inherit the caller's job group and tags."""
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS.of(spark))
+
+@contextmanager
+def _shared_slots(limit: int) -> Iterator[threading.Semaphore]:
+    """New slots for an outermost call. A nested call uses the same ones, and lends its own while it waits."""
+    slots = getattr(_current, "slots", None)
+    if slots is None:
+        yield threading.Semaphore(limit)
+        return
+    slots.release()
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        yield slots
     finally:
-        pool.shutdown(cancel_futures=True)
+        slots.acquire()
+
+
+def _in_slot(slots: threading.Semaphore, action: Callable[[], Result]) -> Result:
+    _current.slots = slots
+    with slots:
+        return action()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of ``actions``, in order. They inherit the caller's job group and tags.
+
+    However deeply such calls are nested, no more than ``CONCURRENT_JOBS`` actions are at work at once.
+    """
+    limit = CONCURRENT_JOBS.of(spark)
+    with _shared_slots(limit) as slots:
+        pool = ThreadPoolExecutor(limit)
+        try:
+            futures = [pool.submit(inheritable_thread_target(spark)(_in_slot), slots, action) for action in actions]
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def map_together(

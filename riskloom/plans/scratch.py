@@ -8,7 +8,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,3 +70,15 @@ def short_lived_tables(spark: SparkSession) -> Iterator[Store]:
     """A :func:`materialize` whose tables last only for the block, so that a long stream piles none up."""
     with files.temporary_folder(spark, _run_folder(spark), "batch") as folder:
         yield lambda df: _stored_at(df, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def successive_tables(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`materialize` for loops: each table lasts until the next one is written, or the block ends."""
+    with ExitStack() as latest:
+
+        def replace(df: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(short_lived_tables(spark))(df)
+
+        yield replace

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.plans.scratch import materialize
+from riskloom.plans.scratch import shared_folder
 from riskloom.settings import BROADCAST_BYTES
 
 SUMMARY_ROWS = 20_000
@@ -47,24 +47,25 @@ def broadcast_within_limit(df: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df, n_bytes) else df
 
 
-def _small_copy(summary: DataFrame) -> DataFrame | None:
-    """The summary's rows held in the plan itself, or None if they turn out too many or too large."""
-    table = summary.limit(SUMMARY_ROWS + 1).toArrow()
+def _computed_once(summary: DataFrame) -> tuple[DataFrame, bool]:
+    """The summary's rows, and whether they are small. Small ones are held in the plan, others in a checkpoint."""
+    shared_folder(summary.sparkSession)
+    stored = summary.checkpoint()
+    table = stored.limit(SUMMARY_ROWS + 1).toArrow()
     if table.num_rows > SUMMARY_ROWS or not fits_broadcast(summary, table.nbytes):
-        return None
-    return summary.sparkSession.createDataFrame(table, summary.schema)
+        return stored, False
+    return summary.sparkSession.createDataFrame(table, summary.schema), True
 
 
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary once for several readers: it is kept in the plan if small, and stored if not."""
-    small = _small_copy(summary)
-    return materialize(summary, "summary") if small is None else small
+    return _computed_once(summary)[0]
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a summary for joining back to its rows: by broadcast if it proves small, else by shuffle."""
-    small = _small_copy(summary)
-    return materialize(summary, "summary") if small is None else F.broadcast(small)
+    rows, is_small = _computed_once(summary)
+    return F.broadcast(rows) if is_small else rows
 
 
 def for_sketching(df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.plans.combine import join_groups
-from riskloom.plans.sizing import pin
+from riskloom.plans.sizing import fits_broadcast, pin
 from riskloom.settings import SEED, TASK_ROWS
 
 # Slices grow once a table would need more than this many. That bounds the sample, the number of hot
@@ -24,6 +24,8 @@ SLICES_PER_TASK = 4
 
 SLICE = "_slice"
 
+_BROADCAST_ROW_BYTES = 48
+
 
 def fits_one_task(df: DataFrame, n_rows: int) -> bool:
     """Whether ``n_rows`` are so few that no group among them needs splitting."""
@@ -174,3 +176,11 @@ def spread_join(
     """:meth:`Slices.join` as a single step, for a ``lookup`` of any size. Null keys match nothing."""
     slices = Slices(df, by, [spread_by], n_rows)
     return slices.join(slices.assign(df), lookup.dropna(subset=list(by)), how).drop(SLICE)
+
+
+def lookup_join(df: DataFrame, lookup: DataFrame, by: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """:func:`spread_join` to a stored ``lookup``, which is broadcast instead if its measured size allows."""
+    n_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _BROADCAST_ROW_BYTES)).first()[0]
+    if fits_broadcast(lookup, n_bytes or 0):
+        return df.join(F.broadcast(lookup), list(by), how)
+    return spread_join(df, lookup, by, spread_by, how)

@@ -1,4 +1,5 @@
 import threading
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from riskloom.plans.combine import join_groups, union_tagged
 from riskloom.plans.concurrency import run_together
 from riskloom.plans.sizing import local_frame
 from riskloom.plans.skew import SLICE, Slices, running_totals, spread_join
+from riskloom.settings import CONCURRENT_JOBS
 from riskloom.sources import files
 from tests.support import column, physical_plan, rows_of
 
@@ -107,3 +109,35 @@ def test_actions_overlap_and_failures_surface(spark):
     assert sorted(run_together(spark, meeting.wait, meeting.wait)) == [0, 1]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_a_summary_that_proves_large_is_computed_only_once(spark, tight_limits):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            calls.add(len(batch))
+            yield batch
+
+    assert sizing.pin(spark.range(2_000).mapInArrow(counted, "id bigint")).count() == calls.value == 2_000
+
+
+def test_nested_calls_share_one_limit(spark):
+    at_work, counts = set(), []
+
+    def work():
+        at_work.add(threading.get_ident())
+        counts.append(len(at_work))
+        time.sleep(0.1)
+        at_work.remove(threading.get_ident())
+
+    run_together(spark, *[lambda: run_together(spark, *[work] * 12)] * 4)
+    assert len(counts) == 48 and 1 < max(counts) <= CONCURRENT_JOBS.default
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    with scratch.successive_tables(spark) as store:
+        first = store(spark.range(3))
+        second = store(first.selectExpr("id + 1 AS id"))
+        assert column(second, "id", "id") == [1, 2, 3] and not files.exists(spark, first.inputFiles()[0])
+    assert not files.exists(spark, second.inputFiles()[0])
