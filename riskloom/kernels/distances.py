@@ -10,8 +10,8 @@ _CHUNK_PAIRS = 250_000
 
 
 def point_type(width: int) -> np.dtype:
-    """A point with the ``radius`` that holds its neighbours and the ``probe`` rank of the cell it visits."""
-    return np.dtype([("id", "i8"), ("label", "i4"), ("probe", "i4"), ("radius", "f8"), ("vector", "f8", (width,))])
+    """A point with the ``radius`` that holds its neighbours."""
+    return np.dtype([("id", "i8"), ("label", "i4"), ("radius", "f8"), ("vector", "f8", (width,))], align=True)
 
 
 def to_points(table: pa.Table, width: int) -> np.ndarray:
@@ -21,7 +21,7 @@ def to_points(table: pa.Table, width: int) -> np.ndarray:
     return points
 
 
-def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     origin = centres.mean(axis=0)
     vectors, centres = vectors - origin, centres - origin
     squares = np.square(vectors).sum(axis=1)[:, None] + np.square(centres).sum(axis=1)
@@ -33,23 +33,22 @@ def _chunks(rows: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
 
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([_squared_distances(chunk, centres).argmin(axis=1) for chunk in _chunks(vectors, centres)])
+    return np.concatenate([squared_distances(chunk, centres).argmin(axis=1) for chunk in _chunks(vectors, centres)])
 
 
-def cell_probes(points: np.ndarray, centres: np.ndarray, home: int) -> np.ndarray:
-    """For each point and cell: the cell's rank by distance, or -1 if it lies beyond the point's radius.
+def cells_in_reach(points: np.ndarray, centres: np.ndarray, home: int) -> np.ndarray:
+    """For each point and cell: whether the cell may reach into the point's radius.
 
     A cell's points are all behind the plane halfway between its centre and that of ``home``.
     """
     separation = np.linalg.norm(centres - centres[home], axis=1)
 
-    def probes(chunk: np.ndarray) -> np.ndarray:
-        squared = _squared_distances(chunk["vector"], centres)
+    def in_reach(chunk: np.ndarray) -> np.ndarray:
+        squared = squared_distances(chunk["vector"], centres)
         beyond_plane = squared - squared[:, [home]] - 2 * separation * np.minimum(chunk["radius"], 1e100)[:, None]
-        ranks = squared.argsort(axis=1).argsort(axis=1)
-        return np.where(beyond_plane <= 1e-9 * squared.max(initial=0), ranks, -1).astype(np.int16)
+        return beyond_plane <= 1e-9 * squared.max(initial=0)
 
-    return np.concatenate([probes(chunk) for chunk in _chunks(points, centres)])
+    return np.concatenate([in_reach(chunk) for chunk in _chunks(points, centres)])
 
 
 class Block:

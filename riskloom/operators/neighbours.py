@@ -1,56 +1,58 @@
 """Nearest neighbours of every point, as a partitioned join.
 
-The plan follows Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce" (2012):
+The exact search follows Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce" (2012):
 
-1. K-means centres divide the space into cells, and a crowded cell is split into blocks of bounded size.
+1. K-means centres divide the space into cells, and each cell's classes are split into blocks of bounded size.
 2. A point's neighbours within its own block give a radius that must hold its true neighbours.
 3. The point visits only the blocks of cells that reach into that radius.
 4. Each visit yields at most ``k`` candidates, of which a window keeps the best.
 
-A task compares two bounded blocks at a time, and pairs are never emitted as rows. How much step 3
-saves depends on the data: little for many independent noisy inputs. An approximate search therefore
-visits just each point's nearest few cells, as many as a sample shows to be needed for the wanted recall.
+A task hosts one block and the visitors from a bounded number of others, and pairs are never emitted as rows.
+How much step 3 saves depends on the data: little for many independent noisy inputs. Where near neighbours
+will do, :mod:`riskloom.operators.approximate_neighbours` finds them in about linear time.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.kernels import distances
 from riskloom.kernels.batches import to_matrix
-from riskloom.operators.sampling import shuffle_key
+from riskloom.operators.approximate_neighbours import drawn, search_approximately
 from riskloom.plans.scratch import materialize
+from riskloom.plans.sizing import collect_bounded, local_frame
 from riskloom.plans.skew import spread_join
 from riskloom.settings import BLOCK_POINTS, SEED
 
 # With fewer cells than this, skipping some would not repay the clustering.
 _MIN_CELLS = 6
-_MAX_CELLS = 4_096
+# Every task holds all centres. Beyond this many, cells grow but their blocks do not.
+_MAX_CENTRES = 4_096
 _MIN_CELL_POINTS = 2_048
 _SAMPLES_PER_CELL = 128
-_CALIBRATION_POINTS = 1_000
-# The visits to one block are spread over this many tasks.
-_LANES = 4
+# The visitors of a block are divided into lanes, each for at most this many of the blocks that they come from.
+_BLOCKS_PER_LANE = 16
 
-_ADDRESS = ("cell", "block", "lane")
-_PARCELS = "cell int, block int, lane int, visiting boolean, points binary"
-_CANDIDATES = "id bigint, label int, neighbour_id bigint, neighbour_label int, distance double, probe int"
+_BLOCK = ("cell", "label", "block")
+_ADDRESS = ("host", "lane")
+_PARCELS = "host int, lane int, visiting boolean, points binary"
+_CANDIDATES = "id bigint, label int, neighbour_id bigint, neighbour_label int, distance double"
 
 
 @dataclass(frozen=True)
 class _Cells:
-    """Points with their ``cell`` and ``block`` within it, the cells' centres, and blocks per cell."""
+    """Points with their block and whether they are ``asking``, the cells' centres, and all blocks."""
 
     points: DataFrame
     centres: np.ndarray
-    blocks: dict[int, int]
+    blocks: list[tuple[int, int, int]]
 
 
 def nearest_neighbours(points: DataFrame, k: int, recall: float | None = None) -> DataFrame:
@@ -60,36 +62,41 @@ def nearest_neighbours(points: DataFrame, k: int, recall: float | None = None) -
     is read more than once. The search is exact unless ``recall`` gives the share of true neighbours to
     aim for. Returns ``id, label, place, neighbour_id, neighbour_label, distance``.
     """
-    points = points.select("id", "label", "vector")
-    n_points, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    block_points = BLOCK_POINTS.of(points.sparkSession)
-    cell_points = min(block_points, max(_MIN_CELL_POINTS, 8 * math.isqrt(n_points)))
-    if n_points <= _MIN_CELLS * cell_points:
-        one_cell, centre = points.withColumn("cell", F.lit(0)), np.zeros((1, width or 1))
-        return _search(_in_blocks(one_cell, centre, {0: n_points}, cell_points), k).drop("probe")
 
-    centres = _fit_centres(points, n_points, min(_MAX_CELLS, n_points // cell_points))
-    searched = materialize(_with_cell(_first_copies(points, k + 1), centres), "cells")
-    sizes = dict(searched.groupBy("cell").count().collect())
-    cells = _in_blocks(searched, centres, sizes, block_points)
+    def search(searched: DataFrame, n_points: int) -> DataFrame:
+        if recall is None:
+            return _search(_in_cells(searched, n_points), k)
+        return search_approximately(searched, n_points, k, recall).neighbours()
+
+    return _sparing_copies(points, k, search)
+
 
-    n_searched = sum(sizes.values())
-    max_probe = _MAX_CELLS if recall is None else _probes_needed(cells, k, recall, n_searched)
-    found = _search(cells, k, max_probe).drop("probe")
-    return found if n_searched == n_points else found.unionByName(_neighbours_of_later_copies(points, searched, k))
+def contested_neighbours(points: DataFrame, k: int) -> DataFrame:
+    """The exact :func:`nearest_neighbours`, except of points whose neighbours are sure to share their label.
 
+    A point first visits only the other classes. Unless it finds one of their points within its radius,
+    its own class need not be searched.
+    """
+
+    def search(searched: DataFrame, n_points: int) -> DataFrame:
+        cells = _in_cells(searched, n_points)
+        contested = _search(cells, k, rivals_only=True).select("id", F.lit(True).alias("asking")).distinct()
+        flagged = cells.points.drop("asking").join(contested, "id", "left").fillna({"asking": False})
+        return _search(replace(cells, points=flagged), k)
 
-def _in_blocks(points: DataFrame, centres: np.ndarray, sizes: dict[int, int], block_points: int) -> _Cells:
-    """Deal each cell's points into as many blocks as its size calls for."""
-    blocks = {cell: max(1, math.ceil(size / block_points)) for cell, size in sizes.items()}
-    blocks_in_cell = F.lit(np.array([blocks.get(cell, 1) for cell in range(len(centres))]))[F.col("cell")]
-    return _Cells(points.withColumn("block", F.pmod(F.xxhash64("id"), blocks_in_cell).cast("int")), centres, blocks)
+    return _sparing_copies(points, k, search)
 
 
-def _first_copies(points: DataFrame, n: int) -> DataFrame:
-    """The ``n`` smallest ids at each position. Ties go to smaller ids, so later copies are nobody's neighbours."""
+def _sparing_copies(points: DataFrame, k: int, search: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Search only the ``k`` + 1 smallest ids at each position, since later copies are nobody's neighbours."""
+    points = points.select("id", "label", "vector")
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    return points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= n)
+    searched = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1), "points")
+    n_searched, most_copies = searched.agg(F.count("*"), F.max("copy_no")).first()
+    if n_searched < 2:
+        return _best(local_frame(points.sparkSession, [], _CANDIDATES), k)
+    found = search(searched, n_searched)
+    return found if most_copies <= k else found.unionByName(_neighbours_of_later_copies(points, searched, k))
 
 
 def _neighbours_of_later_copies(points: DataFrame, searched: DataFrame, k: int) -> DataFrame:
@@ -100,17 +107,32 @@ def _neighbours_of_later_copies(points: DataFrame, searched: DataFrame, k: int)
     return later.select("id", "label", F.inline("first")).where(F.col("place") <= k)
 
 
+def _in_cells(points: DataFrame, n_points: int) -> _Cells:
+    """Assign each point its cell, and deal each cell's classes into as many blocks as their sizes call for."""
+    spark, block_points = points.sparkSession, BLOCK_POINTS.of(points.sparkSession)
+    cell_points = min(block_points, max(_MIN_CELL_POINTS, 8 * math.isqrt(n_points)))
+    if n_points <= _MIN_CELLS * cell_points:
+        centres, block_points = np.zeros((1, len(points.first()["vector"]))), cell_points
+        points = points.withColumn("cell", F.lit(0))
+    else:
+        centres = _fit_centres(points, n_points, min(_MAX_CENTRES, n_points // cell_points))
+        points = materialize(_with_cell(points, centres), "cells")
+
+    sizes = collect_bounded(points.groupBy("cell", "label").count(), "classes within cells")
+    shares = sorted((size["cell"], size["label"], math.ceil(size["count"] / block_points)) for size in sizes)
+    block_counts = local_frame(spark, shares, "cell int, label int, n_blocks int")
+    counted = points.join(F.broadcast(block_counts), ["cell", "label"])
+    dealt = counted.withColumns({"block": F.pmod(F.xxhash64("id"), "n_blocks"), "asking": F.lit(True)})
+    return _Cells(dealt, centres, [(cell, label, block) for cell, label, count in shares for block in range(count)])
+
+
 def _fit_centres(points: DataFrame, n_points: int, n_cells: int) -> np.ndarray:
-    sample = points.where(_drawn("centres", _SAMPLES_PER_CELL * n_cells, n_points))
+    sample = points.where(drawn("centres", _SAMPLES_PER_CELL * n_cells, n_points))
     clustering = KMeans(k=n_cells, maxIter=4, initMode="random", seed=SEED)
     fitted = clustering.fit(sample.select(array_to_vector("vector").alias("features")))
     return np.unique(fitted.clusterCenters(), axis=0)
 
 
-def _drawn(purpose: str, about: int, n_points: int) -> Column:
-    return F.pmod(shuffle_key(purpose, SEED, "id"), F.lit(n_points)) < about
-
-
 def _with_cell(points: DataFrame, centres: np.ndarray) -> DataFrame:
     @F.arrow_udf("int")
     def nearest_centre(vectors: pa.Array) -> pa.Array:
@@ -119,55 +141,55 @@ def _with_cell(points: DataFrame, centres: np.ndarray) -> DataFrame:
     return points.withColumn("cell", nearest_centre("vector"))
 
 
-def _probes_needed(cells: _Cells, k: int, recall: float, n_points: int) -> int:
-    """Search exactly for a sample, and see how far down their lists of cells the true neighbours lie."""
-    audited = _search(cells, k, asking=_drawn("calibration", _CALIBRATION_POINTS, n_points))
-    return math.ceil(audited.agg(F.percentile("probe", recall)).first()[0] or 0)
+def lanes_for(n_blocks: int, n_cores: int) -> int:
+    """Enough lanes to bound a task's visitors, and to keep all cores busy if there are few blocks."""
+    return max(math.ceil(n_blocks / _BLOCKS_PER_LANE), min(n_blocks, math.ceil(2 * n_cores / n_blocks)))
 
 
-def _search(cells: _Cells, k: int, max_probe: int = _MAX_CELLS, asking: Column | bool = True) -> DataFrame:
-    """Neighbours of the points that are ``asking``, from cells up to rank ``max_probe``."""
+def _search(cells: _Cells, k: int, rivals_only: bool = False) -> DataFrame:
+    """Neighbours of the points that are ``asking``; with ``rivals_only``, those of other classes within the radius."""
     # These stages are bound by arithmetic, not bytes, so they are partitioned by the number of blocks.
-    n_blocks = sum(cells.blocks.values())
-    n_tasks = min(n_blocks**2, max(n_blocks, 2 * cells.points.sparkSession.sparkContext.defaultParallelism))
-    place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-    return (
-        cells.points.select("cell", "block", "id", "label", "vector", F.lit(asking).alias("asking"))
-        .repartition(n_blocks, "cell", "block")
-        .groupBy("cell", "block")
-        .applyInArrow(_dispatcher(cells.centres, cells.blocks, k, max_probe), _PARCELS)
-        .repartition(n_tasks, *_ADDRESS)
+    n_blocks = len(cells.blocks)
+    n_lanes = lanes_for(n_blocks, cells.points.sparkSession.sparkContext.defaultParallelism)
+    candidates = (
+        cells.points.select(*_BLOCK, "id", "vector", "asking")
+        .repartition(n_blocks, *_BLOCK)
+        .groupBy(*_BLOCK)
+        .applyInArrow(_dispatcher(cells.centres, cells.blocks, n_lanes, k, rivals_only), _PARCELS)
+        .repartition(n_blocks * n_lanes, *_ADDRESS)
         .sortWithinPartitions(*_ADDRESS, "visiting")
         .mapInArrow(_comparer(cells.centres.shape[1], k), _CANDIDATES)
-        .select("id", "label", place.alias("place"), "neighbour_id", "neighbour_label", "distance", "probe")
-        .where(F.col("place") <= k)
     )
+    return _best(candidates, k)
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
+    placed = candidates.select("id", "label", place.alias("place"), "neighbour_id", "neighbour_label", "distance")
+    return placed.where(F.col("place") <= k)
 
 
-def _dispatcher(centres: np.ndarray, blocks: dict[int, int], k: int, max_probe: int) -> Callable:
+def _dispatcher(centres: np.ndarray, blocks: list[tuple], n_lanes: int, k: int, rivals_only: bool) -> Callable:
     """For one block: a parcel of its points for each of its own lanes, and one for each block that they visit."""
     names = [*_ADDRESS, "visiting", "points"]
 
-    def parcel(address: tuple[int, int, int], visiting: bool, points: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([*np.int32(address)[:, None], [visiting], [points.tobytes()]], names)
+    def parcel(host: int, lane: int, visiting: bool, points: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([np.int32([host]), np.int32([lane]), [visiting], [points.tobytes()]], names)
 
     def dispatch(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        home, own_block = (part.as_py() for part in key)
+        own = blocks.index(tuple(part.as_py() for part in key))
+        home, own_label, _ = blocks[own]
         rows = pa.Table.from_batches(batches)
         residents = distances.to_points(rows, centres.shape[1])
-        yield from (parcel((home, own_block, lane), False, residents) for lane in range(_LANES))
+        yield from (parcel(own, lane, False, residents) for lane in range(n_lanes))
 
         askers = residents[rows["asking"].to_numpy()]
         if len(residents) > k:
             askers["radius"] = distances.Block(residents).closest(askers, k)[2][k - 1 :: k]
-        probes, own_lane = distances.cell_probes(askers, centres, home), (home + own_block) % _LANES
-        for cell, n_blocks in blocks.items():
-            probe = probes[:, cell]
-            going = (probe >= 0) & ((probe <= max_probe) | np.isinf(askers["radius"]) | (cell == home))
-            visitors = askers[going]
-            visitors["probe"] = probe[going]
-            if len(visitors):
-                yield from (parcel((cell, block, own_lane), True, visitors) for block in range(n_blocks))
+        reaches = distances.cells_in_reach(askers, centres, home)
+        for host, (cell, label, _) in enumerate(blocks):
+            if reaches[:, cell].any() and not (rivals_only and label == own_label):
+                yield parcel(host, own % n_lanes, True, askers[reaches[:, cell]])
 
     return dispatch
 
@@ -191,7 +213,6 @@ def _comparer(width: int, k: int) -> Callable:
                         "neighbour_id": host.points["id"][columns],
                         "neighbour_label": host.points["label"][columns],
                         "distance": found,
-                        "probe": points["probe"][rows],
                     }
                 )
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.encoding import Encoding
-from riskloom.operators.neighbours import nearest_neighbours
+from riskloom.operators.neighbours import contested_neighbours, nearest_neighbours
 from riskloom.operators.profiling import class_distribution
 from riskloom.operators.sampling import shuffle_key, undersample
 from riskloom.plans.combine import union_tagged
@@ -51,13 +51,13 @@ def fraud_weight(counts: Mapping[int, int]) -> float:
     return counts.get(0, 0) / counts[1]
 
 
-def neighbours_of(points: DataFrame, k: int, recall: float | None = None, key: str = ROW_ID) -> DataFrame:
-    """Each point's ``k`` nearest others: ``place``, the neighbour's key, ``distance`` and ``same_label``."""
-    found = nearest_neighbours(points.select(key, LABEL, INPUTS).toDF("id", "label", "vector"), k, recall)
+def neighbours_of(points: DataFrame, k: int, recall: float | None = None) -> DataFrame:
+    """Each point's ``k`` nearest others: ``place``, ``neighbour_row_id``, ``distance`` and ``same_label``."""
+    found = nearest_neighbours(points.select(ROW_ID, LABEL, INPUTS).toDF("id", "label", "vector"), k, recall)
     return found.select(
-        F.col("id").alias(key),
+        F.col("id").alias(ROW_ID),
         "place",
-        F.col("neighbour_id").alias(f"neighbour_{key}"),
+        F.col("neighbour_id").alias("neighbour_row_id"),
         "distance",
         (F.col("label") == F.col("neighbour_label")).alias("same_label"),
     )
@@ -119,15 +119,17 @@ def with_neighbour_agreement(points: DataFrame, k: int = 3, recall: float | None
 
     All points are judged against the whole set at once, synthetic ones included.
     """
-    numbered = materialize(points.withColumn("point_no", F.monotonically_increasing_id()), "points")
-    votes = neighbours_of(numbered, k, recall, key="point_no")
-    verdicts = votes.groupBy("point_no").agg(F.bool_and("same_label").alias("kept"))
-    return numbered.join(verdicts, "point_no", "left").fillna({"kept": True}).drop("point_no")
+    numbered = materialize(points.withColumn("id", F.monotonically_increasing_id()), "points")
+    searched = numbered.select("id", LABEL, INPUTS).toDF("id", "label", "vector")
+    votes = contested_neighbours(searched, k) if recall is None else nearest_neighbours(searched, k, recall)
+    verdicts = votes.groupBy("id").agg(F.bool_and(F.col("label") == F.col("neighbour_label")).alias("kept"))
+    return numbered.join(verdicts, "id", "left").fillna({"kept": True}).drop("id")
 
 
 def resample(points: DataFrame, method: str = "smote", seed: int = SEED) -> DataFrame:
-    """Balance by ``smote``, by ``undersample``, or by ``smoteenn``: SMOTE, then dropping contested rows."""
+    """Balance by ``smote``, by ``undersample``, by ``smoteenn``, which then drops contested rows, or by ``none``."""
     methods = {
+        "none": lambda: points,
         "smote": lambda: smote(points, seed=seed),
         "undersample": lambda: undersample(points, seed),
         "smoteenn": lambda: with_neighbour_agreement(smote(points, seed=seed)).where("kept").drop("kept"),

@@ -3,17 +3,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import rebalancing
-from riskloom.operators.neighbours import nearest_neighbours
+from riskloom.operators.approximate_neighbours import search_approximately
+from riskloom.operators.neighbours import contested_neighbours, lanes_for, nearest_neighbours
+from riskloom.plans.scratch import materialize
 from riskloom.plans.sizing import local_frame
 from riskloom.queries import sampling as queries
+from riskloom.queries.features_sql import STANDARD_SCALE_CARDS
 from riskloom.sources.layouts import CARD_INPUTS
-from tests.support import distance_matrix, rows_of
+from tests.support import distance_matrix, rows_of, run_sql
+
+
+def as_points(spark, vectors, labels=None):
+    labels = np.arange(len(vectors)) % 2 if labels is None else labels
+    rows = zip(range(len(vectors)), labels.tolist(), np.asarray(vectors).tolist())
+    return local_frame(spark, rows, "id bigint, label int, vector array<double>")
 
 
 def search(spark, vectors, k, recall=None):
-    rows = [(number, number % 2, vector) for number, vector in enumerate(np.asarray(vectors).tolist())]
-    found = nearest_neighbours(local_frame(spark, rows, "id bigint, label int, vector array<double>"), k, recall)
-    return found.orderBy("id", "place").toPandas()
+    return nearest_neighbours(as_points(spark, vectors), k, recall).orderBy("id", "place").toPandas()
 
 
 def points(spark, legitimate, frauds):
@@ -53,6 +60,32 @@ def test_an_approximate_search_reaches_its_recall_on_pure_noise(spark, tight_lim
     assert 0.85 <= np.mean(found["distance"] <= third_nearest[found["id"]] + 1e-9) < 1
 
 
+def test_comparisons_per_point_stay_nearly_flat_when_the_points_quadruple(spark):
+    def comparisons(n_points):
+        vectors = np.random.default_rng(6).normal(size=(n_points, 30))
+        found = search_approximately(materialize(as_points(spark, vectors)), n_points, k=3, recall=0.85)
+        assert found.recall >= 0.85
+        return found.comparisons_per_point()
+
+    assert comparisons(16_000) < 1.5 * comparisons(4_000)
+
+
+def test_an_exact_search_bounds_the_visitors_of_every_task():
+    assert all(n_blocks / lanes_for(n_blocks, n_cores=8) <= 16 for n_blocks in (1, 16, 17, 1_000, 1_000_000))
+
+
+def test_only_points_near_the_other_class_are_searched_in_full(spark, tight_limits):
+    labels = np.arange(600) % 2
+    vectors = np.random.default_rng(7).normal(size=(600, 2)) + 2.5 * labels[:, None]
+    vectors[:10] = vectors[0]
+    found = contested_neighbours(as_points(spark, vectors, labels), k=3).orderBy("id", "place").toPandas()
+
+    nearest, searched = distance_matrix(vectors).argsort(axis=1, kind="stable")[:, :3], found["id"].unique()
+    assert found["neighbour_id"].tolist() == nearest[searched].ravel().tolist()
+    assert set(np.flatnonzero((labels[nearest] != labels[:, None]).any(axis=1))) <= set(searched)
+    assert len(searched) < len(vectors) / 3
+
+
 def test_smote_is_repeatable_on_any_plan(spark, request):
     rows = points(spark, 200, 70).withColumn("inputs", F.expr("IF(row_id < 40, array(1D, 1D, 1D), inputs)"))
     expected = rows_of(rebalancing.smote(rows))
@@ -101,3 +134,7 @@ def test_every_card_payment_gets_three_neighbours(spark, data_dir):
     found = queries.approx_card_neighbours(spark, data_dir).toPandas()
     assert (found.groupby("row_id")["neighbour_row_id"].nunique() == 3).all()
     assert (found["row_id"] != found["neighbour_row_id"]).all() and 0.5 < found["same_label"].mean() < 1
+
+    cards = run_sql(STANDARD_SCALE_CARDS, data_dir).to_pandas().set_index("row_id")
+    third_nearest = np.sort(distance_matrix(cards[list(CARD_INPUTS)]), axis=1)[:, 2]
+    assert np.mean(found["distance"] <= third_nearest[cards.index.get_indexer(found["row_id"])] + 1e-9) >= 0.8
