@@ -6,14 +6,16 @@ on the address's leading bits and can neither multiply nor drop a row.
 """
 
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import round_half_even
 from riskloom.functions.parsing import parse_address, whole_address
-from riskloom.plans.sizing import broadcast_within_limit, collect_bounded, for_sketching
-from riskloom.plans.skew import fits_one_task
+from riskloom.plans.scratch import materialize
+from riskloom.plans.sizing import collect_bounded, fits_broadcast, for_sketching
+from riskloom.plans.skew import fits_one_task, spread_join
 from riskloom.settings import LABEL
 
 UNKNOWN_COUNTRY = "Unknown"
@@ -80,8 +82,14 @@ def audit_ranges(ranges: DataFrame) -> DataFrame:
     return _one_per_start(whole).withColumn("status", status).drop("network")
 
 
-def country_lookup(ranges: DataFrame) -> DataFrame:
-    """The ranges made disjoint, with a row for each /16 network that they touch; broadcast if small enough."""
+class CountryLookup(NamedTuple):
+    """Disjoint ranges with a row for each /16 network that they touch, and whether those fit a broadcast."""
+
+    rows: DataFrame
+    is_small: bool
+
+
+def country_lookup(ranges: DataFrame) -> CountryLookup:
     whole = _whole_ranges(ranges)
     networks = _networks(whole)
     n_ranges = sum(network["n_ranges"] for network in networks)
@@ -98,7 +106,8 @@ def country_lookup(ranges: DataFrame) -> DataFrame:
     # Between them, disjoint ranges cross each bucket boundary at most once.
     most_rows = n_ranges + (ADDRESS_SPACE >> _BUCKET_SHIFT)
     row_bytes = _LOOKUP_ROW_BYTES + max((network["name_bytes"] for network in networks), default=0)
-    return broadcast_within_limit(disjoint.withColumn("_bucket", F.explode(buckets)), most_rows * row_bytes)
+    is_small = fits_broadcast(whole, most_rows * row_bytes)
+    return CountryLookup(disjoint.withColumn("_bucket", F.explode(buckets)), is_small)
 
 
 def with_ip_integer(df: DataFrame, address: str = "ip_address", name: str = "ip_int") -> DataFrame:
@@ -107,14 +116,26 @@ def with_ip_integer(df: DataFrame, address: str = "ip_address", name: str = "ip_
     return df.withColumn(name, whole_address(parse_address(F.col(address)) if is_text else F.col(address)))
 
 
-def with_country(df: DataFrame, lookup: DataFrame | None, ip_int: str = "ip_int") -> DataFrame:
-    """Add each row's ``country``: ``Unknown`` where no range matches, and everywhere without a ``lookup``."""
+def with_country(df: DataFrame, lookup: CountryLookup | None, ip_int: str = "ip_int") -> DataFrame:
+    """Add each row's ``country``: ``Unknown`` where no range matches, and everywhere without a ``lookup``.
+
+    Ranges too large to broadcast meet each distinct address of a table once, however many rows have it.
+    """
     if lookup is None:
         return df.withColumn("country", F.lit(UNKNOWN_COUNTRY))
+    if lookup.is_small or df.isStreaming:
+        return _matched(df, F.broadcast(lookup.rows) if lookup.is_small else lookup.rows, ip_int)
+    rows = materialize(df.drop("country").withColumn("_spread", F.monotonically_increasing_id()), "addressed")
+    countries = _matched(rows.select(ip_int).distinct(), lookup.rows, ip_int)
+    located = spread_join(rows, countries, [ip_int], "_spread", "left")
+    return located.fillna({"country": UNKNOWN_COUNTRY}).drop("_spread")
+
+
+def _matched(df: DataFrame, ranges: DataFrame, ip_int: str) -> DataFrame:
     address = F.col(ip_int)
     same_bucket = F.shiftright(address, _BUCKET_SHIFT) == F.col("_bucket")
     return (
-        df.join(lookup, same_bucket & address.between(F.col("_first"), F.col("_last")), "left")
+        df.join(ranges, same_bucket & address.between(F.col("_first"), F.col("_last")), "left")
         .withColumn("country", F.coalesce("_country", F.lit(UNKNOWN_COUNTRY)))
         .drop("_bucket", "_first", "_last", "_country")
     )

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.names import quoted
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.settings import LABEL, ROW_ID
 
@@ -28,10 +29,9 @@ def extreme_cases(
     mildness = F.when(flagged, -F.col(strength)).otherwise(F.col(strength))
     return (
         decided.dropna(subset=[LABEL, strength])
-        .withColumn("outcome", outcome)
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*by, "outcome").orderBy(mildness, row_id)))
-        .where("_place = 1")
-        .drop("_place")
+        .groupBy(*by, outcome.alias("outcome"))
+        .agg(F.min_by(F.struct(*map(quoted, decided.columns)), F.struct(mildness, row_id)).alias("_case"))
+        .select("_case.*", "outcome")
     )
 
 
