@@ -12,7 +12,7 @@ from riskloom.operators.updates import (
     winning_updates,
 )
 from riskloom.plans.concurrency import run_together
-from riskloom.plans.scratch import materialize
+from riskloom.plans.scratch import short_lived_tables
 from riskloom.settings import ROW_ID
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.layouts import PURCHASE_UPDATES, PURCHASES
@@ -48,15 +48,19 @@ def merge_updates(spark: SparkSession, purchases: str, updates: str, output: str
 
 
 def refresh_activity_features(spark: SparkSession, purchases: str, updates: str, output: str) -> DataFrame:
-    """Merge ``updates``, bring the stored features up to date, and return the rows whose features changed."""
-    table = activity_table(spark, output)
+    """Merge ``updates``, bring the stored features up to date, and return the rows whose features changed.
+
+    A batch of features has the number of the last batch of purchases that it reflects. So a refresh looks only at
+    the purchases merged since, whether by this run, by a run that stopped halfway, or by ``merge-updates``.
+    """
+    table, merged = activity_table(spark, output), purchase_table(spark, output)
 
     def store_initial_features() -> None:
         if not table.exists():
             table.upsert(with_activity_features(read_table(spark, purchases, PURCHASES).select(ROW_ID, *ACTIVITY_KEYS)))
 
-    current, _ = run_together(spark, lambda: merge_updates(spark, purchases, updates, output), store_initial_features)
-    changes = materialize(activity_changes(table.read(), current), "changes")
-    if not changes.isEmpty():
-        table.upsert(changes.drop("change_kind"))
+    run_together(spark, lambda: merge_updates(spark, purchases, updates, output), store_initial_features)
+    with short_lived_tables(spark) as store:
+        changed = merged.read(after=table.last_batch())
+        changes = table.upsert(activity_changes(table.read(), changed, store), merged.last_batch())
     return changes.where(F.col("change_kind").isNotNull()).select(ROW_ID, "change_kind", *ACTIVITY_FEATURES)

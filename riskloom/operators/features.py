@@ -20,7 +20,7 @@ DEVICE_FEATURES = ("device_transaction_count", "device_user_count", "device_velo
 _PURCHASE_ORDER = ("purchase_time", ROW_ID)
 # At the same instant, purchases leave the window before others enter it.
 _STEP_ORDER = ("_moment", "_enters", ROW_ID)
-_WORKING_COLUMNS = ("_moment", "_enters", SLICE)
+_WORKING_COLUMNS = ("_moment", "_enters", "_step", SLICE)
 
 
 def _null_without(df: DataFrame, needed: list[str], *features: str) -> DataFrame:
@@ -70,12 +70,15 @@ def _window_steps(df: DataFrame, window_hours: float) -> DataFrame:
     """Every purchase as it ``_enters`` its device's window, and a bare copy of it as it leaves again."""
     if window_hours <= 0:
         raise ValueError("The velocity window must be longer than zero.")
-    entering = df.withColumns({"_moment": F.col("purchase_time"), "_enters": F.lit(True)})
-    leaving = df.dropna(subset=["device_id", "purchase_time"]).select(
+    counts = F.col("user_id").isNotNull() if "user_id" in df.columns else F.lit(True)
+    steps_up = (counts & F.col("purchase_time").isNotNull()).cast("int")
+    entering = df.withColumns({"_moment": F.col("purchase_time"), "_enters": F.lit(True), "_step": steps_up})
+    leaving = df.dropna(subset=["device_id", "purchase_time"]).where(counts).select(
         ROW_ID,
         "device_id",
         hours_later(F.col("purchase_time"), window_hours).alias("_moment"),
         F.lit(False).alias("_enters"),
+        F.lit(-1).alias("_step"),
     )
     return entering.unionByName(leaving, allowMissingColumns=True)
 
@@ -85,8 +88,7 @@ def _velocity(df: DataFrame, window_hours: float, n_rows: int | None) -> tuple[D
     name = f"device_velocity_{int(window_hours)}h"
     steps = _window_steps(df, window_hours)
     devices = Slices(steps, ["device_id"], _STEP_ORDER, 2 * (df.count() if n_rows is None else n_rows))
-    step = F.when(F.col("_moment").isNull(), 0).when(F.col("_enters"), 1).otherwise(-1)
-    counted = devices.running_totals(devices.assign(steps), {name: step}).where("_enters")
+    counted = devices.running_totals(devices.assign(steps), {name: F.col("_step")}).where("_enters")
     return _null_without(counted, ["device_id", "purchase_time"], name), devices
 
 
@@ -96,6 +98,7 @@ def with_device_velocity(df: DataFrame, window_hours: float = 24.0) -> DataFrame
     A purchase exactly one window earlier is outside it, and purchases at the same instant count in id
     order. Every purchase steps its device's count up when it happens and down one window later, so the
     feature is a running sum. Unlike a sliding frame, that costs the same however busy the device is.
+    If the table names accounts, a purchase without one is not counted.
     """
     counted, _ = _velocity(df, window_hours, None)
     return counted.drop(*_WORKING_COLUMNS)

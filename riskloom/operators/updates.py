@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.features import DEVICE_FEATURES, USER_FEATURES, with_device_features, with_user_counts
-from riskloom.plans.concurrency import run_together
-from riskloom.plans.scratch import materialize
-from riskloom.plans.skew import spread_join
+from riskloom.operators.features import DEVICE_FEATURES, USER_FEATURES, with_activity_features
+from riskloom.plans.concurrency import map_together
+from riskloom.plans.scratch import Store
+from riskloom.plans.skew import lookup_join
 from riskloom.settings import ROW_ID
 
 VERSION = ("pulled_at", "update_id")
@@ -30,41 +30,53 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return latest.join(held, ROW_ID, "left").where(is_newer).select(*stored.columns)
 
 
-def activity_changes(stored: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The rows to upsert so that a stored table of activity features agrees with ``purchases`` again.
+def recount_around(rows: DataFrame, users: DataFrame, devices: DataFrame, store: Store) -> DataFrame:
+    """The ``rows`` of the named accounts and devices, with the activity features of just those keys recomputed.
+
+    ``users`` and ``devices`` name them in ``user_id`` and ``device_id``; rows whose id ``users`` lists are
+    returned in any case. While the keys fit a broadcast, the other rows are scanned once and never shuffled.
+    """
+    sources = {ROW_ID: users, "user_id": users, "device_id": devices}
+    touched = map_together(
+        rows.sparkSession, lambda key: store(sources[key].select(key, F.lit(True).alias(f"_{key}")).distinct()), sources
+    )
+    for key, values in touched.items():
+        rows = lookup_join(rows, values, [key], ROW_ID, "left")
+    flags = [f"_{key}" for key in touched]
+    affected = rows.dropna("all", subset=flags).withColumn("_held", F.struct(*ACTIVITY_FEATURES))
+    recounted = with_activity_features(store(affected.drop(*ACTIVITY_FEATURES)))
+    current = {
+        name: F.when(F.col(f"_{key}") | F.col(key).isNull(), F.col(name)).otherwise(F.col("_held")[name])
+        for key, names in (("user_id", USER_FEATURES), ("device_id", DEVICE_FEATURES))
+        for name in names
+    }
+    return recounted.withColumns(current).drop("_held", *flags)
+
+
+def activity_changes(stored: DataFrame, changed: DataFrame, store: Store) -> DataFrame:
+    """The rows to upsert so that a stored table of activity features agrees with the ``changed`` purchases.
 
     ``stored`` holds each purchase's features with the keys they were computed from. Only accounts and
     devices that a purchase joined, left or moved within are recomputed. ``change_kind`` is ``inserted``,
     ``updated``, or null for a purchase whose keys changed while its features did not.
     """
-    purchases = purchases.select(ROW_ID, *ACTIVITY_KEYS)
-    before = stored.select(ROW_ID, F.struct(*ACTIVITY_KEYS, *ACTIVITY_FEATURES).alias("before"))
+    changed = changed.select(ROW_ID, *ACTIVITY_KEYS)
+    held = stored.withColumn("before", F.struct(*ACTIVITY_KEYS, *ACTIVITY_FEATURES))
+    earlier = lookup_join(held.select(ROW_ID, "before"), changed.select(ROW_ID), [ROW_ID], ROW_ID)
     is_new = F.col("before").isNull()
-    compared = materialize(purchases.join(before, ROW_ID, "left"), "compared")
-
-    def rows_touched_in(key: str, through: Sequence[str]) -> DataFrame:
-        moved = compared.where(is_new | _differs(through))
-        touched = materialize(moved.select(F.explode(F.array(key, f"before.{key}")).alias(key)).distinct(), "keys")
-        rows = spread_join(compared.select(ROW_ID, *through), touched, [key], ROW_ID, "left_semi")
-        return materialize(rows, "touched")
-
-    users, devices = run_together(
-        purchases.sparkSession,
-        lambda: with_user_counts(rows_touched_in("user_id", ["user_id"])),
-        lambda: with_device_features(rows_touched_in("device_id", ACTIVITY_KEYS)),
-    )
-    after = compared
-    for key, recomputed, names in (("user_id", users, USER_FEATURES), ("device_id", devices, DEVICE_FEATURES)):
-        unchanged = F.struct(*(f"before.{name}" for name in names))
-        current = F.when(F.col(key).isNotNull(), F.coalesce("fresh", unchanged))
-        after = (
-            after.join(recomputed.select(ROW_ID, F.struct(*names).alias("fresh")), ROW_ID, "left")
-            .withColumns({name: current[name] for name in names})
-            .drop("fresh")
-        )
+    moved = store(changed.join(earlier, ROW_ID, "left").where(is_new | _differs(ACTIVITY_KEYS)))
+
+    def old_and_new(key: str, is_touched: Column) -> DataFrame:
+        return moved.select(ROW_ID, F.explode_outer(F.when(is_touched, F.array(key, f"before.{key}"))).alias(key))
+
+    unmoved = lookup_join(held, moved.select(ROW_ID), [ROW_ID], ROW_ID, "left_anti")
+    rows = unmoved.unionByName(moved.select("*", *(f"before.{name}" for name in ACTIVITY_FEATURES)))
+    users, devices = old_and_new("user_id", is_new | _differs(["user_id"])), old_and_new("device_id", F.lit(True))
     kind = F.when(is_new, "inserted").when(_differs(ACTIVITY_FEATURES), "updated")
-    return after.where(kind.isNotNull() | _differs(ACTIVITY_KEYS)).select(
-        ROW_ID, *ACTIVITY_KEYS, *ACTIVITY_FEATURES, kind.alias("change_kind")
+    return (
+        recount_around(rows, users, devices, store)
+        .where(kind.isNotNull() | _differs(ACTIVITY_KEYS))
+        .select(ROW_ID, *ACTIVITY_KEYS, *ACTIVITY_FEATURES, kind.alias("change_kind"))
     )
 
 

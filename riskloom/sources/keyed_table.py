@@ -1,55 +1,74 @@
 """Upserts on plain Parquet folders."""
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.plans.combine import join_groups, union_tagged
+from riskloom.plans.sizing import local_frame
 from riskloom.sources import files
 from riskloom.sources.tables import write_table
 
 
+class _Part(NamedTuple):
+    """The rows that the batches ``first`` to ``last`` changed."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"batch-{self.last}" if self.first == self.last else f"batches-{self.first}-{self.last}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per ``key``, kept as numbered batches of changed rows.
 
     An upsert writes only its own rows. A batch counts once Spark has marked it complete, so a job that
     stops halfway leaves the table as it was, and writing the same batch again changes nothing. Every
-    ``snapshot_every`` batches the current rows are stored whole, which bounds the work of a read.
-    Batches and snapshots older than the last snapshot are no longer read and may be expired.
+    ``merge_every`` batches are merged into one part, every ``merge_every`` such parts again, and so on. So both
+    the parts that a read opens and the times that a row is rewritten grow with the logarithm of the batches.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str]
     schema: str
-    snapshot_every: int = 20
+    merge_every: int = 8
 
-    def _complete(self, kind: str) -> list[int]:
-        markers = files.matching_paths(self.spark, f"{self.folder}/{kind}-*.parquet/_SUCCESS")
-        return sorted(int(re.search(r"-(\d+)\.parquet/_SUCCESS$", marker)[1]) for marker in markers)
+    def _parts(self, after: float = -math.inf, before: float = math.inf) -> list[_Part]:
+        """The fewest complete parts that hold the batches between the two numbers, oldest first."""
+        markers = files.matching_paths(self.spark, f"{self.folder}/batch*.parquet/_SUCCESS")
+        numbers = (re.findall(r"\d+", marker.split("/")[-2]) for marker in markers)
+        complete = (_Part(int(each[0]), int(each[-1])) for each in numbers)
+        chosen = []
+        for part in sorted(complete, key=lambda part: (-part.last, part.first)):
+            if after < part.first and part.last < (chosen[0].first if chosen else before):
+                chosen.insert(0, part)
+        return chosen
 
-    def _live_parts(self) -> list[str]:
-        """The last snapshot and the batches after it, oldest first."""
-        snapshots = self._complete("snapshot")[-1:]
-        batches = [number for number in self._complete("batch") if number > max(snapshots, default=-1)]
-        return [f"snapshot-{number}" for number in snapshots] + [f"batch-{number}" for number in batches]
+    def last_batch(self) -> int | None:
+        return max((part.last for part in self._parts()), default=None)
 
     def exists(self) -> bool:
-        return bool(self._live_parts())
-
-    def read(self) -> DataFrame:
-        """The current rows. The oldest part, which is the bulk, is only filtered against the later ones."""
-        parts = [
-            self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}.parquet")
-            for name in self._live_parts()
-        ]
+        return self.last_batch() is not None
+
+    def read(self, after: float = -math.inf, before: float = math.inf) -> DataFrame:
+        """The current rows; or the latest version of those that the batches between two numbers changed."""
+        return self._read(self._parts(after, before))
+
+    def _read(self, parts: list[_Part]) -> DataFrame:
+        """The oldest part, which is the bulk, is only filtered against the later ones."""
         if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        bulk, *later = parts
+            return local_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema)
+        bulk, *later = (reader.parquet(f"{self.folder}/{part.name}.parquet") for part in parts)
         if not later:
             return bulk
         changes = union_tagged(dict(enumerate(later)), "_batch")
@@ -65,8 +84,14 @@ class KeyedTable:
         A stream passes its own ``batch`` number, so that a replay lands in the same place.
         """
         if batch is None:
-            batch = max(self._complete("batch") + self._complete("snapshot"), default=-1) + 1
-        stored = write_table(rows, self.folder, f"batch-{batch}")
-        if len(self._live_parts()) > self.snapshot_every:
-            write_table(self.read(), self.folder, f"snapshot-{batch}")
-        return stored
+            batch = max((part.last + 1 for part in self._parts()), default=0)
+        self._merge_before(batch)
+        return write_table(rows, self.folder, _Part(batch, batch).name)
+
+    def _merge_before(self, batch: int) -> None:
+        """Merge the run of batches that ends just before this one. The latest is never merged, as it may be redone."""
+        span = 1
+        while batch and batch % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        if span > 1 and len(parts := self._parts(batch - span - 1, batch)) > 1:
+            write_table(self._read(parts), self.folder, _Part(batch - span, batch - 1).name)

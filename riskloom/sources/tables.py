@@ -65,6 +65,11 @@ def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     raw = spark.read.csv(path, **CSV_READ_OPTIONS) if is_csv else spark.read.parquet(path)
     if layout.columns[0] == ROW_ID and ROW_ID not in map(str.lower, raw.columns):
         raw = number_in_file_order(raw, ROW_ID)
+    return from_export(raw, layout, path)
+
+
+def from_export(raw: DataFrame, layout: Layout, path: str) -> DataFrame:
+    """A table or stream with the headers of an export, as exactly the declared columns."""
     headers = [name.strip().lower() for name in raw.columns]
     aliases = {alias: name for alias, name in layout.aliases.items() if name not in headers}
     renamed = raw.toDF(*(aliases.get(name, name) for name in headers))

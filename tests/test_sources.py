@@ -90,9 +90,9 @@ def test_range_files_may_quote_names_and_use_floats(spark, tmp_path, output):
     ]
 
 
-def test_upserts_survive_snapshots_replays_and_half_written_batches(spark, output):
+def test_upserts_survive_merges_replays_and_half_written_batches(spark, output):
     schema = "key string, value int"
-    stored, expected = KeyedTable(spark, output, ["key"], schema, snapshot_every=3), {}
+    stored, expected = KeyedTable(spark, output, ["key"], schema, merge_every=3), {}
     assert not stored.exists() and stored.read().count() == 0
     batches = [{"a": 1, None: 1, "z": 1}, {"a": 2, "b": 2}, {None: 3, "b": 3}, {"c": 4}, {"a": None}]
     for number, changes in enumerate(batches):
@@ -106,3 +106,15 @@ def test_upserts_survive_snapshots_replays_and_half_written_batches(spark, outpu
     assert dict(stored.read().collect()) == expected
     stored.upsert(local_frame(spark, [("b", 6)], schema))
     assert dict(stored.read().collect()) == expected | {"b": 6}
+
+
+def test_merges_leave_the_older_and_larger_parts_alone(spark, output):
+    schema = "key int, value int"
+    stored = KeyedTable(spark, output, ["key"], schema, merge_every=2)
+    for number in range(7):
+        stored.upsert(local_frame(spark, [(-1, number), (number, number)], schema))
+
+    opened = {Path(path).parent.stem for path in stored.read().inputFiles()}
+    assert opened == {"batches-0-3", "batches-4-5", "batch-6"}
+    assert dict(stored.read().collect()) == {-1: 6} | {number: number for number in range(7)}
+    assert dict(stored.read(after=0, before=5).collect()) == {-1: 4, 1: 1, 2: 2, 3: 3, 4: 4}

@@ -1,6 +1,7 @@
 from riskloom.jobs import updates
 from riskloom.operators.features import with_activity_features
-from riskloom.operators.updates import ACTIVITY_FEATURES
+from riskloom.operators.updates import ACTIVITY_FEATURES, ACTIVITY_KEYS, activity_changes
+from riskloom.plans.scratch import materialize
 from riskloom.sources.layouts import PURCHASE_UPDATES, PURCHASES
 from tests.support import assert_same_rows, at, odd_purchases, rows_of, table
 
@@ -39,3 +40,26 @@ def test_a_refresh_equals_a_full_recomputation_and_then_changes_nothing(spark, t
 
     assert updates.refresh_activity_features(spark, *sources, output).count() == 0
     assert_same_rows(updates.activity_table(spark, output).read().select(*columns), after)
+
+
+def test_a_refresh_catches_up_with_updates_that_were_merged_without_it(spark, tmp_path, output):
+    purchases = stored(spark, tmp_path / "base", PURCHASES, [{"user_id": 1}, {"user_id": 2}])
+    pull = [{"row_id": 5, "pulled_at": at(1), "user_id": 2}]
+    nothing, pulled = (stored(spark, tmp_path / f"pull{len(rows)}", PURCHASE_UPDATES, rows) for rows in ([], pull))
+    updates.merge_updates(spark, purchases, pulled, output)
+    changes = updates.refresh_activity_features(spark, purchases, nothing, output)
+    assert rows_of(changes.select(changes.columns[:3])) == [(1, "updated", 2), (5, "inserted", 2)]
+
+
+def test_a_small_update_stores_only_the_rows_around_it(spark):
+    rows = [{"user_id": n // 2, "device_id": f"D{n // 4}", "purchase_time": at(n)} for n in range(2_000)]
+    features = materialize(with_activity_features(table(spark, PURCHASES, *rows).select("row_id", *ACTIVITY_KEYS)))
+    tables = []
+
+    def store(df):
+        tables.append(own := materialize(df))
+        return own
+
+    changes = activity_changes(features, table(spark, PURCHASES, {**rows[0], "device_id": "D1"}), store)
+    assert sorted(row.row_id for row in changes.collect()) == list(range(8))
+    assert max(each.count() for each in tables) == 8
