@@ -3,7 +3,9 @@
 A batch is a matrix with one row per model input and one column per payment. NaN is a missing value.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +38,12 @@ def margins(trees: Sequence[Split | float], base_margin: float, batch: np.ndarra
     return sum((_output(tree, batch) for tree in trees), np.full(batch.shape[1], base_margin))
 
 
+def staged_margins(trees: Sequence[Split | float], base_margin: float, batch: np.ndarray) -> np.ndarray:
+    """The margins after the first tree, the first two, and so on, with one row per payment."""
+    outputs = [np.broadcast_to(_output(tree, batch), batch.shape[1]) for tree in trees]
+    return base_margin + np.cumsum(np.column_stack(outputs), axis=1)
+
+
 def expected_output(tree: Split | float) -> float:
     """The tree's output when no input is known."""
     if isinstance(tree, float):
@@ -47,37 +55,74 @@ def _depth(tree: Split | float) -> int:
     return 0 if isinstance(tree, float) else 1 + max(_depth(tree.left), _depth(tree.right))
 
 
-def shapley_values(trees: Sequence[Split | float], batch: np.ndarray) -> np.ndarray:
-    """Path-dependent Shapley values (Lundberg et al. 2020), in the shape of ``batch``.
+class _LeafGame:
+    """What knowing inputs is worth to one leaf.
 
-    A leaf's weight is a product with one factor per input on its path: whether the payment follows the
+    The leaf's weight is a product with one factor per input on its path: whether the payment follows the
     path if that input is known, and the path's share of cover if it is not. The Shapley value of such a
     product is an integral of a polynomial (Owen 1972), which Gaussian quadrature gives exactly. Payments
     differ only in the inputs on which they stray from the path, so each pattern is worked out once.
     """
-    values = np.zeros_like(batch)
+
+    def __init__(
+        self, value: float, path: dict[int, float], strays: np.ndarray, known: np.ndarray, weights: np.ndarray
+    ):
+        patterns = np.arange(min(2 ** len(path), len(strays)))
+        if len(patterns) < 2 ** len(path):
+            patterns, strays = strays, patterns
+        shares = np.array(list(path.values()))[:, None]
+        change = 1 - (patterns >> np.arange(len(shares))[:, None] & 1) - shares
+        factors = shares + known * change
+        self.inputs, self.pattern_of = list(path), strays
+        self._worth, self._slopes = value * weights * factors.prod(axis=1, keepdims=True), change / factors
+
+    def values(self) -> np.ndarray:
+        """By input on the path and pattern."""
+        return (self._worth * self._slopes).sum(axis=0)
+
+    def interactions(self) -> np.ndarray:
+        """By two different inputs on the path and pattern."""
+        return np.einsum("qap,qbp->abp", self._worth * self._slopes, self._slopes) / 2
+
+
+def _leaf_games(trees: Sequence[Split | float], batch: np.ndarray) -> Iterator[_LeafGame]:
     nodes, weights = np.polynomial.legendre.leggauss(1 + max(map(_depth, trees), default=0) // 2)
     known, weights = (nodes[:, None, None] + 1) / 2, weights[:, None, None] / 2
 
-    def per_pattern(shares: np.ndarray, patterns: np.ndarray) -> np.ndarray:
-        change = 1 - (patterns >> np.arange(len(shares))[:, None] & 1) - shares[:, None]
-        factors = shares[:, None] + known * change
-        return change * (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
-
-    def visit(node: Split | float, path: dict[int, float], strays: np.ndarray) -> None:
+    def visit(node: Split | float, path: dict[int, float], strays: np.ndarray) -> Iterator[_LeafGame]:
         if isinstance(node, float):
-            patterns = np.arange(min(2 ** len(path), len(strays)))
-            if len(patterns) < 2 ** len(path):
-                patterns, strays = strays, patterns
-            for input_no, table in zip(path, node * per_pattern(np.array(list(path.values())), patterns)):
-                values[input_no] += table.take(strays)
+            yield _LeafGame(node, path, strays, known, weights)
             return
         goes_left = _goes_left(node, batch)
         branches = (node.left, node.left_share, ~goes_left), (node.right, 1 - node.left_share, goes_left)
         for child, share, turns_away in branches:
             longer = {**path, node.input_no: path.get(node.input_no, 1.0) * share}
-            visit(child, longer, strays | turns_away * 2 ** list(longer).index(node.input_no))
+            yield from visit(child, longer, strays | turns_away * 2 ** list(longer).index(node.input_no))
 
     for tree in trees:
-        visit(tree, {}, np.zeros(batch.shape[1], np.intp))
+        yield from visit(tree, {}, np.zeros(batch.shape[1], np.intp))
+
+
+def shapley_values(trees: Sequence[Split | float], batch: np.ndarray) -> np.ndarray:
+    """Path-dependent Shapley values (Lundberg et al. 2020), in the shape of ``batch``."""
+    values = np.zeros_like(batch)
+    for game in _leaf_games(trees, batch):
+        for input_no, table in zip(game.inputs, game.values()):
+            values[input_no] += table.take(game.pattern_of)
     return values
+
+
+def interaction_values(trees: Sequence[Split | float], batch: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
+    """Shapley interaction values per payment, for the ascending pairs of inputs that share a path.
+
+    An input paired with itself has what its interactions with all others leave of its Shapley value.
+    """
+    pairs = defaultdict(lambda: np.zeros(batch.shape[1]))
+    for game in _leaf_games(trees, batch):
+        own, joint = game.values(), game.interactions()
+        for a, b in combinations(range(len(game.inputs)), 2):
+            pairs[tuple(sorted((game.inputs[a], game.inputs[b])))] += joint[a, b].take(game.pattern_of)
+            own[[a, b]] -= joint[a, b]
+        for input_no, table in zip(game.inputs, own):
+            pairs[input_no, input_no] += table.take(game.pattern_of)
+    return pairs

@@ -34,6 +34,9 @@ TRAINING_TABLES = {SHOP: SHOP_FEATURES, CARD: CLEAN_CARDS}
 _TREE_GRID = {"n_trees": (200, 400), "max_depth": (3, 6), "learning_rate": (0.05, 0.2)}
 GRIDS = {LOGREG_SMOTE: {"param_c": (0.1, 1.0, 10.0)}, TREES_SMOTE: _TREE_GRID, TREES_WEIGHTED: _TREE_GRID}
 
+# A search that stops on validation rows needs only the grid's greatest number of trees.
+STOPPING_GRID = _TREE_GRID | {"n_trees": (400,)}
+
 # The parameters to use where no search has a result.
 _TREE_FALLBACK = {"n_trees": 400, "max_depth": 3, "learning_rate": 0.05}
 FALLBACKS = {LOGREG_SMOTE: {"param_c": 1.0}, TREES_SMOTE: _TREE_FALLBACK, TREES_WEIGHTED: _TREE_FALLBACK}

@@ -20,6 +20,9 @@ from riskloom.sources.tables import read_stored, table_path, write_table
 
 def save_model(spark: SparkSession, model: FittedModel, dataset: str, folder: str) -> None:
     """Write the model into ``folder``, in place of an earlier one. ``saved_models`` is written last."""
+    if is_saved(spark, folder):
+        # Emptied first, so that a stop halfway cannot leave the old header beside the new trees.
+        write_table(local_frame(spark, [], SAVED_MODELS.schema), folder, SAVED_MODELS.name)
     PipelineModel([model.classifier]).write().overwrite().save(f"{folder}/classifier")
     write_table(model.encoding.to_frame(spark, dataset).coalesce(1), folder, MODEL_INPUTS.name)
     write_table(_tree_nodes(spark, model, dataset, folder), folder, TREE_NODES.name)

@@ -6,8 +6,10 @@ well and scores at about a third of the speed.
 """
 
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from riskloom.models.store import load_encoding, load_header
 from riskloom.operators.encoding import Encoding
 from riskloom.operators.outcomes import with_prediction
 from riskloom.plans.concurrency import run_together
-from riskloom.plans.sizing import collect_bounded
+from riskloom.plans.sizing import collect_bounded, local_frame
 from riskloom.sources.layouts import TREE_NODES
 from riskloom.sources.tables import read_stored
 
@@ -55,10 +57,59 @@ class TreeModel:
 
     def decide(self, df: DataFrame) -> DataFrame:
         """Add the ``margin`` in log-odds, the ``score``, and whether the row is ``predicted`` fraud."""
+        return self._decide_by(df, self._margin()(self._inputs))
+
+    def flagged(self, df: DataFrame) -> DataFrame:
+        """The rows of :meth:`decide` that are predicted fraud."""
+        # The optimizer would copy a deterministic function into the filter, and so score these rows twice.
+        return self._decide_by(df, self._margin().asNondeterministic()(self._inputs)).where(F.col("predicted") == 1)
+
+    def _decide_by(self, df: DataFrame, margin: Column) -> DataFrame:
         self.encoding.check(df)
-        scored = df.withColumn("margin", self._margin()).withColumn("score", sigmoid(F.col("margin")))
+        scored = df.withColumn("margin", margin).withColumn("score", sigmoid(F.col("margin")))
         return with_prediction(scored, self.threshold)
 
+    def margins_by_tree_count(self, df: DataFrame) -> DataFrame:
+        """Each row once for every ``n_trees`` from 1, with the ``margin`` that so many first trees give it."""
+        trees, base_margin, width = self.trees, self.base_margin, len(self.encoding.inputs)
+
+        @F.arrow_udf("array<double>")
+        def staged_margins(inputs: pa.Array) -> pa.Array:
+            return from_matrix(kernel.staged_margins(trees, base_margin, to_matrix(inputs, width).T.copy()))
+
+        self.encoding.check(df)
+        staged = df.select("*", F.posexplode_outer(staged_margins(self._inputs)).alias("n_trees", "margin"))
+        return staged.withColumn("n_trees", F.col("n_trees") + 1)
+
+    def mean_interactions(self, df: DataFrame) -> DataFrame:
+        """For every pair of inputs, each with itself too: the mean signed and absolute Shapley interaction.
+
+        A task sums up its batches, so no row's interactions leave it. Without rows the means are null.
+        """
+        trees, width = self.trees, len(self.encoding.inputs)
+        pairs = list(combinations_with_replacement(range(width), 2))
+
+        def sum_interactions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = kernel.interaction_values(trees, to_matrix(batch[0], width).T.copy())
+                values = (found.get(pair, 0.0) for pair in pairs)
+                totals = np.array([(np.sum(each), np.abs(each).sum()) for each in values])
+                columns = [np.arange(len(pairs)), np.full(len(pairs), len(batch)), *totals.T]
+                yield pa.record_batch(columns, ["pair_no", "n_rows", "signed", "absolute"])
+
+        self.encoding.check(df)
+        sums = df.select(self._inputs.alias("inputs")).mapInArrow(
+            sum_interactions, "pair_no bigint, n_rows bigint, signed double, absolute double"
+        )
+        means = sums.groupBy("pair_no").agg(
+            (F.sum("signed") / F.sum("n_rows")).alias("mean_interaction"),
+            (F.sum("absolute") / F.sum("n_rows")).alias("mean_abs_interaction"),
+        )
+        names = enumerate(combinations_with_replacement(self.encoding.features, 2))
+        legend = [(number, self.dataset, *pair) for number, pair in names]
+        schema = "pair_no bigint, dataset string, feature_a string, feature_b string"
+        return local_frame(df.sparkSession, legend, schema).join(means, "pair_no", "left").drop("pair_no")
+
     def explain(self, df: DataFrame) -> DataFrame:
         """Add ``attributions``: an array of each model input's exact Shapley value, in log-odds.
 
@@ -71,14 +122,14 @@ class TreeModel:
     def _inputs(self) -> Column:
         return F.array(*self.encoding.model_values())
 
-    def _margin(self) -> Column:
+    def _margin(self) -> Callable[[Column], Column]:
         trees, base_margin, width = self.trees, self.base_margin, len(self.encoding.inputs)
 
         @F.arrow_udf("double")
         def tree_margin(inputs: pa.Array) -> pa.Array:
             return pa.array(kernel.margins(trees, base_margin, to_matrix(inputs, width).T.copy()))
 
-        return tree_margin(self._inputs)
+        return tree_margin
 
     def _attributions(self) -> Column:
         trees, base_margin, width = self.trees, self.base_margin, len(self.encoding.inputs)

@@ -53,6 +53,16 @@ def attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _attributed_importance(spark, data_dir).drop("input_no")
 
 
+def attribution_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each pair of a saved model's inputs acts together, and each input alone, on average."""
+
+    def of(dataset: str) -> DataFrame:
+        model, rows = inputs.saved_model_and_rows(spark, data_dir, dataset)
+        return model.mean_interactions(rows)
+
+    return union_all(map_together(spark, of, [SHOP, CARD]).values())
+
+
 def importance_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well gain and attributions agree on the order of each saved model's inputs."""
     return importance.rank_correlation(_structural_importance(spark, data_dir), _attributed_importance(spark, data_dir))
@@ -68,7 +78,7 @@ def card_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def contribution_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every flagged card payment, ten steps from the model's base value to the payment's margin."""
     model = load_tree_model(spark, data_dir, CARD)
-    flagged = model.decide(read_stored(spark, data_dir, CARD_PAYMENTS)).where(F.col("predicted") == 1)
+    flagged = model.flagged(read_stored(spark, data_dir, CARD_PAYMENTS))
     return reasons.waterfall(model.explain(flagged), model)
 
 

@@ -1,5 +1,7 @@
 """Training, tuning and validating models."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def _split_scores(rows: DataFrame, dataset: str, model_key: str) -> DataFrame:
 
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and intercept of the converged L2 logistic model on the unbalanced card payments."""
-    recipe = candidate(CARD, LOGREG_SMOTE).with_preparation(balance=UNBALANCED).with_settings(tolerance=1e-10)
+    recipe = candidate(CARD, LOGREG_SMOTE).with_preparation(balance=UNBALANCED)
     model = fit(inputs.clean_cards(spark, data_dir), recipe)
     intercept = local_frame(spark, [("intercept", model.classifier.intercept)], "feature string, coefficient double")
     return model.coefficients(spark).drop("place").union(intercept)
@@ -99,6 +101,12 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_rebalancing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card baseline's test measures without rebalancing and after each of the three methods."""
+    table = inputs.training_table(spark, data_dir, CARD)
+    return training.compare_rebalancing(spark, table, CARD, scratch_folder(spark, "rebalancing"))
+
+
 def weighted_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase's score under boosted trees that weight the training frauds."""
     return _split_scores(inputs.stored_shop_features(spark, data_dir), SHOP, TREES_WEIGHTED)
@@ -126,6 +134,23 @@ def train_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.train_and_explain_shop(spark, *sources, scratch_folder(spark, "end-to-end"))
 
 
+def explain_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both data sets' weighted trees refitted, saved and reloaded, and what their inputs do on the test rows."""
+    return _with_recorded_searches(spark, data_dir, end_to_end.refit_and_explain)
+
+
+def tree_stopping_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted shop trees' learning curve on validation rows for each depth and rate; the winner is refitted."""
+    table = inputs.training_table(spark, data_dir, SHOP)
+    return training.tune_by_stopping(spark, table, SHOP, scratch_folder(spark, "tuning"))
+
+
+def train_compare_by_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three shop candidates on the test rows, with the trees' settings found by stopping on validation rows."""
+    table = inputs.training_table(spark, data_dir, SHOP)
+    return training.train_and_compare_by_stopping(spark, table, SHOP, scratch_folder(spark, "training"))
+
+
 def grid_search_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted card trees' grid, ranked by average precision over three folds; the winner is refitted."""
     table = inputs.training_table(spark, data_dir, CARD)
@@ -147,10 +172,13 @@ def train_compare_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_and_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both data sets' candidates refitted with their recorded parameters, and which one is selected."""
+    return _with_recorded_searches(spark, data_dir, training.refit_and_select)
+
+
+def _with_recorded_searches(spark: SparkSession, data_dir: str, job: Callable[..., DataFrame]) -> DataFrame:
     searches, output = table_path(data_dir, SEARCH_TRIALS), scratch_folder(spark, "refit")
 
     def refit(dataset: str) -> DataFrame:
-        table = inputs.training_table(spark, data_dir, dataset)
-        return training.refit_and_select(spark, table, dataset, searches, output)
+        return job(spark, inputs.training_table(spark, data_dir, dataset), dataset, searches, output)
 
     return union_all(map_together(spark, refit, [SHOP, CARD]).values())

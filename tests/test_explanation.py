@@ -1,12 +1,12 @@
 import math
 import random
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.kernels.trees import Split, margins, shapley_values
+from riskloom.kernels.trees import Split, interaction_values, margins, shapley_values
 from riskloom.models import effects, importance, reasons
 from riskloom.models.trees import TreeModel
 from riskloom.operators.encoding import CATEGORY, NUMERIC, Encoding, ModelInput
@@ -65,6 +65,47 @@ def test_attributions_equal_the_mean_gain_over_all_orders_of_learning_the_inputs
     np.testing.assert_allclose(margins(trees, 0.0, np.array(rows).T), everything)
 
 
+@pytest.mark.parametrize("n_rows", [1, 20])
+def test_interactions_equal_their_definition_over_all_sets_of_known_inputs(n_rows):
+    draw = random.Random(n_rows)
+    trees = [random_tree(draw, depth) for depth in (0, 1, 3, 6, 6)]
+    batch = np.array([[draw.choice([-2.0, 0.0, 1.0, 2.0, math.nan]) for _ in range(n_rows)] for _ in range(5)])
+
+    def value(*known):
+        return np.array([sum(worth(tree, row, known) for tree in trees) for row in batch.T])
+
+    found, alone = interaction_values(trees, batch), shapley_values(trees, batch)
+    for a, b in combinations(range(5), 2):
+        subsets = [known for size in range(4) for known in combinations(set(range(5)) - {a, b}, size)]
+        expected = sum(
+            (value(*known, a, b) - value(*known, a) - value(*known, b) + value(*known)) / (8 * math.comb(3, len(known)))
+            for known in subsets
+        )
+        np.testing.assert_allclose(found[a, b], expected, atol=1e-12)
+        alone[[a, b]] -= expected
+    np.testing.assert_allclose([found[a, a] for a in range(5)], alone, atol=1e-12)
+
+
+def test_each_inputs_mean_interactions_add_up_to_its_mean_attribution(spark, data_dir):
+    pairs = queries.attribution_interactions(spark, data_dir).collect()
+    inputs = queries.attribution_importance(spark, data_dir).collect()
+    for each in inputs:
+        own = [pair for pair in pairs if pair.dataset == each.dataset and each.feature in pair[1:3]]
+        assert len(own) == sum(other.dataset == each.dataset for other in inputs)
+        assert sum(pair.mean_interaction for pair in own) == pytest.approx(each.mean_attribution, abs=1e-9)
+    assert all(pair.mean_abs_interaction >= abs(pair.mean_interaction) - 1e-12 for pair in pairs)
+
+
+def test_flagged_rows_are_scored_once(spark):
+    flagged = MODEL.flagged(payments(spark, (10.0, "a"), (10.1, "a")))
+    assert physical_plan(flagged).count("tree_margin(") == 1 and column(flagged, "margin") == [2.5]
+
+
+def test_staged_margins_add_one_tree_at_a_time(spark):
+    staged = MODEL.margins_by_tree_count(payments(spark, (10.1, "a")))
+    assert rows_of(staged.select("n_trees", "margin")) == [(1, 2.75), (2, 2.25), (3, 2.5)]
+
+
 def test_a_value_on_the_split_and_a_missing_one_go_their_stated_way(spark):
     decided = MODEL.decide(payments(spark, (10.0, "a"), (10.1, "a"), (None, "new"), (math.nan, None)))
     assert column(decided, "margin") == [-1.5, 2.5, -0.5, -0.5]

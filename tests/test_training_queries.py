@@ -1,17 +1,73 @@
-"""The training queries at their real settings, judged by held-out quality."""
+"""The training queries on all their rows, judged by held-out quality. Ensembles are short unless asked otherwise."""
 
 import numpy as np
 import pytest
 
+from riskloom.models.fitting import training_matrix
+from riskloom.models.learners import BoostedTrees
+from riskloom.models.presets import GRIDS, LOGREG_SMOTE, SHOP, candidate
+from riskloom.operators.sampling import split_quotas
+from riskloom.queries import inputs
 from riskloom.queries import training as queries
-from riskloom.queries.features_sql import STANDARD_SCALE_CARDS
+from riskloom.queries.features_sql import SHOP_FEATURE_JOB, STANDARD_SCALE_CARDS
 from riskloom.sources.layouts import CARD_INPUTS
-from tests.support import assert_attributions_add_up, average_precision, run_sql
+from tests.support import assert_attributions_add_up, average_precision, read_report, run_sql
+
+MEASURES = (
+    "auc_pr double, f1 double, precision double, recall double, roc_auc double, threshold double, "
+    "tn bigint, fp bigint, fn bigint, tp bigint"
+)
 
 # The least average precision that a working model reaches on the test rows.
 FLOORS = {("shop", "logreg"): 0.25, ("shop", "trees"): 0.5, ("card", "logreg"): 0.4, ("card", "trees"): 0.4}
 
 
+@pytest.fixture(autouse=True)
+def short_ensembles(request, monkeypatch):
+    """A fiftieth of the trees, unless the tests run with --full-training."""
+    full_size = BoostedTrees.estimator
+
+    def shortened(learner, total_weight):
+        return full_size(learner, total_weight).setMaxIter(learner.n_trees // 50 or learner.n_trees)
+
+    if not request.config.getoption("--full-training"):
+        monkeypatch.setattr(BoostedTrees, "estimator", shortened)
+
+
+@pytest.fixture
+def written(output, monkeypatch):
+    """The folder into which the query's job writes."""
+    monkeypatch.setattr(queries, "scratch_folder", lambda spark, name: output)
+    return output
+
+
+@pytest.fixture(scope="module")
+def quotas(data_dir):
+    """By data set: the class counts of the training rows and of the test rows."""
+
+    def of(statement):
+        counts = run_sql(statement, data_dir).to_pandas()["is_fraud"].value_counts().to_dict()
+        test = split_quotas(counts, 0.2)
+        return {label: counts[label] - test[label] for label in counts}, test
+
+    return {"shop": of(SHOP_FEATURE_JOB), "card": of(STANDARD_SCALE_CARDS)}
+
+
+def typed(result, schema):
+    assert ", ".join(map(" ".join, result.dtypes)) == schema
+    return result.toPandas()
+
+
+def newtons_minimum(x, y):
+    """The L2 logistic coefficients for C = 1, followed by the intercept."""
+    x = np.column_stack([x, np.ones(len(x))])
+    weights, penalty = np.zeros(x.shape[1]), np.diag([1.0] * (x.shape[1] - 1) + [0.0])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-x @ weights))
+        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, x.T @ (p - y) + penalty @ weights)
+    return weights
+
+
 def held_out_quality(scores):
     assert scores["score"].between(0, 1).all() and scores["row_id"].is_unique
     test = scores[scores["split"] == "test"]
@@ -20,13 +76,8 @@ def held_out_quality(scores):
 
 
 def test_the_logistic_fit_reaches_the_minimum_that_newtons_method_finds(spark, data_dir):
-    cards = run_sql(STANDARD_SCALE_CARDS, data_dir).to_pandas().assign(intercept=1.0)
-    names = [*CARD_INPUTS, "intercept"]
-    x, y, weights = cards[names].to_numpy(), cards["is_fraud"].to_numpy(), np.zeros(len(names))
-    penalty = np.diag([float(name != "intercept") for name in names])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-x @ weights))
-        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, x.T @ (p - y) + penalty @ weights)
+    cards, names = run_sql(STANDARD_SCALE_CARDS, data_dir).to_pandas(), [*CARD_INPUTS, "intercept"]
+    weights = newtons_minimum(cards[list(CARD_INPUTS)], cards["is_fraud"].to_numpy())
     found = dict(queries.fit_logistic_regression(spark, data_dir).collect())
     assert found == pytest.approx(dict(zip(names, weights)), abs=5e-4)
 
@@ -35,11 +86,19 @@ def test_the_baseline_ranks_held_out_purchases(spark, data_dir):
     assert held_out_quality(queries.logistic_smote_scores(spark, data_dir).toPandas()) >= FLOORS["shop", "logreg"]
 
 
-def test_the_baseline_learns_that_old_accounts_are_safer(spark, data_dir):
+def test_the_baselines_coefficients_rank_as_newtons_method_ranks_them(spark, data_dir):
     ranking = queries.logistic_coefficient_ranking(spark, data_dir).toPandas().set_index("feature").sort_values("place")
     assert ranking.loc["time_since_signup", "coefficient"] < 0
     assert ranking["coefficient"].abs().is_monotonic_decreasing and ranking["in_top"].sum() == 12
 
+    matrix = training_matrix(inputs.stored_shop_features(spark, data_dir), candidate(SHOP, LOGREG_SMOTE).preparation)
+    rows = matrix.rows.collect()
+    weights = newtons_minimum([row.features.toArray() for row in rows], np.array([row.label for row in rows]))
+    expected = sorted(zip(matrix.encoding.features, weights), key=lambda entry: -abs(entry[1]))
+    assert ranking.index.tolist() == [feature for feature, _ in expected]
+    assert ranking["coefficient"].tolist() == pytest.approx([weight for _, weight in expected], abs=1e-3)
+    assert ranking["in_top"].tolist() == [place < 12 for place in range(len(expected))]
+
 
 def test_the_baseline_is_stable_over_even_folds(spark, data_dir):
     folds = queries.cross_validate_baseline(spark, data_dir).toPandas()
@@ -70,35 +129,96 @@ def test_a_saved_card_model_scores_as_before(spark, data_dir):
     assert average_precision(rows["is_fraud"], rows["score_after"]) >= FLOORS["card", "logreg"]
 
 
-@pytest.mark.full_training
 @pytest.mark.parametrize(
     "query, dataset", [(queries.weighted_trees_scores, "shop"), (queries.smote_trees_scores, "card")]
 )
-def test_full_ensembles_rank_held_out_rows(spark, data_dir, query, dataset):
-    assert held_out_quality(query(spark, data_dir).toPandas()) >= FLOORS[dataset, "trees"]
+def test_ensembles_rank_held_out_rows(spark, data_dir, query, dataset):
+    scores = typed(query(spark, data_dir), "row_id bigint, is_fraud int, split string, score double")
+    assert held_out_quality(scores) >= FLOORS[dataset, "trees"]
 
 
-@pytest.mark.full_training
 def test_the_suspect_features_are_dispensable(spark, data_dir):
-    found = queries.feature_ablation(spark, data_dir).toPandas()
+    found = typed(queries.feature_ablation(spark, data_dir), f"feature_set string, n_features int, {MEASURES}")
     assert dict(zip(found["feature_set"], found["n_features"])) == {"all": 13, "reduced": 11}
     assert found["auc_pr"].min() >= FLOORS["shop", "trees"] and np.ptp(found["auc_pr"]) <= 0.1
 
 
-@pytest.mark.full_training
-def test_a_full_ensemble_is_explained_exactly(spark, data_dir):
+def test_an_ensemble_is_explained_exactly(spark, data_dir):
     explained = queries.train_and_explain(spark, data_dir)
     assert_attributions_add_up(explained.collect())
     assert held_out_quality(explained.drop("attributions").toPandas()) >= FLOORS["shop", "trees"]
 
 
-@pytest.mark.full_training
 def test_the_full_tree_grid_is_ranked(spark, data_dir):
     grid = queries.grid_search_trees(spark, data_dir).toPandas()
     assert len(grid) == 8 and grid["mean_score"].max() >= FLOORS["card", "trees"]
     assert (grid["score_rank"] == grid["mean_score"].rank(method="min", ascending=False)).all()
 
 
+def test_every_way_of_rebalancing_is_tested_on_the_same_rows(spark, data_dir, quotas):
+    sizes = "legit_before bigint, fraud_before bigint, legit_after bigint, fraud_after bigint"
+    found = typed(queries.compare_rebalancing_job(spark, data_dir), f"method string, {sizes}, {MEASURES}")
+    train, test = quotas["card"]
+    after = {row.method: (row.legit_after, row.fraud_after) for row in found.itertuples()}
+    edited = after.pop("smoteenn")
+    assert after == {"none": (train[0], train[1]), "undersample": (train[1],) * 2, "smote": (train[0],) * 2}
+    assert edited[0] < train[0] and edited[1] <= train[0]
+    for row in found.itertuples():
+        assert ({0: row.legit_before, 1: row.fraud_before}, {0: row.tn + row.fp, 1: row.tp + row.fn}) == (train, test)
+        assert row.auc_pr >= FLOORS["card", "logreg"] and row.roc_auc >= 0.65 and row.threshold == 0.5
+
+
+def test_learning_curves_end_at_their_least_loss_and_the_winner_is_refitted(spark, data_dir, quotas, written):
+    schema = (
+        "max_depth int, learning_rate double, n_trees int, val_rows bigint, val_frauds bigint, "
+        "val_loss double, val_auc_pr double, kept boolean, selected boolean"
+    )
+    curves = typed(queries.tree_stopping_search(spark, data_dir), schema).sort_values("n_trees")
+    held_out = split_quotas(quotas["shop"][0], 0.2)
+    assert set(zip(curves["val_rows"], curves["val_frauds"])) == {(sum(held_out.values()), held_out[1])}
+    for _, curve in curves.groupby(["max_depth", "learning_rate"]):
+        assert curve["n_trees"].tolist() == list(range(1, len(curve) + 1)) and curve["val_loss"].is_monotonic_decreasing
+        assert curve["kept"].tolist() == [False] * (len(curve) - 1) + [True]
+
+    kept, (winner,) = curves[curves["kept"]], curves[curves["selected"]].itertuples()
+    assert len(kept) == 4 and kept["val_auc_pr"].min() > 0.5 and kept["val_loss"].max() < 0.6
+    assert winner.kept and winner.val_auc_pr == kept["val_auc_pr"].max()
+    nodes = spark.read.parquet(f"{written}/shop/models/trees_weighted/tree_nodes.parquet")
+    assert nodes.select("tree_no").distinct().count() == winner.n_trees
+
+
+def test_freshly_trained_models_are_explained_on_their_test_rows(spark, data_dir, quotas, written):
+    schema = (
+        "dataset string, feature string, gain double, weight double, mean_abs_attribution double, "
+        "mean_attribution double, gain_rank int, attribution_rank int, rank_gap int, n_trees int, max_depth int, "
+        "learning_rate double, threshold double, test_rows bigint, test_frauds bigint, auc_pr double, "
+        "base_value double, mean_margin double"
+    )
+    found = typed(queries.explain_trained_model(spark, data_dir), schema)
+    for dataset, signals in {"shop": {"time_since_signup"}, "card": {"v5", "v9", "v13"}}.items():
+        own, test = found[found["dataset"] == dataset], quotas[dataset][1]
+        model = own.iloc[0]
+        assert (model.test_rows, model.test_frauds) == (sum(test.values()), test[1])
+        assert model.mean_margin == pytest.approx(model.base_value + own["mean_attribution"].sum(), abs=1e-6)
+        assert model.auc_pr >= FLOORS[dataset, "trees"] and signals & set(own[own["attribution_rank"] <= 4]["feature"])
+        assert read_report(spark, f"{written}/{dataset}", "importance_comparison").count() == 15
+        assert read_report(spark, f"{written}/{dataset}", "attribution_importance").count() == len(own)
+
+
+def test_candidates_tuned_by_stopping_reach_their_floors_and_are_saved(spark, data_dir, quotas, written):
+    parameters = "param_c double, n_trees int, max_depth int, learning_rate double"
+    schema = f"model_key string, cut string, {parameters}, cv_auc_pr double, {MEASURES}"
+    found = typed(queries.train_compare_by_stopping(spark, data_dir), schema)
+    expected = [(key, cut) for key in GRIDS for cut in ("default", "tuned")]
+    assert sorted(zip(found["model_key"], found["cut"])) == expected
+    for row in found[found["cut"] == "tuned"].itertuples():
+        assert {0: row.tn + row.fp, 1: row.tp + row.fn} == quotas["shop"][1]
+        assert row.auc_pr >= FLOORS["shop", row.model_key.split("_")[0]]
+        header = spark.read.parquet(f"{written}/shop/models/{row.model_key}/saved_models.parquet").first()
+        assert header.threshold == row.threshold
+    assert read_report(spark, f"{written}/shop", "learning_curves").where("selected").count() == 2
+
+
 @pytest.mark.full_training
 @pytest.mark.parametrize(
     "query, dataset",
