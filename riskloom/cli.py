@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import end_to_end, explanation, exploration, ingestion, preparation, reporting, training, updates
+from riskloom.models.fitting import NEIGHBOUR_RECALL
 from riskloom.models.presets import CARD, FEATURES, GRIDS, SHOP, TRAINING_TABLES, grid_points
 from riskloom.models.trees import NoTreesError
 from riskloom.plans.combine import union_tagged
@@ -17,6 +18,7 @@ from riskloom.sources.tables import MissingColumnsError, table_path, write_csv,
 from riskloom.streaming import cards as card_streams
 from riskloom.streaming import ingestion as file_streams
 from riskloom.streaming import purchases as purchase_streams
+from riskloom.streaming import scoring
 from riskloom.streaming.runtime import Pace
 
 # Jobs whose only options are paths: their parameters, by name, become the command's options.
@@ -34,8 +36,15 @@ BATCH_JOBS = {
     "backtest-rules": reporting.backtest_rules,
     "end-to-end": end_to_end.train_and_explain_shop,
 }
+# Jobs on a data set's prepared table that have no options of their own.
+MODEL_JOBS = {
+    "tune-by-stopping": training.tune_by_stopping,
+    "train-by-stopping": training.train_and_compare_by_stopping,
+    "compare-rebalancing": training.compare_rebalancing,
+}
 STREAMING_JOBS = {
     "stream-purchase-files": file_streams.ingest_purchases,
+    "stream-purchase-scores": scoring.purchase_scores,
     "stream-distinct-cards": card_streams.distinct_payments,
     "stream-card-alerts": card_streams.model_alerts,
     "stream-rule-alerts": purchase_streams.rule_alerts,
@@ -69,6 +78,9 @@ def build_parser() -> argparse.ArgumentParser:
     _add_training_set(command("training-set", preparation.build_training_set))
     _add_train(command("train", training.train_and_compare))
     _add_refit(command("refit", training.refit_and_select))
+    _add_refit_and_explain(command("refit-and-explain", end_to_end.refit_and_explain))
+    for name, job in MODEL_JOBS.items():
+        _add_model_job(command(name, job), job)
     _add_score(command("score", explanation.score_table))
     _add_explain(command("explain", explanation.explain_model))
     for name, job in STREAMING_JOBS.items():
@@ -94,9 +106,11 @@ def _add_streaming_job(parser: argparse.ArgumentParser, job: Callable) -> None:
     paths = _add_paths(parser, job)
     parser.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
     parser.add_argument("--max-files", type=int, help="the most files to take into one batch")
+    parser.add_argument("--format", choices=["csv", "parquet"], help="by default that of a file that has landed")
+    parser.add_argument("--columns", nargs="+", help="the CSV header, if no file has landed yet")
 
     def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-        pace = Pace(options.interval, options.max_files)
+        pace = Pace(options.interval, options.max_files, file_format=options.format, columns=options.columns)
         return job(spark, *(getattr(options, name) for name in paths), pace).finish()
 
     parser.set_defaults(run=run)
@@ -136,18 +150,36 @@ def _add_training_set(parser: argparse.ArgumentParser) -> None:
 def _add_train(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--quick", action="store_true", help="train on a sample of a tenth of the rows")
     parser.add_argument("--model", action="append", choices=GRIDS, default=[], help="train only these candidates")
-    parser.add_argument("--neighbour-recall", type=float, help="let SMOTE search approximately, such as 0.9")
+    parser.add_argument("--neighbour-recall", type=float, default=NEIGHBOUR_RECALL, help="for SMOTE; 1 is exact")
 
     def job(spark: SparkSession, options: argparse.Namespace, dataset: str, table: str) -> DataFrame:
-        grid = grid_points(dataset, *options.model)
-        grid = [point.with_preparation(neighbour_recall=options.neighbour_recall) for point in grid]
+        recall = options.neighbour_recall if options.neighbour_recall < 1 else None
+        grid = [point.with_preparation(neighbour_recall=recall) for point in grid_points(dataset, *options.model)]
         return training.train_and_compare(spark, table, dataset, options.output, options.quick, grid)
 
     _per_dataset(parser, job)
 
 
-def _add_refit(parser: argparse.ArgumentParser) -> None:
+def _add_model_job(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    _per_dataset(parser, lambda spark, options, dataset, table: job(spark, table, dataset, options.output))
+
+
+def _add_searches(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--searches", metavar="PATH", help="a search log; {dataset} stands for the data set")
+
+
+def _add_refit_and_explain(parser: argparse.ArgumentParser) -> None:
+    _add_searches(parser)
+
+    def job(spark: SparkSession, options: argparse.Namespace, dataset: str, table: str) -> DataFrame:
+        searches = _for_dataset(options.searches, dataset)
+        return end_to_end.refit_and_explain(spark, table, dataset, searches, options.output)
+
+    _per_dataset(parser, job)
+
+
+def _add_refit(parser: argparse.ArgumentParser) -> None:
+    _add_searches(parser)
     parser.add_argument("--select-on", choices=["test", "cv"], default="test")
 
     def job(spark: SparkSession, options: argparse.Namespace, dataset: str, table: str) -> DataFrame:

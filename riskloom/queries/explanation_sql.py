@@ -16,7 +16,7 @@ JOIN model_inputs USING (source_column) WHERE dataset = 'card'
 """
 
 
-def _applied_model(dataset: str, rows: str, model_values: str) -> str:
+def applied_model(dataset: str, rows: str, model_values: str) -> str:
     """A WITH clause that defines ``features``, ``scored``, ``base`` and ``explained`` for a saved model."""
     return f"""
     WITH RECURSIVE features AS MATERIALIZED ({rows}),
@@ -100,9 +100,9 @@ def _applied_model(dataset: str, rows: str, model_values: str) -> str:
     """
 
 
-WITH_SHOP_MODEL = _applied_model("shop", CLEAN_FEATURES, SHOP_MODEL_VALUES)
-WITH_CARD_MODEL = _applied_model("card", CARD_CLEAN_JOB, _CARD_MODEL_VALUES)
-WITH_CARD_MODEL_ON_RAW_ROWS = _applied_model("card", RAW_CARDS, _CARD_MODEL_VALUES)
+WITH_SHOP_MODEL = applied_model("shop", CLEAN_FEATURES, SHOP_MODEL_VALUES)
+WITH_CARD_MODEL = applied_model("card", CARD_CLEAN_JOB, _CARD_MODEL_VALUES)
+WITH_CARD_MODEL_ON_RAW_ROWS = applied_model("card", RAW_CARDS, _CARD_MODEL_VALUES)
 
 
 def _for_both_models(select: str) -> str:

@@ -19,13 +19,13 @@ def featured(purchases: str) -> str:
         hour(purchase_time)::INT AS hour_of_day,
         (isodow(purchase_time) - 1)::INT AS day_of_week,
         (epoch_us(purchase_time) - epoch_us(signup_time)) / 3600000000 AS time_since_signup,
-        count(*) OVER (PARTITION BY user_id) AS user_transaction_count,
+        nullif(count(user_id) OVER (PARTITION BY user_id), 0) AS user_transaction_count,
         nullif(count(device_id) OVER (PARTITION BY device_id), 0) AS device_transaction_count,
         CASE WHEN device_id IS NOT NULL
             THEN count(DISTINCT user_id) OVER (PARTITION BY device_id) END AS device_user_count,
         CASE WHEN device_id IS NOT NULL AND purchase_time IS NOT NULL THEN
-            row_number() OVER (PARTITION BY device_id, purchase_time ORDER BY row_id)
-            + count(*) OVER (
+            count(user_id) OVER (PARTITION BY device_id, purchase_time ORDER BY row_id)
+            + count(user_id) OVER (
                 PARTITION BY device_id ORDER BY epoch_us(purchase_time)
                 RANGE BETWEEN 86399999999 PRECEDING AND 1 PRECEDING
             )

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.updates import ACTIVITY_FEATURES
 from riskloom.plans.scratch import scratch_folder
 from riskloom.settings import LABEL, ROW_ID
 from riskloom.sources.layouts import CARD_PAYMENTS, IP_RANGES, PURCHASE_LINES, PURCHASES
 from riskloom.sources.tables import table_path
-from riskloom.streaming import cards, ingestion, purchases
+from riskloom.streaming import cards, ingestion, purchases, scoring
 
 
 def stream_purchase_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +43,10 @@ def stream_country_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and fraud rate per day and country."""
     sources = table_path(data_dir, PURCHASES), table_path(data_dir, IP_RANGES)
     return purchases.country_fraud_rates(spark, *sources, scratch_folder(spark, "stream")).finish()
+
+
+def stream_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final score of every streamed purchase line, given all lines and all stored purchases."""
+    sources = (table_path(data_dir, layout) for layout in (PURCHASE_LINES, PURCHASES, IP_RANGES))
+    scores = scoring.purchase_scores(spark, *sources, data_dir, scratch_folder(spark, "stream")).finish()
+    return scores.select(ROW_ID, "country", "time_since_signup", *ACTIVITY_FEATURES, "score", "predicted")

@@ -1,9 +1,9 @@
 """DuckDB SQL for what the streaming jobs hold once they have seen every row."""
 
-from riskloom.queries.explanation_sql import WITH_CARD_MODEL_ON_RAW_ROWS
-from riskloom.queries.features_sql import RAW_FEATURES
+from riskloom.queries.explanation_sql import WITH_CARD_MODEL_ON_RAW_ROWS, applied_model
+from riskloom.queries.features_sql import RAW_FEATURES, SHOP_MODEL_VALUES, featured
 from riskloom.queries.geography_sql import located
-from riskloom.queries.loading_sql import INGEST_PURCHASE_FILES, RAW_CARDS, RAW_PURCHASES
+from riskloom.queries.loading_sql import INGEST_PURCHASE_FILES, PARSE_IP_ADDRESSES, RAW_CARDS, RAW_PURCHASES
 from riskloom.sources.layouts import CARD_INPUTS
 
 STREAM_PURCHASE_FILES = f"""
@@ -42,3 +42,17 @@ SELECT purchase_time::DATE AS purchase_day, country, count(*) AS n_purchases, co
     count(*) FILTER (is_fraud = 1) AS frauds, avg(is_fraud) AS fraud_rate
 FROM ({located(RAW_PURCHASES)}) WHERE purchase_time IS NOT NULL GROUP BY 1, 2
 """
+
+_LINES_AFTER_PURCHASES = f"""
+SELECT lines.* REPLACE (ip_int::DOUBLE AS ip_address), true AS is_line
+FROM ({INGEST_PURCHASE_FILES}) lines JOIN ({PARSE_IP_ADDRESSES}) ON line_id = row_id
+UNION ALL BY NAME
+SELECT row_id - (1::BIGINT << 62) AS row_id, user_id, device_id, purchase_time FROM purchases
+"""
+
+STREAM_PURCHASE_SCORES = f"""
+{applied_model("shop", f"SELECT * FROM ({featured(located(_LINES_AFTER_PURCHASES))}) WHERE is_line", SHOP_MODEL_VALUES)}
+SELECT row_id, country, time_since_signup, user_transaction_count, device_transaction_count, device_user_count,
+    device_velocity_24h, score, predicted
+FROM scored
+"""

@@ -1,4 +1,4 @@
-"""Streams of card payments."""
+"""Streams of card payments. Their results name payments by ``row_id``, so the files must have one."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def distinct_payments(spark: SparkSession, source: str, output: str, pace: Pace
 def model_alerts(spark: SparkSession, source: str, models: str, output: str, pace: Pace = Pace()) -> RunningStream:
     """Append an alert for each payment that the saved model flags. Only those payments are explained."""
     model = load_tree_model(spark, models, presets.CARD)
-    flagged = model.decide(read_stream(spark, source, CARD_PAYMENTS, pace)).where(F.col("predicted") == 1)
+    flagged = model.flagged(read_stream(spark, source, CARD_PAYMENTS, pace))
     alerts = with_main_reason(model.explain(flagged), model).select(
         ROW_ID, "amount", "score", "main_reason", "attribution"
     )

@@ -1,18 +1,18 @@
 """Load purchase exports continuously, as they land."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.plans.concurrency import map_together
-from riskloom.plans.scratch import short_lived_tables
+from riskloom.plans.scratch import Store, short_lived_tables
 from riskloom.plans.sizing import local_frame
 from riskloom.sources import files, purchase_lines
 from riskloom.sources.layouts import PURCHASE_LINES
-from riskloom.sources.tables import holds_csv, number_in_file_order
-from riskloom.streaming.runtime import Pace, RunningStream, file_reader, read_stream, start
-
-# A line's id is its number within its batch plus this much for every batch before.
-_IDS_PER_BATCH = 2**40
+from riskloom.sources.tables import number_in_file_order
+from riskloom.streaming.runtime import IDS_PER_BATCH, Pace, RunningStream, file_reader, read_stream, receives_csv, start
 
 _COUNTS = ("skipped", "rejected", "loaded", "without_time")
 _REPORT_SCHEMA = f"file_name string, {' bigint, '.join(_COUNTS)} bigint, latest_purchase timestamp_ntz"
@@ -29,28 +29,37 @@ def ingest_purchases(spark: SparkSession, source: str, output: str, pace: Pace =
 
     ``source`` receives CSV exports, or Parquet files of their lines.
     """
-    if holds_csv(spark, source) or files.first_data_file(spark, source) is None:
+
+    def load(triaged: DataFrame, batch_no: int, store: Store) -> None:
+        map_together(spark, lambda name: write_batch(_OUTPUTS[name](triaged), f"{output}/{name}", batch_no), _OUTPUTS)
+
+    query = start(for_each_batch_of_lines(spark, source, pace, load), output, "purchase_files", pace)
+    return RunningStream(query, lambda: load_report(spark, output))
+
+
+def for_each_batch_of_lines(
+    spark: SparkSession, source: str, pace: Pace, action: Callable[[DataFrame, int, Store], None]
+) -> DataStreamWriter:
+    """Hand ``action`` each batch's numbered and triaged lines, its number, and a store that lasts for the batch."""
+    if receives_csv(spark, source, pace):
         text = file_reader(spark, source, "purchase files", pace).format("text").load()
         lines = text.select("_metadata", "_metadata.file_name", F.col("value").alias("line_text"))
     else:
         lines = read_stream(spark, source, PURCHASE_LINES, pace)
 
-    def load(batch: DataFrame, batch_no: int) -> None:
+    def handle(batch: DataFrame, batch_no: int) -> None:
         with short_lived_tables(spark) as store:
             if "line_id" not in batch.columns:
                 numbered = number_in_file_order(batch, "line_id", store)
-                batch = numbered.withColumn("line_id", F.col("line_id") + batch_no * _IDS_PER_BATCH)
-            _write_batch(purchase_lines.triage(batch), output, batch_no)
-
-    query = start(lines.writeStream.foreachBatch(load), output, "purchase_files", pace)
-    return RunningStream(query, lambda: load_report(spark, output))
+                batch = numbered.withColumn("line_id", F.col("line_id") + batch_no * IDS_PER_BATCH)
+            action(purchase_lines.triage(batch), batch_no, store)
 
+    return lines.writeStream.foreachBatch(handle)
 
-def _write_batch(triaged: DataFrame, output: str, batch_no: int) -> None:
-    def write(name: str) -> None:
-        _OUTPUTS[name](triaged).write.mode("overwrite").parquet(f"{output}/{name}/batch={batch_no}")
 
-    map_together(triaged.sparkSession, write, _OUTPUTS)
+def write_batch(rows: DataFrame, folder: str, batch_no: int) -> None:
+    """Append to a folder of batches; a replay replaces its own earlier attempt."""
+    rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_no}")
 
 
 def load_report(spark: SparkSession, output: str) -> DataFrame:

@@ -10,14 +10,16 @@ from riskloom.operators import rules
 from riskloom.operators.features import with_device_velocity, with_time_features
 from riskloom.operators.geolocation import geolocate
 from riskloom.plans.scratch import short_lived_tables
-from riskloom.plans.sizing import collect_bounded
-from riskloom.plans.skew import spread_join
+from riskloom.plans.sizing import collect_bounded, local_frame
+from riskloom.plans.skew import lookup_join, running_totals
 from riskloom.settings import LABEL, ROW_ID
+from riskloom.sources import files
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.layouts import IP_RANGES, PURCHASES
 from riskloom.sources.tables import read_table
-from riskloom.streaming.runtime import Pace, RunningStream, keep_upserted, read_stream, start
+from riskloom.streaming.runtime import IDS_PER_BATCH, Pace, RunningStream, keep_upserted, read_stream, start
 
+_EXPORT = PURCHASES.with_optional(ROW_ID, *PURCHASES.optional)
 _EVENT_SCHEMA = f"{ROW_ID} bigint, device_id string, purchase_time timestamp_ntz, new_account boolean"
 _EVENT = [ROW_ID, "device_id", "purchase_time", "new_account"]
 
@@ -28,7 +30,7 @@ def device_profiles(spark: SparkSession, source: str, output: str, pace: Pace =
     The state is one small row per device and one per pairing of device and account, so no entry grows
     with a device's popularity. A pairing adds 1 to its device the first time that it is seen.
     """
-    purchases = read_stream(spark, source, PURCHASES, pace).where(F.col("device_id").isNotNull())
+    purchases = read_stream(spark, source, _EXPORT, pace).where(F.col("device_id").isNotNull())
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Streaming deduplication has no map-side step of its own to spare the shuffle a hot pairing.
@@ -56,7 +58,7 @@ def country_fraud_rates(
     spark: SparkSession, source: str, ranges: str, output: str, pace: Pace = Pace()
 ) -> RunningStream:
     """Keep volume and fraud rate per calendar day and country. A late purchase counts on its own day."""
-    timed = read_stream(spark, source, PURCHASES, pace).where(F.col("purchase_time").isNotNull())
+    timed = read_stream(spark, source, _EXPORT, pace).where(F.col("purchase_time").isNotNull())
     daily = (
         geolocate(timed, read_table(spark, ranges, IP_RANGES))
         .groupBy(F.col("purchase_time").cast("date").alias("purchase_day"), "country")
@@ -75,29 +77,41 @@ def rule_alerts(spark: SparkSession, source: str, output: str, pace: Pace = Pace
 
     A late purchase raises the velocity of those after it, so purchases are kept in a history by day, and
     each batch recounts the device-days that it touches. Velocities only rise, so no alert is withdrawn.
+    Purchases that come without a ``row_id`` are numbered by batch and time.
     """
-    purchases = with_time_features(read_stream(spark, source, PURCHASES, pace))
+    purchases = with_time_features(read_stream(spark, source, _EXPORT, pace))
     events = purchases.withColumn("new_account", rules.new_account()).select(*_EVENT)
     alerts = KeyedTable(spark, f"{output}/rule_alerts", [ROW_ID], f"{_EVENT_SCHEMA}, device_velocity_24h bigint")
     history = f"{output}/device_history"
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        arrivals = _remember(batch, history, batch_no)
         with short_lived_tables(spark) as store:
+            arrivals = store(batch.withColumn("day", F.col("purchase_time").cast("date")))
+            if not arrivals.where(F.col(ROW_ID).isNull()).isEmpty():
+                arrivals = store(_numbered(arrivals, batch_no))
             rows = arrivals.withColumn("affected", F.lit(True))
             if batch_no > 0:
                 rows = rows.unionByName(store(_earlier_purchases(store(_touched_days(arrivals)), history, batch_no)))
+            _remember(arrivals, history, batch_no)
             alerting = F.col("affected") & (F.col("new_account") | rules.high_velocity())
             alerts.upsert(with_device_velocity(rows).where(alerting).select(*_EVENT, "device_velocity_24h"), batch_no)
 
     return RunningStream(start(events.writeStream.foreachBatch(revise), output, "rule_alerts", pace), alerts.read)
 
 
-def _remember(batch: DataFrame, history: str, batch_no: int) -> DataFrame:
-    """Add a batch to the history in order of day, so that a later search by day skips most row groups."""
-    dated, path = batch.withColumn("day", F.col("purchase_time").cast("date")), f"{history}/batch={batch_no}"
-    dated.sortWithinPartitions("day").write.mode("overwrite").parquet(path)
-    return batch.sparkSession.read.schema(dated.schema).parquet(path)
+def _numbered(arrivals: DataFrame, batch_no: int) -> DataFrame:
+    """Purchases that tie in this order are equal throughout, so a replay numbers the batch alike."""
+    tagged = arrivals.withColumn("batch", F.lit(batch_no))
+    counted = running_totals(tagged, ["batch"], ["purchase_time", "device_id", "new_account"], {"number": F.lit(1)})
+    row_id = F.coalesce(ROW_ID, F.col("number") + batch_no * IDS_PER_BATCH)
+    return counted.withColumn(ROW_ID, row_id).select(arrivals.columns)
+
+
+def _remember(arrivals: DataFrame, history: str, batch_no: int) -> None:
+    """Add a batch to the history, which has a folder per day."""
+    countable = arrivals.dropna(subset=["device_id", "day"]).hint("rebalance", "day")
+    writer = countable.withColumn("batch", F.lit(batch_no)).write.partitionBy("day", "batch")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(history)
 
 
 def _touched_days(arrivals: DataFrame) -> DataFrame:
@@ -111,7 +125,10 @@ def _touched_days(arrivals: DataFrame) -> DataFrame:
 
 
 def _earlier_purchases(touched: DataFrame, history: str, batch_no: int) -> DataFrame:
-    days = [row["day"] for row in collect_bounded(touched.select("day").distinct(), "purchase days in one batch")]
-    stored = touched.sparkSession.read.schema(f"{_EVENT_SCHEMA}, day date, batch bigint").parquet(history)
-    earlier = stored.where((F.col("batch") < batch_no) & F.col("day").isin(days)).drop("batch")
-    return spread_join(earlier, touched, ["device_id", "day"], ROW_ID)
+    """The history of the touched device-days. Only the folders of those days are listed and opened."""
+    spark, schema = touched.sparkSession, f"{_EVENT_SCHEMA}, day date, batch bigint"
+    days = collect_bounded(touched.select(F.col("day").cast("string")).distinct(), "purchase days in one batch")
+    folders = [folder for row in days if files.exists(spark, folder := f"{history}/day={row['day']}")]
+    reader = spark.read.schema(schema).option("basePath", history)
+    stored = reader.parquet(*folders) if folders else local_frame(spark, [], schema)
+    return lookup_join(stored.where(F.col("batch") < batch_no).drop("batch"), touched, ["device_id", "day"], ROW_ID)

@@ -6,10 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from riskloom.functions.names import quoted
+from riskloom.session import STATE_STORE_SETTINGS
 from riskloom.sources import files
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.layouts import Layout
-from riskloom.sources.tables import CSV_READ_OPTIONS, conform, holds_csv
+from riskloom.sources.tables import CSV_READ_OPTIONS, from_export, holds_csv
+
+# A row that arrives without an id gets its number within its batch plus this much for every batch before.
+IDS_PER_BATCH = 2**40
 
 
 @dataclass(frozen=True)
@@ -18,11 +23,15 @@ class Pace:
 
     By default it works off the files that are there and stops. With an ``interval`` such as ``1 minute``
     it keeps running. A batch takes at most ``max_files`` files if that is set, or else ``max_bytes``.
+    ``file_format`` and the ``columns`` in a CSV header are by default those of a file that has landed. A folder
+    that is still empty is taken to receive CSV files with the declared columns.
     """
 
     interval: str | None = None
     max_files: int | None = None
     max_bytes: int = 256 * 2**30
+    file_format: str | None = None
+    columns: Sequence[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -47,12 +56,22 @@ def file_reader(spark: SparkSession, source: str, what: str, pace: Pace) -> Data
     return spark.readStream.options(path=watched, **limit)
 
 
+def receives_csv(spark: SparkSession, source: str, pace: Pace) -> bool:
+    if pace.file_format:
+        return pace.file_format == "csv"
+    return holds_csv(spark, source) or not (files.first_data_file(spark, source) or ".parquet" in source)
+
+
 def read_stream(spark: SparkSession, source: str, layout: Layout, pace: Pace) -> DataFrame:
-    """Parquet files, or CSV files with the declared columns in order, as they arrive."""
-    reader = file_reader(spark, source, layout.name, pace).schema(layout.schema)
-    if holds_csv(spark, source):
-        return conform(reader.format("csv").options(**CSV_READ_OPTIONS).load(), layout)
-    return conform(reader.format("parquet").load(), layout)
+    """Parquet or CSV files as they arrive, with headers and values read as :func:`read_table` reads them."""
+    reader, has_files = file_reader(spark, source, layout.name, pace), files.first_data_file(spark, source)
+    if receives_csv(spark, source, pace):
+        header = pace.columns or (spark.read.csv(source, **CSV_READ_OPTIONS).columns if has_files else layout.columns)
+        as_text = ", ".join(f"{quoted(name)} string" for name in header)
+        reader = reader.format("csv").options(**CSV_READ_OPTIONS).schema(as_text)
+    else:
+        reader = reader.format("parquet").schema(spark.read.parquet(source).schema if has_files else layout.schema)
+    return from_export(reader.load(), layout, source)
 
 
 def start(writer: DataStreamWriter, output: str, name: str, pace: Pace) -> StreamingQuery:
@@ -61,7 +80,13 @@ def start(writer: DataStreamWriter, output: str, name: str, pace: Pace) -> Strea
 
 
 def keep_upserted(aggregate: DataFrame, key: Sequence[str], output: str, name: str, pace: Pace) -> RunningStream:
-    """Keep a streaming aggregate in a stored table, writing in each batch only the groups that changed."""
+    """Keep a streaming aggregate in a stored table, writing in each batch only the groups that changed.
+
+    The state goes to RocksDB unless the session has chosen a store.
+    """
     table = KeyedTable(aggregate.sparkSession, f"{output}/{name}", key, aggregate.schema.toNullable().toDDL())
+    for setting, value in STATE_STORE_SETTINGS.items():
+        if table.spark.conf.get(setting, None) is None:
+            table.spark.conf.set(setting, value)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
     return RunningStream(start(writer, output, name, pace), table.read)

@@ -95,9 +95,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both have the same columns and, in any order, the same rows up to summation noise."""
+    """Both have the same columns and types and, in any order, the same rows up to summation noise."""
     actual, expected = (each.toArrow() if isinstance(each, DataFrame) else each for each in (actual, expected))
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
+    kinds = [[_kind(field.type) for field in each.schema] for each in (actual, expected)]
+    assert kinds[0] == kinds[1], f"{actual.schema.types} != {expected.schema.types}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows != {expected.num_rows} rows"
     exact_first = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
 
@@ -108,6 +110,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_close, found, wanted)), f"{exact_first}: {found} != {wanted}"
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """The type as both engines spell it; nested ones differ in their fields' names."""
+    return str(data_type).partition("<")[0].removeprefix("large_")
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is not None, str(value) if isinstance(value, (list, dict)) else value) for value in row)
 

@@ -9,9 +9,9 @@ import pytest
 
 from riskloom.queries import streams_sql
 from riskloom.sources.layouts import IP_RANGES, PURCHASES
-from riskloom.streaming import cards, ingestion, purchases
+from riskloom.streaming import cards, ingestion, purchases, scoring
 from riskloom.streaming.runtime import Pace
-from tests.support import assert_same_rows, odd_purchases, rows_of, run_sql, table
+from tests.support import assert_same_rows, at, odd_purchases, rows_of, run_sql, table
 
 ONE_FILE_AT_A_TIME = Pace(max_files=1)
 
@@ -104,3 +104,52 @@ def test_csv_files_are_loaded_as_they_land(spark, tmp_path, output):
     stored = spark.read.parquet(f"{output}/purchases")
     assert stored.count() == stored.select("row_id").distinct().count() == 2
     assert spark.read.parquet(f"{output}/quarantine").count() == 2
+
+
+def test_scores_are_revised_as_later_lines_arrive(spark, data_dir, tmp_path):
+    def start(source, output):
+        fixed = f"{data_dir}/purchases.parquet", f"{data_dir}/ip_ranges.parquet", data_dir
+        return scoring.purchase_scores(spark, source, *fixed, output, ONE_FILE_AT_A_TIME)
+
+    scores = stream_with_a_crash(start, pq.read_table(f"{data_dir}/purchase_lines.parquet"), tmp_path)
+    expected = run_sql(streams_sql.STREAM_PURCHASE_SCORES, data_dir)
+    assert_same_rows(scores.select(expected.column_names), expected)
+    n_rejected = sum(run_sql(streams_sql.STREAM_PURCHASE_FILES, data_dir)["rejected"].to_pylist())
+    assert spark.read.parquet(f"{tmp_path}/output/quarantine").count() == n_rejected
+
+
+@pytest.mark.parametrize("job", [purchases.country_fraud_rates, purchases.device_profiles, purchases.rule_alerts])
+def test_exports_are_read_as_the_batch_jobs_read_them(spark, odd_tables, tmp_path, output, job):
+    # An export without ids or referrers, with other headers, a dotted quad and labels such as 1.0; made up.
+    header = "User_ID,signup_time,purchase_time,purchase_value,device_id,source,browser,sex,age,ip_address,class"
+    lines = [f"{n},2024-01-01 00:00:00,2024-03-01 0{n}:00:00,5,D,Ads,Nuvik,F,31.0,0.0.0.15,1.0" for n in (1, 2)]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    ranges = [f"{odd_tables}/ip_ranges.parquet"] * (job is purchases.country_fraud_rates)
+
+    stream = job(spark, str(landing), *ranges, output, Pace(interval="1 second", columns=header.split(",")))
+    (landing / ".arriving").write_text("\n".join([header, *lines]))
+    (landing / ".arriving").rename(landing / "export.csv")
+    stream.query.processAllAvailable()
+    stream.query.stop()
+
+    expected = {
+        purchases.country_fraud_rates: (at(0).date(), "B", 2, 2, 2, 1.0),
+        purchases.device_profiles: ("D", 2, 2, 2, at(1), at(2)),
+        purchases.rule_alerts: (2, "D", at(2), False, 2),
+    }
+    assert rows_of(stream.result()) == [expected[job]]
+
+
+def test_a_batch_of_alerts_opens_only_the_days_that_it_touches(spark, tmp_path, output):
+    def land(row_id, hour):
+        purchase = {"row_id": row_id, "user_id": 1, "device_id": "D", "purchase_time": at(hour)}
+        table(spark, PURCHASES, purchase).write.mode("append").parquet(f"{tmp_path}/landing")
+        return purchases.rule_alerts(spark, f"{tmp_path}/landing", output).finish()
+
+    land(1, 0)
+    land(2, 230)
+    # Deliberately ruined, so that opening the first day would fail.
+    (first_day,) = Path(output).glob("device_history/day=2024-03-01/*/*.parquet")
+    first_day.write_text("ruined")
+    assert rows_of(land(3, 245).select("row_id", "device_velocity_24h")) == [(3, 2)]
