@@ -146,9 +146,9 @@ def tree_stopping_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_compare_by_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three shop candidates on the test rows, with the trees' settings found by stopping on validation rows."""
-    table = inputs.training_table(spark, data_dir, SHOP)
-    return training.train_and_compare_by_stopping(spark, table, SHOP, scratch_folder(spark, "training"))
+    """The three card candidates on the test rows, with the trees' settings found by stopping on validation rows."""
+    table = inputs.training_table(spark, data_dir, CARD)
+    return training.train_and_compare_by_stopping(spark, table, CARD, scratch_folder(spark, "training"))
 
 
 def grid_search_trees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,11 +212,11 @@ def test_candidates_tuned_by_stopping_reach_their_floors_and_are_saved(spark, da
     expected = [(key, cut) for key in GRIDS for cut in ("default", "tuned")]
     assert sorted(zip(found["model_key"], found["cut"])) == expected
     for row in found[found["cut"] == "tuned"].itertuples():
-        assert {0: row.tn + row.fp, 1: row.tp + row.fn} == quotas["shop"][1]
-        assert row.auc_pr >= FLOORS["shop", row.model_key.split("_")[0]]
-        header = spark.read.parquet(f"{written}/shop/models/{row.model_key}/saved_models.parquet").first()
+        assert {0: row.tn + row.fp, 1: row.tp + row.fn} == quotas["card"][1]
+        assert row.auc_pr >= FLOORS["card", row.model_key.split("_")[0]]
+        header = spark.read.parquet(f"{written}/card/models/{row.model_key}/saved_models.parquet").first()
         assert header.threshold == row.threshold
-    assert read_report(spark, f"{written}/shop", "learning_curves").where("selected").count() == 2
+    assert read_report(spark, f"{written}/card", "learning_curves").where("selected").count() == 2
 
 
 @pytest.mark.full_training
