@@ -218,7 +218,8 @@ class _Tiles:
         reached = within.where(F.lit(not self.every_link) & (F.col("other_id") == F.col("leader")))
         flags = reached.select("leader", DOC_ID, F.lit(True).alias("settled")).distinct()
         is_leader = F.lit(not self.every_link) & (F.col(DOC_ID) == F.col("leader"))
-        flagged = crowded.join(flags, ["leader", DOC_ID], "left").withColumn("settled", F.coalesce("settled", is_leader))
+        flagged = crowded.join(flags, ["leader", DOC_ID], "left")
+        flagged = flagged.withColumn("settled", F.coalesce("settled", is_leader))
         blocks = store(self._in_blocks(store(flagged)).where("last_open_block >= 0"))
         as_left = blocks.where("NOT settled").selectExpr(
             "*", "block AS left_block", "explode(sequence(block, last_block)) AS right_block", f"{_LEFT} AS side"

@@ -59,7 +59,8 @@ class HashedLines:
         Two lines with an equal variant are at most as many edits apart as their gaps are together.
         """
         lines = np.arange(len(self._lengths))
-        return self._deleting_from(lines, 0 * lines, np.zeros(len(lines), np.uint64), np.empty((len(lines), 0), np.int64))
+        no_gaps = np.empty((len(lines), 0), np.int64)
+        return self._deleting_from(lines, 0 * lines, np.zeros(len(lines), np.uint64), no_gaps)
 
     def _deleting_from(self, line: np.ndarray, start: np.ndarray, head: np.ndarray, gaps: np.ndarray) -> Iterator:
         """``head`` is the hash of what is kept before ``start``."""

@@ -132,7 +132,7 @@ def _near_repeats(candidates: DataFrame, max_edits: int, store: Store) -> DataFr
     variants = store(_variants(candidates, max_edits))
     ends = group_totals(variants, ["variant"], {"first": F.min("line_id"), "last": F.max("line_id")}, "line_id")
     shared = store(ends.where("first < last").drop("first", "last"))
-    classes = store(shared.groupBy("variant", F.col("gaps").alias("other_gaps")).agg(F.min("line_id").alias("other_id")))
+    classes = store(shared.groupBy("variant", "gaps").agg(F.min("line_id")).toDF("variant", "other_gaps", "other_id"))
     met = look_up(shared, classes, measured_bytes(classes, 8 * max_edits), ["variant"], "line_id")
     is_match = (F.col("other_id") < F.col("line_id")) & (F.size(F.array_union("gaps", "other_gaps")) <= max_edits)
     pairs = store(met.where(is_match).select("line_id", "other_id").distinct())

@@ -58,7 +58,7 @@ def _repeat_words(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     hashed = F.sort_array(F.transform(indices(F.size(words) - _WINDOW_WORDS + 1), hash_and_start))
-    suspects = let(hashed, lambda ordered: _with_equal_neighbour(ordered, lambda key: F.shiftright(key, _POSITION_BITS)))
+    suspects = let(hashed, lambda keys: _with_equal_neighbour(keys, lambda key: F.shiftright(key, _POSITION_BITS)))
     spelled = F.sort_array(F.transform(suspects, spelled_out))
     repeats = let(spelled, lambda ordered: _with_equal_neighbour(ordered, lambda entry: entry.words))
     covered = F.transform(repeats, lambda entry: F.array(*(entry.start + step for step in range(_WINDOW_WORDS))))

@@ -25,7 +25,8 @@ WITH RECURSIVE words AS (
 ),
 sets AS (
     SELECT doc_id, list_distinct(list_transform(
-        range(1, 1 + greatest(len(words) - 2, least(len(words), 1))), lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2])
+        range(1, 1 + greatest(len(words) - 2, least(len(words), 1))),
+        lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2])
     )) AS shingles
     FROM words
 ),

@@ -112,7 +112,8 @@ def with_robust_distance(
         *(value.alias(name) for name, value in values.items()),
         F.xxhash64(F.struct("*")).alias("lot"),
     )
-    fitted = points.where("fitted").dropna(subset=list(values)).select(F.explode("groups").alias("group"), "lot", *values)
+    complete = points.where("fitted").dropna(subset=list(values))
+    fitted = complete.select(F.explode("groups").alias("group"), "lot", *values)
     if fitted.isEmpty():
         return rows.withColumn("distance", F.lit(None).cast("double"))
 
@@ -169,5 +170,6 @@ def _concentrate(measured: DataFrame, space: _Space) -> DataFrame:
     n_rows = F.sum("n").over(outward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     room = F.floor((n_rows + space.width + 1) / 2) - (F.sum("n").over(outward) - F.col("n"))
     inner = bands.withColumn("share", F.least(room / F.col("n"), F.lit(1.0))).where("share > 0")
-    halves = inner.groupBy(*_MODEL, "previous").agg(*(F.expr(f"sum(share * {name}) AS {name}") for name in space.moments()))
+    weighted = (F.expr(f"sum(share * {name}) AS {name}") for name in space.moments())
+    halves = inner.groupBy(*_MODEL, "previous").agg(*weighted)
     return space.models(halves, 0.5, *_MODEL, "previous")

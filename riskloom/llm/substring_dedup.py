@@ -50,7 +50,8 @@ def remove_repeated_substrings(
     """
     if not 8 <= min_bytes <= 2**_PIECE_BITS or task_bytes > suffixes.MAX_BLOCK_BYTES:
         raise ValueError(f"min_bytes must be from 8 to 65,536, and task_bytes at most {suffixes.MAX_BLOCK_BYTES:,}.")
-    texts = docs.select(*identity(), whole_text().cast("binary").alias("bytes")).withColumn("doc", F.xxhash64(*IDENTITY))
+    identified = docs.select(*identity(), whole_text().cast("binary").alias("bytes"))
+    texts = identified.withColumn("doc", F.xxhash64(*IDENTITY))
     with working_tables(docs.sparkSession) as store:
         pieces = store(_pieces(texts, _shared_regions(texts, min_bytes, store), min_bytes))
         spans = _merged_spans(_repeated_spans(pieces, min_bytes, task_bytes, store), IDENTITY)
@@ -104,7 +105,8 @@ def _shared_regions(texts: DataFrame, min_bytes: int, store: Store) -> DataFrame
         counted = group_totals(anchors, ["anchor"], {"home": F.min(place), "n_places": F.sum("n_seeds")}, "doc")
         # The more often an anchor occurs, the shorter the stretch around its home that shares its bucket.
         room = F.log2(suffixes.MAX_BLOCK_BYTES / 4 / F.col("n_places")).cast("int")
-        shared = counted.where("n_places > 1").withColumn("bits", F.greatest(F.least(room, F.lit(_PIECE_BITS)), F.lit(0)))
+        bits = F.greatest(F.least(room, F.lit(_PIECE_BITS)), F.lit(0))
+        shared = counted.where("n_places > 1").withColumn("bits", bits)
         routed = shared.selectExpr("doc", "shiftleft(shiftright(home, bits), bits) AS bucket", "start", "end")
         regions = _merged_spans(routed.repartition("doc"), ["doc", "bucket"])
         cuts = regions.withColumn("start", F.explode(F.sequence("start", F.col("end") - 1, F.lit(2**_PIECE_BITS))))
@@ -118,7 +120,8 @@ def _pieces(texts: DataFrame, regions: DataFrame, min_bytes: int) -> DataFrame:
     def cut_out(whole: Column) -> Column:
         def piece(region: Column) -> Column:
             own = _cut(whole, region.start, region.end + min_bytes - 1)
-            return F.struct(region.start.cast("bigint").alias("start"), region.bucket.alias("bucket"), own.alias("bytes"))
+            start = region.start.cast("bigint")
+            return F.struct(start.alias("start"), region.bucket.alias("bucket"), own.alias("bytes"))
 
         return F.transform("regions", piece)
 
@@ -131,7 +134,8 @@ def _repeated_spans(pieces: DataFrame, min_bytes: int, task_bytes: int, store: S
     keyed = pieces.withColumns({"place": F.struct(*_PLACE), "digest": F.unhex(F.sha2("bytes", 256))})
     with_first = group_totals(keyed, ["bucket", "digest"], {"first": F.min("place")}, "place")
     is_first, end = F.col("place") == F.col("first"), F.col("start") + F.octet_length("bytes")
-    judged = with_first.select(*_PLACE, end.alias("end"), "bucket", "digest", F.when(is_first, F.col("bytes")).alias("bytes"))
+    bytes_of_first = F.when(is_first, F.col("bytes")).alias("bytes")
+    judged = with_first.select(*_PLACE, end.alias("end"), "bucket", "digest", bytes_of_first)
     judged = store(judged.distinct().drop("digest"))
     later_copies = judged.where(F.col("bytes").isNull()).select(*_PLACE, "end")
 

@@ -57,7 +57,8 @@ def _merged(suffixes: DataFrame, store: Store) -> DataFrame:
         F.array(first, second, _ahead("rank", 2)),
     )
     residue = (F.col("position") % 3).cast("int")
-    keyed = suffixes.select(*SUFFIX, keys.alias("keys")).withColumn("sort", F.explode(F.array(residue, (residue + 2) % 3)))
+    keyed = suffixes.select(*SUFFIX, keys.alias("keys"))
+    keyed = keyed.withColumn("sort", F.explode(F.array(residue, (residue + 2) % 3)))
     entries = store(keyed.select(*SUFFIX, "sort", F.col("keys")[F.col("sort")].alias("key")))
     is_own_sort = F.col("sort") == residue
     counts = {"n_both": F.lit(1), "n_own": is_own_sort.cast("int")}

@@ -106,10 +106,11 @@ def _propose(pending: DataFrame, key: bytes, draw: int) -> DataFrame:
     redrawn = seeded.withColumn("body", _same_shape(F.concat(to_redraw, extra), seed))
 
     host = F.regexp_extract(value, r"@.*\.", 0)
+    domain = F.concat(_same_shape(host, _hmac(key, host)), F.substring_index(value, ".", -1))
     unchecked = F.concat(F.left(value, F.lit(1)), body)
     check_digit = F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(unchecked, F.lit("0"))), F.lit(10))
     surrogate = (
-        F.when(kind == entities.EMAIL, F.concat(body, _same_shape(host, _hmac(key, host)), F.substring_index(value, ".", -1)))
+        F.when(kind == entities.EMAIL, F.concat(body, domain))
         .when(kind == entities.CARD, F.concat(unchecked, check_digit.cast("string")))
         .when(kind == entities.IBAN, F.concat(F.left(value, F.lit(2)), F.upper(body)))
         .when((kind == entities.IP_ADDRESS) & F.lit(n_extra == 0), _address(value, seed))

@@ -32,7 +32,7 @@ def prose(n_words: int, seed: object, line_words: int = 25) -> str:
     draw = random.Random(str(seed))
     syllables = "ba ko ri tu men sol da vi ner lo pa gu é ün".split()
     words = ["".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(n_words)]
-    sentences = [word.capitalize() if place % 9 == 0 else word + "." * (place % 9 == 8) for place, word in enumerate(words)]
+    sentences = [word.title() if place % 9 == 0 else word + "." * (place % 9 == 8) for place, word in enumerate(words)]
     return "\n".join(" ".join(sentences[start : start + line_words]) for start in range(0, n_words, line_words))
 
 

@@ -85,7 +85,8 @@ def test_the_join_finds_every_link_between_different_sets(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(200, 0), prose(200, 1)
-    rows = [(7, text), (7, text), (8, text + " more"), (None, text), (9, other), (9, text), (10, other), (1, None), (2, "")]
+    rows = [(7, text), (7, text), (8, text + " more"), (9, other), (9, text), (10, other)]
+    rows += [(None, text), (1, None), (2, "")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and column(kept, "doc_id", "doc_id") == [None, 1, 2, 7]

@@ -54,7 +54,8 @@ def test_keys_meet_exactly_for_lines_within_the_bound(max_edits):
 
     for i, j in combinations(range(len(lines)), 2):
         is_close = edit_distance(lines[i].split(), lines[j].split()) <= max_edits
-        unions = (a | b for key in variants[i].keys() & variants[j].keys() for a in variants[i][key] for b in variants[j][key])
+        common = variants[i].keys() & variants[j].keys()
+        unions = (a | b for key in common for a in variants[i][key] for b in variants[j][key])
         assert any(len(gaps) <= max_edits for gaps in unions) == is_close
         assert within_edits(lines[i].split(), lines[j].split(), max_edits) == is_close
         assert not is_close or set(segments[i]) & set(segments[j])

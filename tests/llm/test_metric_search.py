@@ -18,7 +18,8 @@ def brute_force(vectors, query_ids, k):
 
 
 def searched(spark, rows, k):
-    table = local_frame(spark, [(*row, "extra", None) for row in rows], "vec_id long, v array<double>, id string, width int")
+    schema = "vec_id long, v array<double>, id string, width int"
+    table = local_frame(spark, [(*row, "extra", None) for row in rows], schema)
     vectors = quantized(table, "vec_id", "v", 256)
     index = build_index(vectors, shard_vectors=150, page_entries=4)
     return rows_of(search(index, vectors.where("id % 5 = 0"), k, block_queries=40))
@@ -33,7 +34,8 @@ def test_the_search_is_exact_with_ties_copies_and_odd_vectors(spark):
     odd_rows = [*rows[:9], (None, [9.0] * 3), *((1_000 + 5 * number, vector) for number, vector in enumerate(unusable))]
 
     vectors = {key: [math.floor(256 * component) for component in vector] for key, vector in rows}
-    assert searched(spark, rows + odd_rows, 5) == list(brute_force(vectors, [key for key in vectors if key % 5 == 0], 5))
+    query_ids = [key for key in vectors if key % 5 == 0]
+    assert searched(spark, rows + odd_rows, 5) == list(brute_force(vectors, query_ids, 5))
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
@@ -43,11 +45,12 @@ def test_without_queries_or_candidates_nothing_is_found(spark, rows):
 
 def test_stored_distances_spare_most_products_on_clustered_vectors():
     draw = np.random.default_rng(1)
-    vectors = (draw.normal(0, 1_000, (60, 8))[draw.integers(60, size=6_000)] + draw.normal(0, 20, (6_000, 8))).astype(int)
+    vectors = draw.normal(0, 1_000, (60, 8))[draw.integers(60, size=6_000)] + draw.normal(0, 20, (6_000, 8))
     vectors = (vectors * 3_000 / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.int64)
     ids = np.arange(len(vectors))
     finder = mtree.BestFirstSearch(*mtree.bulk_load(ids, vectors, 32), ids[:20], vectors[:20], 3)
 
     found = list(zip(*(column.tolist() for column in finder.run())))
-    assert found == [(query, key, score) for query, _, key, score in brute_force(dict(enumerate(vectors)), range(20), 3)]
+    expected = brute_force(dict(enumerate(vectors)), range(20), 3)
+    assert found == [(query, key, score) for query, _, key, score in expected]
     assert finder.n_computed < 0.25 * 20 * len(vectors)

@@ -29,7 +29,8 @@ def counts_of(row):
 
 
 def test_chi_square_bounds_equal_the_published_table():
-    assert [round(chi_square_bound(*point), 3) for point in [(0.5, 1), (0.975, 6), (0.999, 5)]] == [0.455, 14.449, 20.515]
+    bounds = [chi_square_bound(*point) for point in [(0.5, 1), (0.975, 6), (0.999, 5)]]
+    assert bounds == pytest.approx([0.455, 14.449, 20.515], abs=5e-4)
 
 
 def test_a_third_of_outliers_cannot_mask_itself(spark, any_limits):
@@ -38,7 +39,8 @@ def test_a_third_of_outliers_cannot_mask_itself(spark, any_limits):
     bulk, crowd = draw.multivariate_normal([0, 0], covariance, 800), draw.normal([2, -2], 0.2, (400, 2))
     rows = [("a", "x", *point) for point in [*bulk.tolist(), *crowd.tolist()]]
     rows += [(None, "x", *point) for point in crowd[:100].tolist()] + [("a", "small", 2.0, -2.0), ("a", "x", None, 0.0)]
-    table = local_frame(spark, [(n, *row) for n, row in enumerate(rows)], "row_id int, a string, b string, u double, x0 double")
+    schema = "row_id int, a string, b string, u double, x0 double"
+    table = local_frame(spark, [(n, *row) for n, row in enumerate(rows)], schema)
     distances = column(with_robust_distance(table, ["a", "b"], {"u": 0.02, "x0": 0.02}), "distance")
 
     true_distances = np.sqrt(np.einsum("ij,jk,ik->i", bulk, np.linalg.inv(covariance), bulk))

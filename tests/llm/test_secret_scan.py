@@ -65,7 +65,7 @@ def test_harmless_assignments_add_nothing(text):
 
 
 def test_pattern_spans_are_kept_whatever_the_lexer_finds():
-    parts = ["token", "API_KEY", "ſecret", "=", ":", " ", '"', "'", "AKIA", "Z9" * 3, "0f" * 8, "x", "😀", "\n", "<a>", "+"]
+    parts = ["token", "API_KEY", "ſecret", "AKIA", "Z9" * 3, "0f" * 8, "<a>", *"=: \"'x😀\n+"]
     for seed in range(3_000):
         text = "".join(random.Random(seed).choices(parts, k=25))
         assert [span for span in spans_in(text, SCORE_THRESHOLD) if span[0] != "literal"] == pattern_spans(text)

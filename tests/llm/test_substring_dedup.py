@@ -75,7 +75,8 @@ def test_the_table_algorithm_ranks_suffixes_in_order(spark):
 
 def test_removal_equals_brute_force(spark, any_limits):
     long_text = prose(30_000, 0)
-    texts = [*ODD_TEXTS, *patchwork(80, 400), long_text[:99], long_text, long_text[7:], "a" * 200_000, *[prose(50, 1)] * 40]
+    texts = [*ODD_TEXTS, *patchwork(80, 400), long_text[:99], long_text, long_text[7:], "a" * 200_000]
+    texts += [prose(50, 1)] * 40
     assert removed_by(spark, enumerate(texts)) == list(brute_force(texts, 100))
 
 

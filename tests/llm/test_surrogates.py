@@ -45,7 +45,7 @@ def replaced(spark):
 def test_surrogates_keep_the_format_and_leave_the_rest(replaced):
     assert list(map(shape, replaced.values())) == list(map(shape, SAMPLES.values()))
     assert replaced["clean"] == SAMPLES["clean"] and replaced["again"][:-16] == SAMPLES["again"][:-16]
-    originals = ["Smith ", "Neill", "Петров", "b7@", "example", "555-0134", "1234567", "1111 1111", "10.0.200", "05-1120", "3704"]
+    originals = "Smith ,Neill,Петров,b7@,example,555-0134,1234567,1111 1111,10.0.200,05-1120,3704".split(",")
     assert not [old for old in originals for name, text in replaced.items() if name != "clean" and old in text]
 
 

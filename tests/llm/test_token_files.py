@@ -51,7 +51,8 @@ def test_odd_documents_survive_the_round_trip_in_order(spark, output, word_ids):
     ids = [[*word_ids(text), 1] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
     found = read_token_files(spark, output).orderBy("start").collect()
-    assert [(row.doc_id, row.start, unpacked(row.ids)) for row in found] == list(zip((row[0] for row in rows), starts, ids))
+    expected = list(zip((doc_id for doc_id, _ in rows), starts, ids))
+    assert [(row.doc_id, row.start, unpacked(row.ids)) for row in found] == expected
 
     stream, n_sequences = [token for own in ids for token in own], 0
     for entry in manifest.orderBy("first_token").collect():
