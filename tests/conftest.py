@@ -8,7 +8,7 @@ from riskloom.session import build_session
 
 
 def pytest_addoption(parser):
-    parser.addoption("--full-training", action="store_true", help="also train the tree models at their full size")
+    parser.addoption("--full-training", action="store_true", help="train the tree models and grids at their full size")
 
 
 def pytest_collection_modifyitems(config, items):
@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            # Thousands of tiny jobs never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
