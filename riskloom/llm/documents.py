@@ -44,10 +44,11 @@ def indices(length: Column) -> Column:
     return F.when(length > 0, F.sequence(F.lit(0), length - 1)).otherwise(F.array_repeat(F.lit(0), 0))
 
 
-def with_fields(rows: DataFrame, results: Column, columns: str = "*") -> DataFrame:
-    """``columns`` followed by the fields of the struct ``results``, which replace columns of the same name."""
+def unpack_with(packed: DataFrame, results: Column) -> DataFrame:
+    """The fields of the struct ``row``, and then those of ``results``, which replace any of the same name."""
     holder = f"results_{uuid.uuid4().hex}"
-    both = rows.select(columns, results.alias(holder))
+    # In a single projection, a name within one of the results' lambdas would mean the row's field of that name.
+    both = packed.withColumn(holder, results).select("row.*", holder)
     return both.drop(*both.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
 
 

@@ -22,8 +22,8 @@ from riskloom.llm.documents import (
     identity,
     indices,
     let,
+    unpack_with,
     whole_text,
-    with_fields,
 )
 from riskloom.llm.kernels import ragged
 from riskloom.llm.kernels.deletions import HashedLines, within_edits
@@ -72,7 +72,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_words:
         F.when(text != "", F.size(split)).otherwise(0).cast("bigint").alias("n_lines"),
         *(F.coalesce(name, F.array()).alias(f"{name}_repeats") for name in ("exact", "near")),
     )
-    return with_fields(beside_findings(docs, lists, 4 * (F.size("exact") + F.size("near"))), results, "row.*")
+    return unpack_with(beside_findings(docs, lists, 4 * (F.size("exact") + F.size("near"))), results)
 
 
 def _lines(docs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import DOC_ID, whole_text, with_fields
+from riskloom.llm.documents import DOC_ID, unpack_with, whole_text
 from riskloom.llm.kernels.best_fit import best_fit, underfull
 from riskloom.llm.plans import spread_over_tasks
 from riskloom.llm.tokens import ID_BYTES, token_count, token_ids
@@ -80,7 +80,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, tree: PackingTree =
     n_groups = max(1, math.ceil(numbered.count() / tree.group_items))
     items = numbered.select("item", "length", "lot", F.pmod("lot", F.lit(n_groups)).alias("group"))
     placed = numbered.join(_place(items, n_groups, capacity, tree), "item")
-    return with_fields(placed, F.struct(F.col("bin").alias("sequence_id"), "offset"), "row.*")
+    return unpack_with(placed, F.struct(F.col("bin").alias("sequence_id"), "offset"))
 
 
 def _place(items: DataFrame, n_groups: int, capacity: int, tree: PackingTree, groups_below: int = 0) -> DataFrame:

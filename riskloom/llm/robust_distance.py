@@ -14,7 +14,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import with_fields
+from riskloom.llm.documents import unpack_with
 from riskloom.llm.plans import look_up, measured_bytes, working_tables
 from riskloom.plans.scratch import Store, materialize
 
@@ -126,7 +126,7 @@ def with_robust_distance(
         narrowest = F.max_by(F.struct(*estimates.columns), "depth").alias("model")
         chosen = materialize(offered.groupBy("own_group").agg(narrowest).select("own_group", "model.*"), "estimates")
     joined = look_up(points.select("*", own_group), chosen, _model_bytes(chosen), ["own_group"], "lot")
-    return with_fields(space.with_squared_distance(joined), F.struct(F.sqrt("squared").alias("distance")), "row.*")
+    return unpack_with(space.with_squared_distance(joined), F.struct(F.sqrt("squared").alias("distance")))
 
 
 def _model_bytes(models: DataFrame) -> int:

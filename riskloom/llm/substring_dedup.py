@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import IDENTITY, TEXT, beside_findings, identity, let, whole_text, with_fields
+from riskloom.llm.documents import IDENTITY, TEXT, beside_findings, identity, let, unpack_with, whole_text
 from riskloom.llm.kernels import ragged, suffixes
 from riskloom.llm.plans import broadcast_if_fits, spread_over_tasks, working_tables
 from riskloom.llm.suffix_array import SUFFIX, running_sum, suffix_ranks
@@ -69,7 +69,7 @@ def remove_repeated_substrings(
         F.coalesce("spans", F.array()).alias("removed_spans"),
         F.when(F.col("spans").isNull(), original).otherwise(let(original, between_spans)).alias("kept"),
     )
-    return with_fields(beside_findings(docs, removed, 32 * F.size("spans")), results, "row.*")
+    return unpack_with(beside_findings(docs, removed, 32 * F.size("spans")), results)
 
 
 def _cut(whole: Column, start: Column, end: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import entities
-from riskloom.llm.documents import IDENTITY, TEXT, beside_findings, identity, let, whole_text, with_fields
+from riskloom.llm.documents import IDENTITY, TEXT, beside_findings, identity, let, unpack_with, whole_text
 from riskloom.llm.plans import look_up, measured_bytes, working_tables
 from riskloom.plans.combine import union_all
 from riskloom.plans.scratch import Store, materialize
@@ -184,4 +184,4 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         F.when(is_edited, F.size("edits")).otherwise(0).cast("bigint").alias("n_replaced"),
         F.coalesce(F.sort_array(F.array_distinct("edits.kind")), F.array()).alias("replaced_kinds"),
     )
-    return with_fields(beside_findings(docs, edits, 2 * F.octet_length(F.to_json("edits"))), results, "row.*")
+    return unpack_with(beside_findings(docs, edits, 2 * F.octet_length(F.to_json("edits"))), results)

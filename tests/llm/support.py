@@ -13,7 +13,9 @@ from riskloom.plans.sizing import local_frame
 SCHEMA = "doc_id bigint, text string"
 
 # Names that the operators use for their own columns.
-CLASHING = "row ids start length words line spans secrets kept count token piece doc_key text_hash component_id".split()
+CLASHING = (
+    "row ids start length words line spans secrets kept count piece exact near edits doc_key text_hash component_id"
+).split()
 
 ODD_TEXTS = [
     None,
