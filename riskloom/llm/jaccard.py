@@ -79,16 +79,15 @@ def similarity_join(docs: DataFrame, similarity: Similarity = Similarity(), ever
         sizes = materialize(summaries.select(DOC_ID, "n_shingles"), "sizes")
 
         linkable = summaries.where(F.col(DOC_ID).isNotNull() & (F.col("n_shingles") > 0))
-        with_first = group_totals(linkable.select(DOC_ID, "digest"), ["digest"], {"other_id": F.min(DOC_ID)}, DOC_ID)
+        ends = linkable.groupBy("digest").agg(F.min(DOC_ID).alias("other_id"), F.max(DOC_ID).alias("last"))
+        repeated = store(ends.where("other_id < last"))
+        with_first = look_up(linkable.select(DOC_ID, "digest"), repeated, measured_bytes(repeated), ["digest"], DOC_ID)
         copies = materialize(with_first.where(F.col("other_id") < F.col(DOC_ID)), "copies")
         firsts = linkable.join(broadcast_if_fits(copies), [DOC_ID, "digest"], "left_anti")
 
         followers = store(_followers(firsts, store))
-        wanted = store(followers.select(DOC_ID).distinct())
-        candidates = texts.join(broadcast_if_fits(wanted), DOC_ID, "left_semi")
-        sets = store(candidates.select(DOC_ID, _packed_set(similarity).alias("set")).distinct())
-        tiles = _Tiles(sets, measured_bytes(sets, F.octet_length("set")), similarity, filters, every_link)
-        links = materialize(tiles.links_among(followers, store).select(DOC_ID, "other_id").distinct(), "links")
+        tiles = _Tiles(texts, similarity, filters, every_link, store)
+        links = materialize(tiles.links_among(followers).select(DOC_ID, "other_id").distinct(), "links")
     return Matches(sizes, copies.select(DOC_ID, "other_id"), links)
 
 
@@ -194,23 +193,23 @@ def _followers(summaries: DataFrame, store: Store) -> DataFrame:
 class _Tiles:
     """Compares each leader's followers, two blocks of them at a time."""
 
-    sets: DataFrame
-    set_bytes: int
+    texts: DataFrame
     similarity: Similarity
     filters: Filters
     every_link: bool
+    store: Store
 
-    def links_among(self, followers: DataFrame, store: Store) -> DataFrame:
+    def links_among(self, followers: DataFrame) -> DataFrame:
         """Each block is first compared with itself and the leader, and then blocks with each other.
 
         Two followers that reached the leader in the first step are connected already. The second step
         leaves out such pairs, so a crowd of near copies takes linear work.
         """
-        blocks = store(self._in_blocks(followers.withColumn("settled", F.lit(False))))
+        blocks = self.store(self._in_blocks(followers.withColumn("settled", F.lit(False))))
         leaders = blocks.where("block > 0").selectExpr("leader", "block", f"leader AS {DOC_ID}").distinct()
         own_block = blocks.select("leader", "block", DOC_ID).union(leaders)
         seats = own_block.selectExpr("*", "block AS left_block", "block AS right_block", f"{_LEFT | _RIGHT} AS side")
-        within = store(self._compare(seats))
+        within = self.store(self._compare(seats))
         crowded = blocks.where("last_block > 0").select(*followers.columns)
         if crowded.isEmpty():
             return within
@@ -220,7 +219,7 @@ class _Tiles:
         is_leader = F.lit(not self.every_link) & (F.col(DOC_ID) == F.col("leader"))
         flagged = crowded.join(flags, ["leader", DOC_ID], "left")
         flagged = flagged.withColumn("settled", F.coalesce("settled", is_leader))
-        blocks = store(self._in_blocks(store(flagged)).where("last_open_block >= 0"))
+        blocks = self.store(self._in_blocks(self.store(flagged)).where("last_open_block >= 0"))
         as_left = blocks.where("NOT settled").selectExpr(
             "*", "block AS left_block", "explode(sequence(block, last_block)) AS right_block", f"{_LEFT} AS side"
         )
@@ -257,7 +256,9 @@ class _Tiles:
                 other = np.concatenate([ids[:0], *(np.full(len(group) - 1, group[0]) for group in groups)])
             return pa.table({"leader": pa.repeat(tile["leader"][0], len(own)), DOC_ID: own, "other_id": other})
 
-        placed = seats.select(*_TILE, "side", DOC_ID, F.xxhash64(*_TILE).alias("tile"))
-        filled = look_up(placed, self.sets, self.set_bytes, [DOC_ID], spread_by="tile")
-        tiles = spread_over_tasks(filled, *_TILE).groupBy(*_TILE)
+        # Sets are made again where their texts lie, so that they are shuffled once: straight to their tiles.
+        seated = self.store(seats.groupBy(DOC_ID).agg(F.collect_list(F.struct(*_TILE, "side")).alias("seats")))
+        wanted = self.texts.join(broadcast_if_fits(seated, 48 * F.size("seats")), DOC_ID)
+        sets = wanted.select(DOC_ID, "seats", _packed_set(self.similarity).alias("set"))
+        tiles = spread_over_tasks(sets.select(DOC_ID, "set", F.inline("seats")), *_TILE).distinct().groupBy(*_TILE)
         return tiles.applyInArrow(compare_tile, f"leader bigint, {DOC_ID} bigint, other_id bigint")
