@@ -36,6 +36,8 @@ GRIDS = {LOGREG_SMOTE: {"param_c": (0.1, 1.0, 10.0)}, TREES_SMOTE: _TREE_GRID, T
 
 # A search that stops on validation rows needs only the grid's greatest number of trees.
 STOPPING_GRID = _TREE_GRID | {"n_trees": (400,)}
+# Where each tree must gain a least share, the slow rate would only be stopped sooner on the same curve.
+MIN_GAIN_GRID = STOPPING_GRID | {"learning_rate": (0.2,)}
 
 # The parameters to use where no search has a result.
 _TREE_FALLBACK = {"n_trees": 400, "max_depth": 3, "learning_rate": 0.05}
