@@ -6,8 +6,9 @@ the words that it lacks, so the ids never depend on what the lexicon holds.
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,11 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import whole_text
+from riskloom.llm.documents import TEXT, whole_text
 from riskloom.llm.kernels import ragged
 from riskloom.llm.kernels.byte_bpe import ByteBpe
 from riskloom.llm.kernels.transducer import Transducer, compile_lexicon
+from riskloom.llm.plans import working_tables
 from riskloom.llm.tokens import read_definition
 from riskloom.plans.scratch import scratch_folder
 from riskloom.sources import files
@@ -26,6 +28,8 @@ from riskloom.sources import files
 LEXICON_WORDS = 65_536
 MAX_WORD_BYTES = 64
 
+_BANDS_PER_E_FOLD = 64
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -34,11 +38,9 @@ class Lexicon:
     bpe: ByteBpe
     path: str
 
-    def encode(self, text: Column) -> Column:
-        """The packed ids of the whole text; none for a null one. Added tokens are recognised in the text."""
+    def _encoder(self) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
         bpe, file_name = self.bpe, posixpath.basename(self.path)
 
-        @F.arrow_udf("binary")
         def encode_through_lexicon(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             transducer = Transducer(SparkFiles.get(file_name))
             for chunk in ragged.in_chunks(texts):
@@ -49,7 +51,23 @@ class Lexicon:
                 row = np.where(known, np.cumsum(known), len(looked_up) + np.cumsum(~known)) - 1
                 yield ragged.joined(ids.take(row[coded.indices.to_numpy()]), offsets)
 
-        return encode_through_lexicon(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        return encode_through_lexicon
+
+    def encode(self, column: str = TEXT) -> Column:
+        """The packed ids of the whole text; none for a null one. Added tokens are recognised in the text."""
+        return F.arrow_udf(self._encoder(), "binary")(whole_text(column))
+
+    def round_trip(self, column: str = TEXT) -> Column:
+        """A struct of the text's ``ids`` and their ``decoded`` text, made by one Python worker instead of two."""
+        bpe, encode = self.bpe, self._encoder()
+
+        @F.arrow_udf("ids binary, decoded binary")
+        def encode_and_decode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in encode(texts):
+                yield pa.StructArray.from_arrays([ids, bpe.decode(ids)], ["ids", "decoded"])
+
+        both = encode_and_decode(whole_text(column))
+        return both.withField("decoded", F.make_valid_utf8(both["decoded"].cast("string")))
 
     def decode(self, ids: Column) -> Column:
         """The text of packed ids, empty for null. Unknown ids are skipped; a broken character becomes U+FFFD."""
@@ -66,23 +84,31 @@ def word_counts(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     """The ``count`` of every ``word`` that the tokenizer cuts the whole corpus into."""
 
     def count_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in ragged.in_chunks((batch[0] for batch in batches), 4 * ragged.CHUNK_BYTES):
+        for chunk in ragged.in_chunks(batch[0] for batch in batches):
             yield pa.record_batch(bpe.split(chunk)[0].value_counts().flatten(), ["word", "count"])
 
     counted = docs.select(whole_text().alias("text")).mapInArrow(count_in_chunks, "word binary, count bigint")
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame, n_words: int) -> list[bytes]:
+    """At most ``n_words``. A histogram gives the cut-off, so that only the chosen words leave the executors."""
+    band = F.floor(F.log("count") * _BANDS_PER_E_FOLD).alias("band")
+    histogram = sorted(counts.groupBy(band).count().collect(), reverse=True)
+    fitting = [row.band for row, total in zip(histogram, accumulate(size for _, size in histogram)) if total <= n_words]
+    return [bytes(word) for word, _ in counts.where(band.isin(fitting)).collect()]
+
+
 def fit_lexicon(docs: DataFrame, tokenizer: str, n_words: int = LEXICON_WORDS) -> Lexicon:
-    """Compile the ``n_words`` most frequent words that occur at least twice; ties go to the smaller word.
+    """Compile up to ``n_words`` of the most frequent words that occur at least twice.
 
     Repeated rows count again, and null texts as empty. An empty corpus gives an empty lexicon, which
     still encodes any text.
     """
     spark, bpe = docs.sparkSession, ByteBpe(read_definition(tokenizer))
     eligible = word_counts(docs, bpe).where((F.col("count") > 1) & (F.octet_length("word") <= MAX_WORD_BYTES))
-    frequent = eligible.orderBy(F.desc("count"), "word").limit(n_words).select("word").collect()
-    words = [bytes(word) for (word,) in frequent]
+    with working_tables(spark) as store:
+        words = _most_frequent(store(eligible), n_words)
     ids = bpe.merge(pa.array(words, pa.binary())).to_pylist()
 
     path = f"{scratch_folder(spark, 'lexicon')}.arrow"

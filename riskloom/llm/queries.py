@@ -33,11 +33,11 @@ def lexicon_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text encoded through the corpus's own lexicon and decoded again: its length and both digests."""
     docs = read_documents(spark, data_dir)
     lexicon = lexicon_bpe.fit_lexicon(docs, tokenizer_file(BYTE_BPE))
-    return docs.select(DOC_ID, lexicon.encode(F.col(TEXT)).alias("ids")).select(
+    return docs.select(DOC_ID, lexicon.round_trip().alias("trip")).select(
         DOC_ID,
-        token_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(lexicon.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        token_count("trip.ids").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

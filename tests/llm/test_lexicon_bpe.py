@@ -16,7 +16,8 @@ from riskloom.llm.tokens import BYTE_BPE, WORD_BPE, read_definition, tokenizer_f
 from tests.llm.support import ODD_TEXTS, documents, packed, prose, stored_documents, unpacked
 from tests.support import rows_of
 
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "'", "s", "ll", "re", "a", "7", "!", "<|endoftext|>"]) | st.text(max_size=3)
+TRICKY = [" ", "  ", "\n", "'", "s", "ll", "re", "a", "7", "!", "<|endoftext|>"]
+FRAGMENTS = st.sampled_from(TRICKY) | st.text(max_size=3)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def test_splitting_and_merging_equal_the_library_on_any_text(bpe, byte_tokenizer
 
 def test_the_transducer_shares_endings_and_holds_exactly_its_words(tmp_path):
     stems, endings = {b"walk": 1, b"talk": 2}, {b"": [], b"ed": [3], b"ing": [4]}
-    lexicon = {stem + ending: packed([first, *rest]) for stem, first in stems.items() for ending, rest in endings.items()}
+    lexicon = {stem + end: packed([first, *rest]) for stem, first in stems.items() for end, rest in endings.items()}
     (tmp_path / "lexicon").write_bytes(compile_lexicon(lexicon.items()))
     transducer = Transducer(str(tmp_path / "lexicon"))
 
@@ -51,7 +52,7 @@ def test_ids_do_not_depend_on_the_lexicon(spark, byte_tokenizer, n_words):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(60_000, 1), "a" * 5_001, " " * 999 + "x", long_word]
     docs = documents(spark, [(None, text) for text in texts])
     lexicon = fit_lexicon(docs, tokenizer_file(BYTE_BPE), n_words)
-    ids = lexicon.encode(F.col("text"))
+    ids = lexicon.encode()
     found = docs.select("text", ids, lexicon.decode(ids)).collect()
 
     assert len(found) == len(texts)
@@ -63,7 +64,7 @@ def test_ids_do_not_depend_on_the_lexicon(spark, byte_tokenizer, n_words):
 def test_an_empty_corpus_gives_a_lexicon_that_decodes_like_the_library(spark, byte_tokenizer):
     empty = documents(spark, [])
     lexicon = fit_lexicon(empty, tokenizer_file(BYTE_BPE))
-    assert empty.select(lexicon.encode(F.col("text"))).collect() == []
+    assert empty.select(lexicon.encode()).collect() == []
 
     broken = [*byte_tokenizer.encode("😀").ids[:1], 64, 99_999, 50_256, *range(94, 256)]
     decoded = spark.range(1).select(lexicon.decode(F.lit(packed(broken))), lexicon.decode(F.lit(None))).first()
@@ -80,4 +81,5 @@ def test_the_corpus_round_trip_equals_the_library(spark, data_dir, byte_tokenize
         ids = byte_tokenizer.encode(text, add_special_tokens=False).ids
         return doc_id, len(ids), sha256(packed(ids)).hexdigest(), sha256(text.encode()).hexdigest()
 
-    assert rows_of(queries.lexicon_round_trip(spark, data_dir)) == [expected(*doc) for doc in stored_documents(data_dir)]
+    found = rows_of(queries.lexicon_round_trip(spark, data_dir))
+    assert found == [expected(*doc) for doc in stored_documents(data_dir)]
