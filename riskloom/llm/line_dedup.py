@@ -27,9 +27,9 @@ from riskloom.llm.documents import (
 )
 from riskloom.llm.kernels import ragged
 from riskloom.llm.kernels.deletions import HashedLines, within_edits
-from riskloom.llm.plans import broadcast_if_fits, look_up, measured_bytes, working_tables
+from riskloom.llm.plans import broadcast_if_fits, look_up, measured_bytes, spread_over_tasks, working_tables
 from riskloom.plans.scratch import Store, materialize
-from riskloom.plans.skew import group_totals, running_totals
+from riskloom.plans.skew import group_totals
 
 MAX_EDITS = 1
 MIN_WORDS = 8
@@ -51,7 +51,9 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_words:
     with working_tables(docs.sparkSession) as store:
         lines = store(_summaries(docs, max_edits, min_words))
         places = lines.select(F.struct(*_PLACE).alias("place"), "digest")
-        with_first = group_totals(places, ["digest"], {"first": F.min("place")}, "place")
+        ends = places.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n_lines"))
+        repeated = store(ends.where("n_lines > 1"))
+        with_first = look_up(places, repeated, measured_bytes(repeated, 64), ["digest"], "place")
         exact = store(with_first.where("first < place").select("place.*"))
         near = _near_repeats(_candidates(docs, lines, exact, store), max_edits, store)
 
@@ -98,29 +100,26 @@ def _summaries(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, lines: DataFrame, exact: DataFrame, store: Store) -> DataFrame:
-    """The first occurrences that share a segment with another line, with a ``line_id`` that rises in corpus order."""
+    """First occurrences that share a segment with another line: their ``place``, its hash ``tag``, and the ``line``."""
     firsts = lines.join(broadcast_if_fits(exact), _PLACE, "left_anti")
     postings = firsts.select(F.xxhash64(*_PLACE).alias("tag"), F.explode("segments").alias("segment"))
     counted = group_totals(postings, ["segment"], {"n_lines": F.count("*")}, "tag")
     tags = store(counted.where("n_lines > 1").select("tag").distinct())
-    tagged = _lines(docs).withColumn("tag", F.xxhash64(*_PLACE))
-    texts = store(tagged.join(broadcast_if_fits(tags), "tag", "left_semi").drop("tag").distinct())
-    numbered = running_totals(texts.withColumn("corpus", F.lit(0)), ["corpus"], _PLACE, {"line_id": F.lit(1)})
-    return store(numbered.drop("corpus"))
+    tagged = _lines(docs).select(F.struct(*_PLACE).alias("place"), F.xxhash64(*_PLACE).alias("tag"), "line")
+    return store(spread_over_tasks(tagged.join(broadcast_if_fits(tags), "tag", "left_semi"), "tag").distinct())
 
 
 def _variants(candidates: DataFrame, max_edits: int) -> DataFrame:
     def delete_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["line_id"].to_numpy()
+            tags = batch["tag"].to_numpy()
             for chunk in ragged.in_chunks([batch["line"]]):
                 for line, variant, gaps in HashedLines(chunk, max_edits).variants():
                     lists = ragged.to_lists(gaps.ravel(), np.arange(len(gaps) + 1) * gaps.shape[1])
-                    yield pa.record_batch({"line_id": ids[line], "variant": variant, "gaps": lists})
-                ids = ids[len(chunk) :]
+                    yield pa.record_batch({"tag": tags[line], "variant": variant, "gaps": lists})
+                tags = tags[len(chunk) :]
 
-    schema = "line_id bigint, variant bigint, gaps array<bigint>"
-    return candidates.select("line_id", "line").mapInArrow(delete_words, schema)
+    return candidates.select("tag", "line").mapInArrow(delete_words, "tag bigint, variant bigint, gaps array<bigint>")
 
 
 def _near_repeats(candidates: DataFrame, max_edits: int, store: Store) -> DataFrame:
@@ -130,18 +129,19 @@ def _near_repeats(candidates: DataFrame, max_edits: int, store: Store) -> DataFr
     earliest of each such class, and a variant that a million lines share makes a million rows, not all pairs.
     """
     variants = store(_variants(candidates, max_edits))
-    ends = group_totals(variants, ["variant"], {"first": F.min("line_id"), "last": F.max("line_id")}, "line_id")
-    shared = store(ends.where("first < last").drop("first", "last"))
-    classes = store(shared.groupBy("variant", "gaps").agg(F.min("line_id")).toDF("variant", "other_gaps", "other_id"))
-    met = look_up(shared, classes, measured_bytes(classes, 8 * max_edits), ["variant"], "line_id")
-    is_match = (F.col("other_id") < F.col("line_id")) & (F.size(F.array_union("gaps", "other_gaps")) <= max_edits)
-    pairs = store(met.where(is_match).select("line_id", "other_id").distinct())
+    ends = group_totals(variants, ["variant"], {"least": F.min("tag"), "greatest": F.max("tag")}, "tag")
+    shared = store(ends.where("least < greatest").join(candidates, "tag").select("variant", "gaps", "place"))
+    classes = store(shared.groupBy("variant", "gaps").agg(F.min("place")).toDF("variant", "other_gaps", "other"))
+    met = look_up(shared, classes, measured_bytes(classes, 48 + 8 * max_edits), ["variant"], "place")
+    is_match = (F.col("other") < F.col("place")) & (F.size(F.array_union("gaps", "other_gaps")) <= max_edits)
+    pairs = store(met.where(is_match).select("place", "other").distinct())
 
     @F.arrow_udf("boolean")
     def are_neighbours(lines: pa.Array, others: pa.Array) -> pa.Array:
         both = zip(lines.cast(pa.binary()).to_pylist(), others.cast(pa.binary()).to_pylist())
         return pa.array([within_edits(line.split(), other.split(), max_edits) for line, other in both], pa.bool_())
 
-    others = candidates.select("line_id", "line").toDF("other_id", "other_line")
-    with_other = look_up(pairs, others, measured_bytes(others, F.octet_length("other_line")), ["other_id"], "line_id")
-    return with_other.join(candidates, "line_id").where(are_neighbours("line", "other_line")).select(*_PLACE)
+    texts = candidates.select("place", "line").toDF("other", "other_line")
+    others = store(texts.join(pairs.select("other").distinct(), "other"))
+    with_other = look_up(pairs, others, measured_bytes(others, 2 * F.octet_length("other_line")), ["other"], "place")
+    return with_other.join(candidates, "place").where(are_neighbours("line", "other_line")).select("place.*")
