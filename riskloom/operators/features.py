@@ -66,11 +66,10 @@ def with_frequency_features(df: DataFrame) -> DataFrame:
     return _count_per_user(_count_per_device(devices.assign(df), devices, F.lit(True)), users)
 
 
-def _window_steps(df: DataFrame, window_hours: float) -> DataFrame:
+def _window_steps(df: DataFrame, window_hours: float, counts: Column) -> DataFrame:
     """Every purchase as it ``_enters`` its device's window, and a bare copy of it as it leaves again."""
     if window_hours <= 0:
         raise ValueError("The velocity window must be longer than zero.")
-    counts = F.col("user_id").isNotNull() if "user_id" in df.columns else F.lit(True)
     steps_up = (counts & F.col("purchase_time").isNotNull()).cast("int")
     entering = df.withColumns({"_moment": F.col("purchase_time"), "_enters": F.lit(True), "_step": steps_up})
     leaving = df.dropna(subset=["device_id", "purchase_time"]).where(counts).select(
@@ -83,10 +82,10 @@ def _window_steps(df: DataFrame, window_hours: float) -> DataFrame:
     return entering.unionByName(leaving, allowMissingColumns=True)
 
 
-def _velocity(df: DataFrame, window_hours: float, n_rows: int | None) -> tuple[DataFrame, Slices]:
+def _velocity(df: DataFrame, window_hours: float, n_rows: int | None, counts: Column) -> tuple[DataFrame, Slices]:
     """The purchases with their velocity, still partitioned by the returned slices of their devices."""
     name = f"device_velocity_{int(window_hours)}h"
-    steps = _window_steps(df, window_hours)
+    steps = _window_steps(df, window_hours, counts)
     devices = Slices(steps, ["device_id"], _STEP_ORDER, 2 * (df.count() if n_rows is None else n_rows))
     counted = devices.running_totals(devices.assign(steps), {name: F.col("_step")}).where("_enters")
     return _null_without(counted, ["device_id", "purchase_time"], name), devices
@@ -98,23 +97,29 @@ def with_device_velocity(df: DataFrame, window_hours: float = 24.0) -> DataFrame
     A purchase exactly one window earlier is outside it, and purchases at the same instant count in id
     order. Every purchase steps its device's count up when it happens and down one window later, so the
     feature is a running sum. Unlike a sliding frame, that costs the same however busy the device is.
-    If the table names accounts, a purchase without one is not counted.
     """
-    counted, _ = _velocity(df, window_hours, None)
+    counted, _ = _velocity(df, window_hours, None, F.lit(True))
     return counted.drop(*_WORKING_COLUMNS)
 
 
-def with_device_features(df: DataFrame, window_hours: float = 24.0, n_rows: int | None = None) -> DataFrame:
-    """Add the device's velocity, purchases and distinct accounts, all in one shuffle."""
-    counted, devices = _velocity(df, window_hours, n_rows)
+def with_device_features(
+    df: DataFrame, window_hours: float = 24.0, n_rows: int | None = None, in_velocity: Column | bool = True
+) -> DataFrame:
+    """Add the device's velocity, purchases and distinct accounts, all in one shuffle.
+
+    Only the purchases that meet ``in_velocity`` count toward any velocity, their own included.
+    """
+    counted, devices = _velocity(df, window_hours, n_rows, F.lit(in_velocity))
     return _count_per_device(counted, devices, F.col("_enters")).drop(*_WORKING_COLUMNS)
 
 
-def with_activity_features(df: DataFrame, window_hours: float = 24.0, n_rows: int | None = None) -> DataFrame:
+def with_activity_features(
+    df: DataFrame, window_hours: float = 24.0, n_rows: int | None = None, in_velocity: Column | bool = True
+) -> DataFrame:
     """Add all frequency and velocity features: one shuffle by device, then one by account."""
     by_device, users = run_together(
         df.sparkSession,
-        lambda: with_device_features(df, window_hours, n_rows),
+        lambda: with_device_features(df, window_hours, n_rows, in_velocity),
         lambda: Slices(df, ["user_id"], [ROW_ID], n_rows),
     )
     return _count_per_user(by_device, users)

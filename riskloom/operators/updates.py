@@ -30,7 +30,9 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return latest.join(held, ROW_ID, "left").where(is_newer).select(*stored.columns)
 
 
-def recount_around(rows: DataFrame, users: DataFrame, devices: DataFrame, store: Store) -> DataFrame:
+def recount_around(
+    rows: DataFrame, users: DataFrame, devices: DataFrame, store: Store, in_velocity: Column | bool = True
+) -> DataFrame:
     """The ``rows`` of the named accounts and devices, with the activity features of just those keys recomputed.
 
     ``users`` and ``devices`` name them in ``user_id`` and ``device_id``; rows whose id ``users`` lists are
@@ -44,7 +46,7 @@ def recount_around(rows: DataFrame, users: DataFrame, devices: DataFrame, store:
         rows = lookup_join(rows, values, [key], ROW_ID, "left")
     flags = [f"_{key}" for key in touched]
     affected = rows.dropna("all", subset=flags).withColumn("_held", F.struct(*ACTIVITY_FEATURES))
-    recounted = with_activity_features(store(affected.drop(*ACTIVITY_FEATURES)))
+    recounted = with_activity_features(store(affected.drop(*ACTIVITY_FEATURES)), in_velocity=in_velocity)
     current = {
         name: F.when(F.col(f"_{key}") | F.col(key).isNull(), F.col(name)).otherwise(F.col("_held")[name])
         for key, names in (("user_id", USER_FEATURES), ("device_id", DEVICE_FEATURES))

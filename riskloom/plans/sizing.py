@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.plans.scratch import shared_folder
+from riskloom.plans.scratch import materialize, shared_folder
 from riskloom.settings import BROADCAST_BYTES
 
 SUMMARY_ROWS = 20_000
@@ -48,12 +48,12 @@ def broadcast_within_limit(df: DataFrame, n_bytes: int) -> DataFrame:
 
 
 def _computed_once(summary: DataFrame) -> tuple[DataFrame, bool]:
-    """The summary's rows, and whether they are small. Small ones are held in the plan, others in a checkpoint."""
+    """The summary's rows, and whether they are small. Small ones are held in the plan, others in a table."""
     shared_folder(summary.sparkSession)
-    stored = summary.checkpoint()
-    table = stored.limit(SUMMARY_ROWS + 1).toArrow()
+    computed = summary.checkpoint()
+    table = computed.limit(SUMMARY_ROWS + 1).toArrow()
     if table.num_rows > SUMMARY_ROWS or not fits_broadcast(summary, table.nbytes):
-        return stored, False
+        return materialize(computed, "summary"), False
     return summary.sparkSession.createDataFrame(table, summary.schema), True
 
 

@@ -36,7 +36,8 @@ def purchase_scores(
 
     Counts and velocity cover all lines so far and the stored ``purchases``, which come first at equal times.
     A batch recounts only the accounts and devices that it names, from their rows rather than from running
-    totals, so neither the order of arrival nor a replayed batch makes a difference.
+    totals, so neither the order of arrival nor a replayed batch makes a difference. A line without an account
+    counts toward no velocity.
     """
     model, lookup = load_tree_model(spark, models, presets.SHOP), country_lookup(read_table(spark, ranges, IP_RANGES))
     before_every_line = F.lit(-(2**63)) + F.pmod(ROW_ID, F.lit(2**60))
@@ -48,7 +49,7 @@ def purchase_scores(
         timed = with_time_features(purchase_lines.loaded_purchases(triaged))
         arrivals = store(conform(with_country(with_ip_integer(timed), lookup), PURCHASE_SCORES))
         lines = scores.read(before=batch_no).unionByName(arrivals).withColumn("before", F.struct(*ACTIVITY_FEATURES))
-        recounted = recount_around(union_all([lines, history]), arrivals, arrivals, store)
+        recounted = recount_around(union_all([lines, history]), arrivals, arrivals, store, F.col("user_id").isNotNull())
         is_changed = F.col("score").isNull() | (F.col("before") != F.struct(*ACTIVITY_FEATURES))
         revised = recounted.where(F.col("before").isNotNull() & is_changed)
         scores.upsert(model.decide(revised).select(*PURCHASE_SCORES.columns), batch_no)
