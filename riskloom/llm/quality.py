@@ -7,11 +7,12 @@ The texts are read once, and only their counts are stored. Everything is built f
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import DOC_ID, IDENTITY, TEXT, WORD, identity, indices, let, whole_text
+from riskloom.llm.documents import DOC_ID, IDENTITY, WHITE_SPACE, WORD, identity, indices, let, whole_text
 from riskloom.llm.plans import broadcast_if_fits
 from riskloom.llm.robust_distance import chi_square_bound, with_robust_distance
 from riskloom.plans.scratch import materialize
@@ -72,18 +73,21 @@ def text_counts(text: Column) -> Column:
         found = {
             "n_words": F.size(parts.words),
             "word_chars": F.length(F.array_join(parts.words, "")),
-            "n_symbols": F.regexp_count(parts.text, F.lit(SYMBOL)),
+            "n_symbols": F.regexp_count(parts.unusual, F.lit(SYMBOL)),
             "n_dup_lines": F.size(parts.lines) - F.size(F.array_distinct(parts.lines)),
             "n_repeat_words": let(parts.words, _repeat_words),
             "n_lines": F.size(parts.lines),
-            "n_capitals": F.regexp_count(parts.text, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(parts.text, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
+            "n_capitals": F.regexp_count(parts.unusual, F.lit(r"\p{Lu}")),
+            "n_non_letters": F.regexp_count(parts.unusual, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in found.items()))
 
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    # Regular expressions are slow per character, so only one reads the whole text, and the others what it leaves.
+    unusual = F.regexp_replace(text, "[a-z ]+", "")
+    spaced = reduce(lambda so_far, space: F.replace(so_far, F.lit(space), F.lit(" ")), WHITE_SPACE.strip(" "), text)
+    words = F.array_remove(F.split(spaced, " "), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return F.transform(F.array(F.struct(text.alias(TEXT), words.alias("words"), lines.alias("lines"))), counts)
+    return F.transform(F.array(F.struct(unusual.alias("unusual"), words.alias("words"), lines.alias("lines"))), counts)
 
 
 def _group_hash(by: Sequence[str]) -> Column:
