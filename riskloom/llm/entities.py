@@ -21,6 +21,8 @@ GIVEN_NAMES = {
 }
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Господин Госпожа".split()
+# Phrases after which capitalised words are a person's name, in English, German, French, Spanish and Russian.
+INTRODUCTIONS = ("my name is", "mein Name ist", "ich heiße", "je m['’]appelle", "me llamo", "меня зовут")
 
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -41,14 +43,17 @@ PATTERNS = {
 
 _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)})"
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}"
+_TITLE = f"(?:{'|'.join(TITLES)})"
+_NAME_WORD = f"(?!{_TITLE}{_END}){_CAPITALISED}{_END}"
+_INTRODUCED = rf"(?<=(?iu:{'|'.join(INTRODUCTIONS)}) )"
 _PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?:(?:{'|'.join(TITLES)})\.? (?!(?:{'|'.join(TITLES)}){_END})|(?={_GIVEN} {_CAPITALISED}))"
-    rf"((?:{_GIVEN} ){{0,3}}{_CAPITALISED}){_END}"
+    rf"(?=\p{{Lu}}){_START}(?:{_TITLE}\.? |(?={_GIVEN} {_NAME_WORD})|{_INTRODUCED})"
+    rf"((?:{_GIVEN} ){{0,3}}{_NAME_WORD}(?: {_NAME_WORD}){{0,2}})"
 )
 
 
 def name_parts(text: Column) -> Column:
-    """The distinct words of the persons in a text: a title and a name, or a known given name and a surname."""
+    """The distinct words of a text's persons: up to three after a title, an introduction or known given names."""
     persons = F.regexp_extract_all(text, F.lit(_PERSON), 1)
     return F.array_distinct(F.flatten(F.transform(persons, lambda person: F.split(person, " "))))
 

@@ -38,8 +38,8 @@ _ALPHABETS = {
     r"\p{IsHangul}": "가나다라마바사아자하",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
-# Surname endings that show the bearer's gender, and are therefore kept.
-_GENDERED_ENDING = "(?<=..)(?:ова|ева|ина|ская|ов|ев|ин|ский|ος|ης|ας|ου|ska|ski|ová|dóttir|sson)$"
+# Endings of names that show the bearer's gender, and are therefore kept.
+_GENDERED_ENDING = "(?<=..)(?:ова|ева|ина|ская|ов|ев|ин|ский|ος|ης|ας|ου|ska|ski|ová|dóttir|sson|a|o|а|я)$"
 
 _ENTITY = ["kind", "value"]
 
@@ -74,6 +74,28 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), worth), F.lit(0), lambda total, each: total + each)
 
 
+def _bank_account(country: Column, account: Column) -> Column:
+    """An IBAN with the check digits of ISO 7064, MOD 97-10, in which a letter counts as two digits."""
+
+    def extended(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), extended)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+
+def _social_security_number(seed: Column) -> Column:
+    """An area, a group and a serial number, each from a range that is issued."""
+    parts = (_drawn(seed, F.lit(place), F.lit(highest)) + 1 for place, highest in enumerate((665, 99, 9999)))
+    return F.format_string("%03d%02d%04d", *parts)
+
+
+def _telephone_number(value: Column, digits: Column, seed: Column) -> Column:
+    """A leading 0 or 1 is a dialling prefix and stays; no other number is given one."""
+    first = F.when(value.rlike("^[01]"), F.left(value, F.lit(1)))
+    return F.overlay(digits, first.otherwise((_drawn(seed, F.lit(0), F.lit(8)) + 2).cast("string")), 1)
+
+
 def _address(value: Column, seed: Column) -> Column:
     def octet(old: Column, place: Column) -> Column:
         least, n_choices = (F.element_at(F.lit(by_width), F.length(old)) for by_width in ([1, 10, 100], [9, 90, 155]))
@@ -92,13 +114,13 @@ def _given_name_cycle(key: bytes) -> Column:
 
 
 def _propose(pending: DataFrame, key: bytes, draw: int) -> DataFrame:
-    """Add each entity's ``surrogate`` of this draw. A card keeps its network digit and its Luhn check."""
+    """Add each entity's ``surrogate`` of this draw. A card keeps its network and an account its country."""
     kind, value, seed, body = map(F.col, ("kind", "value", "seed", "body"))
     n_extra = max(0, draw - DRAWS_IN_FORMAT + 1)
     to_redraw = (
         F.when(kind == entities.EMAIL, F.substring_index(value, "@", 1))
         .when(kind == entities.CARD, value.substr(F.lit(2), F.length(value) - 2))
-        .when(kind == entities.IBAN, F.lower(F.substr(value, F.lit(3))))
+        .when(kind == entities.IBAN, F.lower(F.substr(value, F.lit(5))))
         .otherwise(F.regexp_replace(value, _GENDERED_ENDING, ""))
     )
     extra = F.when(kind.isin(entities.EMAIL, entities.SURNAME), ("ba" * n_extra)[:n_extra]).otherwise("0" * n_extra)
@@ -112,7 +134,9 @@ def _propose(pending: DataFrame, key: bytes, draw: int) -> DataFrame:
     surrogate = (
         F.when(kind == entities.EMAIL, F.concat(body, domain))
         .when(kind == entities.CARD, F.concat(unchecked, check_digit.cast("string")))
-        .when(kind == entities.IBAN, F.concat(F.left(value, F.lit(2)), F.upper(body)))
+        .when(kind == entities.IBAN, _bank_account(F.left(value, F.lit(2)), F.upper(body)))
+        .when((kind == entities.SSN) & F.lit(n_extra == 0), _social_security_number(seed))
+        .when(kind == entities.PHONE, _telephone_number(value, body, seed))
         .when((kind == entities.IP_ADDRESS) & F.lit(n_extra == 0), _address(value, seed))
         .when(kind == entities.GIVEN_NAME, _given_name_cycle(key)[F.lower(F.upper(value))])
         .otherwise(F.concat(body, F.regexp_extract(value, _GENDERED_ENDING, 0)))

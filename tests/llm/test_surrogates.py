@@ -17,6 +17,8 @@ KEY = b"a key for the tests"
 
 SAMPLES = {
     "person": "Mary Smith met Dr. John O'Neill-Ward. SMITH and Mary thanked O'Neill-Ward, not Smithy or Paul.",
+    "unlisted": "Dr. Amara Okafor met Mary Jane Oduya. My name is Tiago Quist, said Quist to Okafor.",
+    "accounts": "GB82 WEST 1234 5698 7654 32, DE89370400440532013000, NL91 ABNA 0417 1643 00",
     "russian": "Анна Петрова и Иван Петров",
     "mail": "To éva.b7@mail3.example.com, ÉVA.B7@MAIL3.EXAMPLE.COM or bob@mail3.example.com.",
     "phone": "+1 (212) 555-0134 is 212.555.0134, not +49 30 1234567",
@@ -60,6 +62,24 @@ def test_names_keep_gender_script_and_coreference(replaced):
     assert female in GIVEN_NAMES["Cyrillic", "female"].split() and male in GIVEN_NAMES["Cyrillic", "male"].split()
 
 
+def test_every_word_of_an_unlisted_name_is_replaced(replaced):
+    assert re.fullmatch(r"Dr\. \w+a (\w+) met [\w ]+\. My name is \w+o (\w+), said \2 to \1\.", replaced["unlisted"])
+    assert not re.search("Amara|Okafor|Mary|Jane|Oduya|Tiago|Quist", replaced["unlisted"])
+
+
+def test_surrogate_accounts_pass_their_check(replaced):
+    accounts = replaced["accounts"].replace(" ", "").split(",")
+    assert [account[:2] for account in accounts] == ["GB", "DE", "NL"]
+    for account in accounts:
+        assert int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
+    assert accounts[1] in replaced["other"].replace(" ", "")
+
+
+def test_surrogate_numbers_could_have_been_issued(spark):
+    for text in rewrite(spark, [f"123-45-{n:04} (212) 555-{n:04} (030) 555-{n:04}" for n in range(200)]):
+        assert re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4} \([2-9]\d\d\) \S{8} \(0\d\d\) \S{8}", text)
+
+
 def test_spellings_of_one_entity_share_a_valid_surrogate(replaced):
     lower, upper, colleague = re.findall(r"\S+@\S+\.com", replaced["mail"], re.I)
     assert lower.upper() == upper and lower != colleague and lower.split("@")[1] == colleague.split("@")[1]
