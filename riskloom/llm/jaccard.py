@@ -103,6 +103,26 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     return grouped.select(DOC_ID, "n_shingles", F.coalesce("least", DOC_ID).alias("component_id"))
 
 
+def link_counts(matches: Matches) -> DataFrame:
+    """One row per input row: ``doc_id``, ``class_id``, the first document with its set, and ``n_links``.
+
+    ``matches`` must hold every link. The count includes copies, its own and those of each linked set, but
+    comes from the classes' sizes, so their pairs are never listed. A document without an id or without words
+    has no links. An id with several different sets counts for the first class that it is a copy in, if any.
+    """
+    members = matches.copies.groupBy(DOC_ID).agg(F.min("other_id").alias("class_id"))
+    classed = matches.sizes.join(members, DOC_ID, "left").withColumn("class_id", F.coalesce("class_id", DOC_ID))
+    classed = materialize(classed.select(DOC_ID, "class_id"), "classes")
+    with working_tables(classed.sparkSession) as store:
+        sizes = store(classed.dropna().distinct().groupBy("class_id").count().toDF("other_id", "n_links"))
+        both_ways = matches.links.selectExpr(f"stack(2, {DOC_ID}, other_id, other_id, {DOC_ID}) AS (class_id, other_id)")
+        linked = look_up(both_ways, sizes, measured_bytes(sizes), ["other_id"], "class_id").select("class_id", "n_links")
+        partners = linked.union(sizes.selectExpr("other_id", "n_links - 1"))
+        totals = materialize(partners.groupBy("class_id").agg(F.sum("n_links").alias("n_links")), "link-counts")
+    counted = look_up(classed.dropna(), totals, measured_bytes(totals), ["class_id"], DOC_ID)
+    return classed.where(F.col(DOC_ID).isNull()).withColumn("n_links", F.lit(0)).unionByName(counted)
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row for each of the :func:`near_duplicate_groups`, that of its least id; and all without an id."""
     groups = near_duplicate_groups(docs, similarity).dropna().groupBy(DOC_ID, "component_id").count()

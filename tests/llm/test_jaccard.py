@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from riskloom.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similarity_join
+from riskloom.llm.jaccard import Similarity, drop_near_duplicates, link_counts, near_duplicate_groups, similarity_join
 from riskloom.llm.kernels import shingles
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
 from tests.support import column, rows_of
@@ -77,10 +77,13 @@ def test_the_join_finds_every_link_between_different_sets(spark):
     texts = crowded_corpus()
     sets = [shingle_set(text, 5) for text in texts]
     first = [sets.index(own) if own else number for number, own in enumerate(sets)]
-    matches = similarity_join(documents(spark, enumerate(texts)), Similarity(**SMALL_BLOCKS))
+    links = all_links(sets, 0.8)
+    matches = similarity_join(documents(spark, [(None, texts[0]), *enumerate(texts)]), Similarity(**SMALL_BLOCKS))
 
     assert rows_of(matches.copies) == [(number, other) for number, other in enumerate(first) if other < number]
-    assert rows_of(matches.links) == sorted((j, i) for i, j in all_links(sets, 0.8) if (first[i], first[j]) == (i, j))
+    assert rows_of(matches.links) == sorted((j, i) for i, j in links if (first[i], first[j]) == (i, j))
+    counts = [(number, own, sum(number in pair for pair in links)) for number, own in enumerate(first)]
+    assert link_counts(matches).orderBy("doc_id").collect() == [(None, None, 0), *counts]
 
 
 def test_one_row_of_each_group_stays(spark):
