@@ -115,9 +115,9 @@ def link_counts(matches: Matches) -> DataFrame:
     classed = materialize(classed.select(DOC_ID, "class_id"), "classes")
     with working_tables(classed.sparkSession) as store:
         sizes = store(classed.dropna().distinct().groupBy("class_id").count().toDF("other_id", "n_links"))
-        both_ways = matches.links.selectExpr(f"stack(2, {DOC_ID}, other_id, other_id, {DOC_ID}) AS (class_id, other_id)")
-        linked = look_up(both_ways, sizes, measured_bytes(sizes), ["other_id"], "class_id").select("class_id", "n_links")
-        partners = linked.union(sizes.selectExpr("other_id", "n_links - 1"))
+        both_ways = matches.links.union(matches.links.select("other_id", DOC_ID)).toDF("class_id", "other_id")
+        linked = look_up(both_ways, sizes, measured_bytes(sizes), ["other_id"], "class_id")
+        partners = linked.select("class_id", "n_links").union(sizes.selectExpr("other_id", "n_links - 1"))
         totals = materialize(partners.groupBy("class_id").agg(F.sum("n_links").alias("n_links")), "link-counts")
     counted = look_up(classed.dropna(), totals, measured_bytes(totals), ["class_id"], DOC_ID)
     return classed.where(F.col(DOC_ID).isNull()).withColumn("n_links", F.lit(0)).unionByName(counted)
