@@ -33,7 +33,7 @@ _TARGET = re.compile(
     | \b(?:name|key)\s*[=:]\s*["']?(?P<entry>{_NAME})["']?,?\s+value\s*[=:]
     | \b(?:define|setenv|putenv|setProperty|put|set)\(\s*["'](?P<argument>{_NAME})["']\s*,
     | \#define[ \t]+(?P<macro>{_NAME})
-    | (?<![\w$.])(?<!\w-)(?<!->)(?<!::)(?P<variable>{_NAME})["']?\]?[ \t]*
+    | (?<![\w$.])(?<![\w$]-)(?<!->)(?<!::)(?P<variable>{_NAME})["']?\]?[ \t]*
       (?::[ \t]*&?(?:str|string|String|bytes|Final)[ \t]*(?==))?
       (?P<operator>\+=|\.=|:=|=>|=(?!=)|:(?!:|//))
     """,

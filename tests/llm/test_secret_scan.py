@@ -71,7 +71,10 @@ def test_pattern_spans_are_kept_whatever_the_lexer_finds():
         assert [span for span in spans_in(text, SCORE_THRESHOLD) if span[0] != "literal"] == pattern_spans(text)
 
 
-@pytest.mark.parametrize("unit", ["a", "a-", "a.", "a=", "pwd=", 'a="', '"""', "<a>", " ", "a = a + a\n", 'a += "x"\n'])
+HOSTILE_UNITS = ["a", "a-", "$-", "a$-", "a.", "a=", "pwd=", 'a="', '"""', "<a>", " ", "a = a + a\n", 'a += "x"\n']
+
+
+@pytest.mark.parametrize("unit", HOSTILE_UNITS)
 def test_long_hostile_texts_are_read_in_linear_time(unit):
     def seconds(n_units):
         began = time.process_time()
