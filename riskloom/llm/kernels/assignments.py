@@ -27,30 +27,36 @@ _PLACEHOLDER = re.compile(
 )
 
 _NAME = r"[A-Za-z_$][\w$]*(?:(?:\.|-|->|::)[A-Za-z_$][\w$]*)*"
+_TEXT_TYPE = r"(?:&|&'static\x20|Optional\[|Final\[)?(?:str|string|String|bytes|Final)[\]?]?"
 _TARGET = re.compile(
     rf"""
       <(?P<element>{_NAME})>(?=[^<>]+</)
     | \b(?:name|key)\s*[=:]\s*["']?(?P<entry>{_NAME})["']?,?\s+value\s*[=:]
     | \b(?:define|setenv|putenv|setProperty|put|set)\(\s*["'](?P<argument>{_NAME})["']\s*,
-    | \#define[ \t]+(?P<macro>{_NAME})
-    | (?<![\w$.])(?<![\w$]-)(?<!->)(?<!::)(?P<variable>{_NAME})["']?\]?[ \t]*
-      (?::[ \t]*&?(?:str|string|String|bytes|Final)[ \t]*(?==))?
-      (?P<operator>\+=|\.=|:=|=>|=(?!=)|:(?!:|//))
+    | (?:\#define|\bENV)[ \t]+(?P<macro>{_NAME})(?=[ \t])
+    | (?<![\w-])--(?P<option>{_NAME})(?=[ \t]+[^\s=-])
+    | (?P<url_user>://[^\s:/@"']*:)(?=[^\s/@"']+@)
+    | (?<![\w$.])(?<![\w$]-)(?<!->)(?<!::)(?P<variable>{_NAME})(?:\[\d*\]|["']?\]?)[ \t]*+
+      (?:(?::[ \t]*|(?<=[ \t])(?=string)){_TEXT_TYPE}[ \t]*(?==))?
+      (?P<operator>\+=|\.=|:=|=>|<-|=(?!=)|:(?!:|//))
     """,
     re.VERBOSE,
 )
 _TERM = re.compile(
     rf"""
-    [ \t]*(?:\(\s*)?(?:
+    [ \t]*(?:\\?\r?\n[ \t]+(?=["'`]))?(?P<bracket>\(\s*)?(?:
       [bfru]{{0,2}}(?P<fence>\"\"\"|''')(?P<block>[\s\S]*?)(?P=fence)
     | [bfru]{{0,2}}(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*)(?P=quote)
     | {_NAME}\(\s*["']\w+["']\s*,\s*["'](?P<default>[^"'\n]*)["']\s*\)
-    | (?P<bare>(?:\$\{{[\w.]+\}}|[^\s"'`,;&()\[\]{{}}<>])+)(?P<call>[(\[])?
+    | (?:{_NAME}[(\[]["']\w+["'][)\]]|process\.env\.\w+)\s*(?:or|\|\||\?[?:])\s*["'](?P<fallback>[^"'\n]*)["']
+    | (?:Bearer[ ]|Basic[ ])?(?P<bare>(?:\$\{{[\w.]+\}}|[^\s"'`,;&()\[\]{{}}<>])+)(?P<call>[(\[])?
     )
     """,
     re.VERBOSE,
 )
 _JOINER = re.compile(r"[ \t]*(?:\+\s*|\.[ \t]+(?=[$\"'])|\|\|\s*|(?=[\"']))")
+_JOINER_IN_BRACKETS = re.compile(rf"\s*+{_JOINER.pattern}")
+_INDENTED_BLOCK = re.compile(r"[ \t]*[|>][+-]?\r?\n([ \t]+)(?P<block>\S[^\r\n]*(?:\r?\n\1[^\r\n]*)*)")
 _REFERENCE = re.compile(rf"\$?\{{({_NAME})\}}|\$(\w+)")
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
@@ -95,11 +101,16 @@ def assignments(text: str) -> Iterator[tuple[str, Constant]]:
     read_up_to = reread_up_to = 0
     for target in _TARGET.finditer(text):
         name, start = next(filter(None, target.groups())).lstrip("$"), target.end()
+        if target["url_user"]:
+            name = "URL password"
         if start < reread_up_to or (start < read_up_to and not name_score(name)):
             continue
-        if target["element"]:
-            end = text.index("<", start)
+        if target["element"] or target["url_user"]:
+            end = text.index("<" if target["element"] else "@", start)
             terms = [_literal(text, (start, end), known)]
+        elif name_score(name) and (block := _INDENTED_BLOCK.match(text, start)):
+            # Under any other name, such a block may be a script, whose own assignments are read.
+            terms, end = [_literal(text, block.span("block"), known)], block.end()
         else:
             terms, end = _terms(text, start, known)
         if target["operator"] in ("+=", ".=") and name in known:
@@ -111,7 +122,7 @@ def assignments(text: str) -> Iterator[tuple[str, Constant]]:
 
 def _terms(text: str, position: int, known: dict[str, Constant]) -> tuple[list[Constant], int]:
     """The terms of the concatenation at ``position`` up to the first that is not constant, and how far was read."""
-    terms, end = [], position
+    terms, end, joiners = [], position, _JOINER
     while term := _TERM.match(text, position):
         end, names = term.end(), [name.lstrip("$") for name in (term["bare"] or "").split("+")]
         if term["call"]:
@@ -124,7 +135,9 @@ def _terms(text: str, position: int, known: dict[str, Constant]) -> tuple[list[C
             break
         else:
             return [_literal(text, term.span("bare"), known)], end
-        if not (joiner := _JOINER.match(text, end)):
+        if term["bracket"]:
+            joiners = _JOINER_IN_BRACKETS
+        if not (joiner := joiners.match(text, end)):
             break
         position = joiner.end()
     return terms, end

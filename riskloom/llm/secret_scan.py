@@ -1,9 +1,9 @@
 """Find and hide credentials, by their shape and by the names that they are assigned to.
 
 Three patterns find the well-known shapes. A lexer then reads each text's assignments, be they code, JSON,
-YAML, XML or environment files, as pairs of a name and a literal. It folds constants through variables,
-concatenation and interpolation, and scores each value by the name that it ends up in. So a secret is found
-even where it is written in parts or under an innocent name. The scan is one map, without a shuffle.
+YAML, XML, environment files, command options or URLs, as pairs of a name and a literal. It folds constants through
+variables, concatenation and interpolation, and scores each value by the name that it ends up in. So a secret is
+found even where it is written in parts or under an innocent name. The scan is one map, without a shuffle.
 """
 
 from collections.abc import Iterator

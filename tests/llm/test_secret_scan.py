@@ -5,10 +5,11 @@ import re
 import time
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
 from riskloom.llm import queries
-from riskloom.llm.kernels.secret_spans import spans_in
+from riskloom.llm.kernels.secret_spans import scan, spans_in
 from riskloom.llm.secret_scan import SCORE_THRESHOLD, scan_secrets
 from tests.llm.support import CLASHING, ODD_TEXTS, documents, prose, stored_documents
 
@@ -43,12 +44,40 @@ def added_literals(text):
         ("$x = 'n1!Hs5'; $config['credentials'] = $x . '#lM';", ["n1!Hs5", "#lM"]),
         ('url = "https://host/path?user=me&pwd=b9!Xd4#qW"', ["b9!Xd4#qW"]),
         ('private_key = """\nMIIB9x!\nQk27Lp\n"""', ["\nMIIB9x!\nQk27Lp\n"]),
+        ("tls:\n  private_key: |\n    MIIB9x!\n    Qk27Lp\n  port: 443", ["MIIB9x!\n    Qk27Lp"]),
+        ('pwd = (\n    "Zx81k"\n    "q0Plm"\n)\n"Not part of it"', ["Zx81k", "q0Plm"]),
     ],
 )
 def test_the_lexer_follows_literals_to_sensitive_names(text, literals):
     assert added_literals(text) == literals
 
 
+@pytest.mark.parametrize(
+    "form",
+    [
+        'url = "postgres://bob:VALUE@host:5432/db"',
+        "redis://:VALUE@host",
+        'curl -H "Authorization: Bearer VALUE" host',
+        "client --user bob7 --pass VALUE --verbose",
+        "ENV DB_PASS VALUE",
+        "ENV DB_PASS=VALUE",
+        'pwd <- "VALUE"',
+        'char pwd[] = "VALUE";',
+        'var pwd string = "VALUE"',
+        'pwd: Optional[str] = "VALUE"',
+        'const PWD: &\'static str = "VALUE";',
+        'pwd = \\\n    "VALUE"',
+        'const pwd =\r\n  "VALUE";',
+        'pwd = os.getenv("P") or "VALUE"',
+        'pwd = process.env.P ?? "VALUE"',
+        "run: |\n  part=VALUE\n  export DB_PASS=$part",
+    ],
+)
+def test_a_secret_is_masked_in_each_form_of_assignment(form):
+    (found,) = scan(pa.array([form.replace("VALUE", "Zx81kq0Plm")]), SCORE_THRESHOLD, "VALUE").to_pylist()
+    assert found["redacted"] == form
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -58,6 +87,9 @@ def test_the_lexer_follows_literals_to_sensitive_names(text, literals):
         'password_file = "/run/db.txt"\npublic_key = "m!N4v#Q8z"\nmonkey = "m!N4v#Q8z"',
         'if password == "x": pwd = settings.value',
         "The secret: patience. The key: understanding.",
+        'The secret:\n  "Be patient with all of them."',
+        "It was no--secret 1999ab, and the --password option is required.",
+        "https://host:8080/users/bob77@example.org and postgres://bob:${DB_PASS}@host",
     ],
 )
 def test_harmless_assignments_add_nothing(text):
@@ -72,6 +104,7 @@ def test_pattern_spans_are_kept_whatever_the_lexer_finds():
 
 
 HOSTILE_UNITS = ["a", "a-", "$-", "a$-", "a.", "a=", "pwd=", 'a="', '"""', "<a>", " ", "a = a + a\n", 'a += "x"\n']
+HOSTILE_UNITS += ["://a:", "--a ", "ENV ", "pwd: |\n ", "a: |\n ", 'a=("x"\n', "a[", "a=\n", "a<-"]
 
 
 @pytest.mark.parametrize("unit", HOSTILE_UNITS)
