@@ -1,4 +1,8 @@
-"""Streams of card payments. Their results name payments by ``row_id``, so the files must have one."""
+"""Streams of card payments.
+
+A payment that comes without a ``row_id`` is named by a hash of its values. Both jobs give it the same one, in
+any batch and after any restart, so an alert can be looked up among the distinct payments. Its repeats share it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +15,20 @@ from riskloom.sources.layouts import CARD_PAYMENTS
 from riskloom.streaming.runtime import Pace, RunningStream, keep_upserted, read_stream, start
 
 
+def _read_payments(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
+    payments = read_stream(spark, source, CARD_PAYMENTS.with_optional(ROW_ID), pace)
+    # JSON names each value; a hash of the bare values could not tell which of them is missing.
+    fingerprint = F.xxhash64(F.to_json(F.struct(*payments.drop(ROW_ID).columns)))
+    return payments.withColumn(ROW_ID, F.coalesce(ROW_ID, fingerprint))
+
+
 def distinct_payments(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> RunningStream:
     """Keep one row per distinct payment, under the smallest ``row_id`` seen for it, with its ``copies``.
 
     This is an aggregate, not ``dropDuplicates``, because a smaller id may still arrive, and because an
     aggregate combines a much-repeated payment before the shuffle.
     """
-    payments = read_stream(spark, source, CARD_PAYMENTS, pace)
+    payments = _read_payments(spark, source, pace)
     content = [name for name in payments.columns if name != ROW_ID]
     distinct = payments.groupBy(*content).agg(F.min(ROW_ID).alias(ROW_ID), F.count("*").alias("copies"))
     return keep_upserted(distinct.select(*payments.columns, "copies"), content, output, "distinct_payments", pace)
@@ -26,7 +37,7 @@ def distinct_payments(spark: SparkSession, source: str, output: str, pace: Pace
 def model_alerts(spark: SparkSession, source: str, models: str, output: str, pace: Pace = Pace()) -> RunningStream:
     """Append an alert for each payment that the saved model flags. Only those payments are explained."""
     model = load_tree_model(spark, models, presets.CARD)
-    flagged = model.flagged(read_stream(spark, source, CARD_PAYMENTS, pace))
+    flagged = model.flagged(_read_payments(spark, source, pace))
     alerts = with_main_reason(model.explain(flagged), model).select(
         ROW_ID, "amount", "score", "main_reason", "attribution"
     )

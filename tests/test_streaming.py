@@ -80,6 +80,20 @@ def test_no_card_alert_is_raised_twice(spark, data_dir, tmp_path):
     assert_same_rows(result, run_sql(streams_sql.STREAM_CARD_ALERTS, data_dir))
 
 
+def test_card_exports_without_ids_give_alerts_that_can_be_looked_up(spark, data_dir, tmp_path, output):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    export = pq.read_table(f"{data_dir}/card_payments.parquet").drop_columns("row_id").to_pandas()
+    export.rename(columns={"elapsed_seconds": "Time", "is_fraud": "Class"}).to_csv(landing / "cards.csv", index=False)
+    distinct = cards.distinct_payments(spark, str(landing), output).finish()
+    alerts = cards.model_alerts(spark, str(landing), data_dir, output).finish()
+
+    expected = run_sql(streams_sql.STREAM_DEDUP_CARDS, data_dir).drop_columns("row_id")
+    assert_same_rows(distinct.select(expected.column_names), expected)
+    looked_up = alerts.drop("amount").join(distinct, "row_id").select("amount", "main_reason")
+    assert_same_rows(looked_up, run_sql(streams_sql.STREAM_CARD_ALERTS, data_dir).select(looked_up.columns))
+
+
 def test_a_file_split_over_batches_gets_one_report_row(spark, data_dir, tmp_path):
     def start(source, output):
         return ingestion.ingest_purchases(spark, source, output, ONE_FILE_AT_A_TIME)
