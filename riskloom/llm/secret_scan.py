@@ -23,7 +23,8 @@ def scan_secrets(docs: DataFrame, threshold: float = SCORE_THRESHOLD, mask: str
     """Add ``secrets`` and ``redacted_text``, in which ``mask`` stands for each of them.
 
     ``secrets`` lists ``kind, start, end`` by start, in code points of the whole text, the end exclusive.
-    The kinds are ``assign`` (the value alone), ``access``, ``hex``, and ``literal`` for what the lexer adds.
+    The kinds are ``assign``, ``access``, ``hex``, and ``literal`` for what the lexer adds. An ``assign`` span
+    runs from the name to the end of the value, of which only the value is masked.
     Every row is scanned on its own. A null or empty text has no secrets and stays as it is.
     """
 

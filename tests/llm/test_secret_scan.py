@@ -16,7 +16,7 @@ from tests.llm.support import CLASHING, ODD_TEXTS, documents, prose, stored_docu
 
 def pattern_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
+    spans = [("assign", *match.span()) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -133,6 +133,12 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_masked():
+    (found,) = scan(pa.array([f'😀 Token = "{"0f" * 16}"']), SCORE_THRESHOLD, "*").to_pylist()
+    assert [tuple(span.values()) for span in found["spans"]] == [("assign", 2, 43), ("hex", 11, 43)]
+    assert found["redacted"] == '😀 Token = "*"'
+
+
 def test_the_corpus_findings_equal_the_patterns(spark, data_dir):
     found = {row.doc_id: row for row in queries.secret_findings(spark, data_dir).collect()}
     for doc_id, text in stored_documents(data_dir):
