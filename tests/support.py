@@ -2,6 +2,7 @@
 
 import math
 import random
+from contextlib import suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -123,3 +124,19 @@ def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
+
+
+def shuffled_bytes(spark, action):
+    """How many bytes of shuffle files the local session writes while ``action`` runs."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def sizes():
+        found = {}
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for path, size in sizes().items() if path not in before)

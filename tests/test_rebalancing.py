@@ -10,7 +10,7 @@ from riskloom.plans.sizing import local_frame
 from riskloom.queries import sampling as queries
 from riskloom.queries.features_sql import STANDARD_SCALE_CARDS
 from riskloom.sources.layouts import CARD_INPUTS
-from tests.support import distance_matrix, rows_of, run_sql
+from tests.support import distance_matrix, rows_of, run_sql, shuffled_bytes
 
 
 def as_points(spark, vectors, labels=None):
@@ -74,6 +74,12 @@ def test_an_exact_search_bounds_the_visitors_of_every_task():
     assert all(n_blocks / lanes_for(n_blocks, n_cores=8) <= 16 for n_blocks in (1, 16, 17, 1_000, 1_000_000))
 
 
+def test_an_exact_search_does_not_shuffle_points_to_the_blocks_that_they_visit(spark):
+    vectors = np.random.default_rng(8).normal(size=(20_000, 30))
+    stored = materialize(as_points(spark, vectors))
+    assert 0 < shuffled_bytes(spark, lambda: contested_neighbours(stored, k=3).toArrow()) < 8 * vectors.nbytes
+
+
 def test_only_points_near_the_other_class_are_searched_in_full(spark, tight_limits):
     labels = np.arange(600) % 2
     vectors = np.random.default_rng(7).normal(size=(600, 2)) + 2.5 * labels[:, None]
