@@ -70,6 +70,14 @@ def test_comparisons_per_point_stay_nearly_flat_when_the_points_quadruple(spark)
     assert comparisons(16_000) < 1.5 * comparisons(4_000)
 
 
+def test_a_large_approximate_search_reaches_its_recall_with_a_small_shuffle(spark):
+    vectors, results = np.random.default_rng(10).normal(size=(20_000, 30)), []
+    assert shuffled_bytes(spark, lambda: results.append(search(spark, vectors, k=3, recall=0.9))) < 8 * vectors.nbytes
+    found = results[0]["distance"].to_numpy().reshape(len(vectors), 3)
+    third_nearest = np.array([np.partition(np.linalg.norm(vectors - each, axis=1), 3)[3] for each in vectors[:500]])
+    assert np.mean(found[:500] <= third_nearest[:, None] + 1e-9) >= 0.88
+
+
 def test_an_exact_search_bounds_the_visitors_of_every_task():
     assert all(n_blocks / lanes_for(n_blocks, n_cores=8) <= 16 for n_blocks in (1, 16, 17, 1_000, 1_000_000))
 
