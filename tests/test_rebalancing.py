@@ -88,6 +88,26 @@ def test_an_exact_search_does_not_shuffle_points_to_the_blocks_that_they_visit(s
     assert 0 < shuffled_bytes(spark, lambda: contested_neighbours(stored, k=3).toArrow()) < 8 * vectors.nbytes
 
 
+def test_judging_points_by_their_neighbours_shuffles_their_inputs_only_once(spark):
+    labels = np.arange(20_000) % 2
+    vectors, results = np.random.default_rng(11).normal(size=(20_000, 30)) + 1.2 * labels[:, None], []
+    stored = materialize(as_points(spark, vectors, labels).toDF("row_id", "is_fraud", "inputs"))
+    shuffled = shuffled_bytes(spark, lambda: results.append(rebalancing.with_neighbour_agreement(stored).toArrow()))
+    assert 0 < shuffled < 1.5 * vectors.nbytes
+
+    kept = results[0].sort_by("row_id")["kept"].to_numpy()
+    assert len(kept) == len(vectors) and not kept.all()
+    for row in [*range(200), *np.flatnonzero(~kept)]:
+        nearest = np.linalg.norm(vectors - vectors[row], axis=1).argpartition(3)[:4]
+        assert kept[row] == (labels[nearest] == labels[row]).all()
+
+
+def test_classes_that_lie_far_apart_have_no_contested_points(spark):
+    labels = np.arange(40) % 2
+    vectors = np.random.default_rng(12).normal(size=(40, 2)) + 100 * labels[:, None]
+    assert contested_neighbours(as_points(spark, vectors, labels), k=3).count() == 0
+
+
 def test_only_points_near_the_other_class_are_searched_in_full(spark, tight_limits):
     labels = np.arange(600) % 2
     vectors = np.random.default_rng(7).normal(size=(600, 2)) + 2.5 * labels[:, None]
