@@ -133,12 +133,12 @@ class TreeModel:
 
     def _attributions(self) -> Column:
         trees, base_margin, width = self.trees, self.base_margin, len(self.encoding.inputs)
-        base_value = self.base_value
+        base_value, tables = self.base_value, kernel.ShapleyTables(self.trees)
 
         @F.arrow_udf("array<double>")
         def tree_attributions(inputs: pa.Array) -> pa.Array:
             batch = to_matrix(inputs, width).T.copy()
-            values = kernel.shapley_values(trees, batch)
+            values = tables.values(batch)
             gaps = base_value + values.sum(axis=0) - kernel.margins(trees, base_margin, batch)
             if not np.all(np.abs(gaps) <= ADDITIVITY_TOLERANCE):
                 raise ArithmeticError(f"Attributions miss a row's margin by {np.abs(gaps).max()}.")
