@@ -4,7 +4,7 @@ from riskloom.jobs import preparation
 from riskloom.operators import cleaning
 from riskloom.plans.sizing import local_frame
 from riskloom.sources.layouts import PURCHASES
-from tests.support import at, column, read_report, rows_of, table
+from tests.support import at, column, read_report, rows_of, shuffled_bytes, table
 
 
 def cleaned_column(spark, values, data_type):
@@ -59,3 +59,20 @@ def test_the_stored_table_leaves_out_dropped_columns(spark, tmp_path, output):
     assert rows_of(result.select("age", "referrer")) == [(20.0, None), (22.5, None), (25.0, None)]
     assert spark.read.parquet(f"{output}/clean_purchases.parquet").columns == ["row_id", "user_id", "age"]
     assert rows_of(read_report(spark, output, "clean_purchases_rows")) == [(4, 3, 1)]
+
+
+def test_cleaning_shuffles_only_the_rows_that_may_be_repeats(spark):
+    values = [f"double(xxhash64(id % 19900, {place})) AS v{place}" for place in range(30)]
+    df, results = spark.range(20_000, numPartitions=2).selectExpr("id AS row_id", *values), []
+    assert shuffled_bytes(spark, lambda: results.append(cleaning.clean(df))) < 20_000 * 30
+    assert column(results[0].rows.select("row_id"), "row_id") == list(range(19_900))
+
+
+def test_cleaning_compares_values_and_not_their_hashes(spark, any_limits):
+    # A hash skips nulls, so the first two rows have the same one.
+    odd = [(1.0, None), (None, 1.0), (math.nan, 1.0), (-0.0, 2.0), (0.0, 2.0), (-0.0, 3.0)]
+    pairs = [(float(number // 2), 9.0) for number in range(200)]
+    df = local_frame(spark, [(n, *row) for n, row in enumerate(odd + pairs)], "row_id int, a double, b float")
+    cleaned = cleaning.clean(df).rows
+    assert cleaned.dtypes == df.dtypes and column(cleaned, "row_id") == [0, 1, 3, 5, *range(6, 206, 2)]
+    assert [str(value) for value in column(cleaned, "a")[2:4]] == ["0.0", "0.0"]
