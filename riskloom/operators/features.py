@@ -20,7 +20,7 @@ DEVICE_FEATURES = ("device_transaction_count", "device_user_count", "device_velo
 _PURCHASE_ORDER = ("purchase_time", ROW_ID)
 # At the same instant, purchases leave the window before others enter it.
 _STEP_ORDER = ("_moment", "_enters", ROW_ID)
-_WORKING_COLUMNS = ("_moment", "_enters", "_step", SLICE)
+_WORKING_COLUMNS = ("_moment", "_enters", "_step", "_is_cut", SLICE)
 
 
 def _null_without(df: DataFrame, needed: list[str], *features: str) -> DataFrame:
@@ -87,7 +87,12 @@ def _velocity(df: DataFrame, window_hours: float, n_rows: int | None, counts: Co
     name = f"device_velocity_{int(window_hours)}h"
     steps = _window_steps(df, window_hours, counts)
     devices = Slices(steps, ["device_id"], _STEP_ORDER, 2 * (df.count() if n_rows is None else n_rows))
-    counted = devices.running_totals(devices.assign(steps), {name: F.col("_step")}).where("_enters")
+    # A device that one task sees whole needs no leaving copies: a growing frame counts the purchases that have left.
+    needed = devices.mark_cut(steps, "_is_cut").where("_enters OR _is_cut")
+    entered = devices.running_totals(devices.assign(needed), {name: F.col("_step")}).where("_enters")
+    frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{window_hours * 3600:.6f}' SECOND PRECEDING"
+    left = F.expr(f"coalesce(sum(_step) OVER (PARTITION BY {', '.join(devices.keys)} ORDER BY _moment {frame}), 0)")
+    counted = entered.withColumn(name, F.col(name) - F.when(F.col("_is_cut"), 0).otherwise(left))
     return _null_without(counted, ["device_id", "purchase_time"], name), devices
 
 

@@ -77,6 +77,18 @@ class Slices:
         """The rows with their number in column ``SLICE``, if any group is cut at all."""
         return self._numbered(rows, "left") if self._most_cuts else rows
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns by which a further window must be partitioned to share the shuffle."""
+        return self._keys
+
+    def mark_cut(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add column ``name``: whether the row's group is cut into slices."""
+        if not self._most_cuts:
+            return rows.withColumn(name, F.lit(False))
+        with_cuts = join_groups(rows, self._cuts, self._by, "left")
+        return with_cuts.withColumn(name, F.col("_cuts").isNotNull()).drop("_cuts")
+
     def _numbered(self, rows: DataFrame, how: str) -> DataFrame:
         with_cuts = join_groups(rows, self._cuts, self._by, how)
         return count_at_most(with_cuts, SLICE, F.col("_cuts"), self._position, self._most_cuts).drop("_cuts")
