@@ -81,45 +81,45 @@ def smote(points: DataFrame, k: int = 5, seed: int = SEED, recall: float | None
     links = _numbered_links(minority, n_minority, k, recall)
     n_new = counts[1 - smaller] - n_minority
     n_partitions = partitions_for(points, n_new)
-    draws = points.sparkSession.range(0, n_new, numPartitions=n_partitions).select(
-        F.pmod(shuffle_key("smote link", seed, "id"), F.lit(n_minority * k)).alias("link_no"),
-        _unit_interval(shuffle_key("smote gap", seed, "id")).alias("gap"),
-    )
+    draws = points.sparkSession.range(0, n_new, numPartitions=n_partitions)
+    drawn_link = F.pmod(shuffle_key("smote link", seed, "id"), F.lit(n_minority * k))
+    gap = _unit_interval(shuffle_key("smote gap", seed, "id"))
 
     width = len(minority.first()[INPUTS])
     between = (F.expr(f"base[{place}] + gap * (neighbour[{place}] - base[{place}])") for place in range(width))
-    synthetic = _with_both_ends(draws, links, minority, n_minority, k, width).coalesce(n_partitions).select(
+    ends = _with_both_ends(draws, drawn_link, links, minority, n_minority, k, width).withColumn("gap", gap)
+    synthetic = ends.coalesce(n_partitions).select(
         *PROVENANCE, F.array(*between).alias(INPUTS), F.lit(smaller).alias(LABEL)
     )
     return real.unionByName(synthetic, allowMissingColumns=True).select(ROW_ID, *PROVENANCE, INPUTS, LABEL)
 
 
 def _with_both_ends(
-    draws: DataFrame, links: DataFrame, minority: DataFrame, n_minority: int, k: int, width: int
+    draws: DataFrame, drawn_link: Column, links: DataFrame, minority: DataFrame, n_minority: int, k: int, width: int
 ) -> DataFrame:
     """Add each drawn link's ``base`` and ``neighbour`` inputs. One row can be many rows' neighbour."""
     bases = minority.select(ROW_ID, INPUTS).toDF("base_row_id", "base")
     neighbours = bases.toDF("neighbour_row_id", "neighbour")
     if fits_broadcast(minority, n_minority * (_ROW_BYTES + 8 * width)):
-        chosen = draws.join(broadcast_within_limit(links, n_minority * k * _ROW_BYTES), "link_no")
+        chosen = draws.join(broadcast_within_limit(links, n_minority * k * _ROW_BYTES), drawn_link == F.col("link_no"))
         return chosen.join(F.broadcast(neighbours), "neighbour_row_id").join(F.broadcast(bases), "base_row_id")
 
-    # All three sides meet at their base, so inputs are shuffled once per link and never once per draw.
+    # All three sides meet at their base, so inputs are shuffled once per link, and of a draw only its number.
     base_no = F.expr(f"link_no DIV {k}").alias("base_no")
     near = links.where(F.col("link_no") % k == 0).join(bases, "base_row_id").select(base_no, "base_row_id", "base")
     far = spread_join(links.drop("base_row_id"), neighbours, ["neighbour_row_id"], "link_no", n_rows=n_minority * k)
     segments = far.select(base_no, "*").hint("merge").join(near, "base_no")
-    drawn = draws.select(base_no, F.col("link_no").alias("drawn_no"), "gap")
+    at_base = draws.hint("merge").join(segments, F.call_function("div", drawn_link, F.lit(k)) == F.col("base_no"))
     # A plain equality would become a second join key, and shuffle the segments again.
-    return drawn.hint("merge").join(segments, "base_no").where(F.col("drawn_no") - F.col("link_no") == 0)
+    return at_base.where(drawn_link - F.col("link_no") == 0)
 
 
 def _numbered_links(minority: DataFrame, n_minority: int, k: int, recall: float | None) -> DataFrame:
     """Every pair of a row and one of its neighbours, numbered densely from 0."""
-    pairs = materialize(neighbours_of(minority, k, recall).select(ROW_ID, "place", "neighbour_row_id"), "links")
+    pairs = materialize(neighbours_of(minority, k, recall).select(ROW_ID, "place", "neighbour_row_id"), "pairs")
     counted = running_totals(pairs, ["place"], [ROW_ID], {"base_no": F.lit(1)}, n_rows=n_minority * k)
-    link_no = F.col("base_no") * k - F.col("place")
-    return counted.select(link_no.alias("link_no"), F.col(ROW_ID).alias("base_row_id"), "neighbour_row_id")
+    link_no = (F.col("base_no") * k - F.col("place")).alias("link_no")
+    return materialize(counted.select(link_no, F.col(ROW_ID).alias("base_row_id"), "neighbour_row_id"), "links")
 
 
 def _unit_interval(key: Column) -> Column:
