@@ -7,6 +7,8 @@ from riskloom.kernels.batches import to_matrix
 
 # Pairs screened at once: few enough to stay in the processor's cache.
 _CHUNK_PAIRS = 250_000
+# Enough that the nearest few points seldom share a run.
+_RUNS_PER_ENTRY = 4
 
 
 def point_type(width: int) -> np.dtype:
@@ -60,6 +62,16 @@ def least_cell_depths(points: np.ndarray, centres: np.ndarray, home: np.ndarray)
     return np.min([cell_depths(chunk, centres, home).min(axis=0) for chunk in _chunks(points, centres)], axis=0)
 
 
+def _low_entries(matrix: np.ndarray, n: int) -> np.ndarray:
+    """For each row ``n`` different columns with low values, each the lowest of a run of columns."""
+    n_runs = _RUNS_PER_ENTRY * n
+    if (length := matrix.shape[1] // n_runs) < 2:
+        return np.argpartition(matrix, n - 1, axis=1)[:, :n]
+    lowest = matrix[:, : n_runs * length].reshape(-1, n_runs, length).argmin(axis=2) + length * np.arange(n_runs)
+    chosen = np.argpartition(np.take_along_axis(matrix, lowest, axis=1), n - 1, axis=1)[:, :n]
+    return np.take_along_axis(lowest, chosen, axis=1)
+
+
 class Block:
     """Points made ready for other points to look for neighbours among them.
 
@@ -109,7 +121,7 @@ class Block:
             passed = within(rough, rows, queries["radius"][rows])
             if np.count_nonzero(passed) > 16 * k * len(rows):
                 # The radii are too loose to screen with. Any k + 1 points hold k others, and so give better ones.
-                reach = measure(rows[:, None], np.argpartition(rough, k, axis=1)[:, : k + 1]).max(axis=1)
+                reach = measure(rows[:, None], _low_entries(rough, k + 1)).max(axis=1)
                 passed &= within(rough, rows, reach)
             hits, columns = np.divmod(np.flatnonzero(passed), len(self.points))
             found.append((rows[hits], columns, measure(rows[hits], columns)))

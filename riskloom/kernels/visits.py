@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from riskloom.kernels.batches import compressed
+from riskloom.kernels.boxes import box_depths, least_box_depths
 from riskloom.kernels.distances import Block, cell_depths, least_cell_depths
 
 _ENTRY = np.dtype([("neighbour_id", "i8"), ("neighbour_label", "i4"), ("distance", "f8"), ("depth", "f8")])
@@ -14,10 +15,21 @@ _VACANT = np.array((2**63 - 1, 0, np.inf, -1.0), _ENTRY)
 _MIN_SCREENED = 32
 
 
-def lane_row(lane: int, cells: np.ndarray, blocks: Sequence[np.ndarray], centres: np.ndarray) -> pa.RecordBatch:
-    """Blocks of one cell and label each as a single row, with the least depth of every cell."""
+def are_boxes(regions: np.ndarray) -> bool:
+    """Cells' regions are given by their boxes or else by their centres."""
+    return regions.ndim == 3
+
+
+def _least_depths(cells: np.ndarray, blocks: Sequence[np.ndarray], regions: np.ndarray) -> np.ndarray:
+    if are_boxes(regions):
+        return least_box_depths(np.concatenate(blocks, dtype=blocks[0].dtype), regions)
+    return np.min([least_cell_depths(own, regions, regions[cell]) for cell, own in zip(cells, blocks)], axis=0)
+
+
+def lane_row(lane: int, cells: np.ndarray, blocks: Sequence[np.ndarray], regions: np.ndarray | None) -> pa.RecordBatch:
+    """Blocks of one cell and label each as a single row, with the least depth of all ``regions`` that it may visit."""
     contents = {
-        "depths": np.min([least_cell_depths(own, centres, centres[cell]) for cell, own in zip(cells, blocks)], axis=0),
+        "depths": np.zeros(0) if regions is None else _least_depths(cells, blocks, regions),
         "cells": cells,
         "labels": np.array([own["label"][0] for own in blocks]),
         "blocks": [compressed(own) for own in blocks],
@@ -26,20 +38,23 @@ def lane_row(lane: int, cells: np.ndarray, blocks: Sequence[np.ndarray], centres
 
 
 class Visitors:
-    """Parties of points from the cells around ``homes``. A point's radius shrinks once it has met ``k`` others."""
+    """Parties of points from the regions ``homes``. A point's radius shrinks once it has met ``k`` others."""
 
     def __init__(self, parties: Sequence[np.ndarray], homes: np.ndarray, k: int):
         self.points = np.concatenate(parties, dtype=parties[0].dtype)
         self._homes, self._k = homes, k
-        self._starts = np.cumsum([len(party) for party in parties])[:-1]
+        # The depth of a box does not depend on where a visitor is at home, so all can travel as one party.
+        self._starts = np.cumsum([len(self.points)] if are_boxes(homes) else [len(party) for party in parties])[:-1]
         self._radius = self.points["radius"].copy()
         self._first_radius = np.minimum(self._radius, 1e100)
         self._best = np.full((len(self.points), k), _VACANT)
 
-    def depths(self, centres: np.ndarray) -> np.ndarray:
+    def depths(self, regions: np.ndarray) -> np.ndarray:
         """By cell and point, as a share of the radius that the point set out with."""
+        if are_boxes(regions):
+            return box_depths(self.points, regions)
         parties = zip(np.split(self.points, self._starts), self._homes)
-        return np.vstack([cell_depths(party, centres, home) for party, home in parties]).T.copy()
+        return np.vstack([cell_depths(party, regions, home) for party, home in parties]).T.copy()
 
     def reaching(self, depths: np.ndarray, max_depth: float) -> np.ndarray:
         """The positions of the points for which a cell begins within ``max_depth`` and within their present radius."""

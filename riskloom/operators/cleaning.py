@@ -1,6 +1,7 @@
 """Remove repeated rows and deal with missing values."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,10 +17,11 @@ from pyspark.sql.types import (
 
 from riskloom.functions.names import named, quoted
 from riskloom.functions.numbers import percentage
-from riskloom.operators.quantiles import exact_quantiles, melt
-from riskloom.plans.concurrency import run_together
+from riskloom.operators.quantiles import exact_medians, exact_quantiles, melt
+from riskloom.plans.concurrency import map_together, run_together
 from riskloom.plans.scratch import materialize
 from riskloom.plans.sizing import fits_broadcast, local_frame
+from riskloom.plans.skew import fits_one_task
 from riskloom.settings import ROW_ID
 from riskloom.sources.layouts import CARD_PAYMENTS, PURCHASES
 from riskloom.sources.tables import conform
@@ -144,10 +146,11 @@ def fit_missing_value_policy(
     shares = {name: (n_rows - count) / max(n_rows, 1) for name, count in zip(df.columns, present)}
     types = {field.name: field.dataType for field in df.schema}
     treatments = {name: _treatment(shares[name], types[name], max_null_share) for name in df.columns}
+    n_numbers = {name: count for name, count in zip(df.columns, present) if treatments[name] == MEDIAN}
 
     medians, modes = run_together(
         df.sparkSession,
-        lambda: _medians(df, [name for name in treatments if treatments[name] == MEDIAN], n_rows),
+        lambda: _medians(df, n_numbers, n_rows),
         lambda: _modes(df, [name for name in treatments if treatments[name] == MODE]),
     )
     fills = medians | modes
@@ -163,23 +166,27 @@ def _treatment(null_share: float, data_type: DataType, max_null_share: float) ->
     return MEDIAN if isinstance(data_type, NumericType) else MODE
 
 
-def _medians(df: DataFrame, columns: list[str], n_rows: int) -> dict[str, float]:
-    if not columns:
+def _medians(df: DataFrame, n_numbers: Mapping[str, int], n_rows: int) -> dict[str, float]:
+    if not (columns := list(n_numbers)):
         return {}
     whole = [name for name in columns if isinstance(df.schema[name].dataType, IntegralType)]
+    if not fits_one_task(df, n_rows):
+        found = exact_medians(df, n_numbers)
+        return {name: float(math.floor(median)) if name in whole else median for name, median in found.items()}
     medians = exact_quantiles(melt(df, columns), ["column_name"], {"median": 0.5}, group_rows=n_rows)
     fill = F.when(F.col("column_name").isin(whole), F.floor("median")).otherwise(F.col("median"))
     return dict(medians.select("column_name", fill).collect())
 
 
 def _modes(df: DataFrame, columns: list[str]) -> dict[str, str]:
-    """Count the values of all columns in one shuffle; each row of counts has just its own column set."""
-    if not columns:
-        return {}
-    values = list(map(named, columns))
-    counts = df.groupingSets([[value] for value in values], *values).agg(F.count("*").alias("_count"))
-    winners = (F.min(F.when(value.isNotNull(), F.struct(-F.col("_count"), value.alias("mode")))) for value in values)
-    return dict(zip(columns, counts.select(*(winner["mode"].cast("string") for winner in winners)).first()))
+    """Each column is counted on its own, so that the shuffled rows are narrow and never sorted."""
+
+    def mode(name: str) -> str | None:
+        counts = df.select(named(name).alias("value")).dropna().groupBy("value").count()
+        winner = counts.orderBy(F.desc("count"), "value").limit(1).select(F.col("value").cast("string")).collect()
+        return winner[0][0] if winner else None
+
+    return map_together(df.sparkSession, mode, columns)
 
 
 @dataclass(frozen=True)

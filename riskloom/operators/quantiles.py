@@ -6,8 +6,12 @@ distinct values. So sketches narrow the bracket first, by a factor of some hundr
 built-in finishes the job. Only sketches and small value counts are shuffled, never the rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
+from math import isqrt
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from riskloom.functions.names import quoted
 from riskloom.functions.numbers import even_shares
 from riskloom.plans.combine import join_groups
 from riskloom.plans.sizing import broadcast_if_small, for_sketching, pin
-from riskloom.settings import TASK_ROWS
+from riskloom.settings import SEED, TASK_ROWS
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
@@ -64,6 +68,75 @@ def exact_quantiles(
     return bracketed.groupBy(*by).agg(*aggregates, *exact)
 
 
+class _Search(NamedTuple):
+    """Neighbouring ``ranks``, ascending from 0, among the ``n_values`` of a column that lie ``within`` some bounds."""
+
+    column: str
+    within: Column
+    n_values: int
+    ranks: list[int]
+
+    @property
+    def value(self) -> Column:
+        return F.expr(f"double({quoted(self.column)})")
+
+
+def exact_medians(df: DataFrame, n_values: Mapping[str, int]) -> dict[str, float]:
+    """The medians of a stored table's columns that have so many numbers, if any (Floyd and Rivest 1975).
+
+    A bounded sample suggests two values that enclose the middle. Exact counts then say in which part it lies,
+    so a poor sample costs further scans but never changes the result. On a large table that beats sketching.
+    """
+    middles = {name: [] for name, n in n_values.items() if n}
+    searches = [
+        _Search(name, F.expr(f"nanvl(double({quoted(name)}), NULL) IS NOT NULL"), n, [(n - 1) // 2, n // 2])
+        for name, n in n_values.items()
+        if n
+    ]
+    while searches:
+        enclosed = []
+        for search, drawn in zip(searches, _sorted_samples(df, searches)):
+            if len(drawn) == search.n_values:
+                middles[search.column] += drawn[search.ranks].tolist()
+            else:
+                expected, slack = search.ranks[0] * len(drawn) // search.n_values, 2 * isqrt(len(drawn))
+                enclosed.append((search, *drawn.take([expected - slack, expected + slack], mode="clip").tolist()))
+        searches = []
+        for search, constant in _parts_with_ranks(df, enclosed) if enclosed else ():
+            if constant is None:
+                searches.append(search)
+            else:
+                middles[search.column] += [constant] * len(search.ranks)
+    return {name: one if one == other else 0.5 * one + 0.5 * other for name, (one, other) in middles.items()}
+
+
+def _sorted_samples(df: DataFrame, searches: Sequence[_Search]) -> list[np.ndarray]:
+    """From one scan, a bounded sample of each search's values; all of them if they are few."""
+    size = max(TASK_ROWS.of(df.sparkSession) // _ROWS_PER_VALUE, _STEPS)
+    chosen = (F.when(each.within & (F.rand(SEED) < size / each.n_values), each.value) for each in searches)
+    drawn = df.select(F.posexplode(F.array(*chosen)).alias("search", "value")).dropna().toArrow()
+    numbers, values = drawn["search"].to_numpy(), drawn["value"].to_numpy()
+    return [np.sort(values[numbers == number]) for number in range(len(searches))]
+
+
+def _parts_with_ranks(
+    df: DataFrame, enclosed: Sequence[tuple[_Search, float, float]]
+) -> Iterator[tuple[_Search, float | None]]:
+    """Each search cut at a low and a high value: the parts that hold its ranks, with their value if they have one."""
+
+    def parts(search: _Search, low: float, high: float) -> list[Column]:
+        value, above_low = search.value, search.value > low
+        inner = value == low, above_low & (value < high), above_low & (value == high)
+        return [search.within & (value < low), *inner, search.within & (value > high)]
+
+    all_parts = [parts(*each) for each in enclosed]
+    all_sizes = df.agg(*(F.array(*map(F.count_if, own)) for own in all_parts)).first()
+    for (search, low, high), own, sizes in zip(enclosed, all_parts, all_sizes):
+        for within, size, end, constant in zip(own, sizes, accumulate(sizes), (None, low, None, high, None)):
+            if ranks := [rank - (end - size) for rank in search.ranks if end - size <= rank < end]:
+                yield _Search(search.column, within, size, ranks), constant
+
+
 def _sketched(bracket: str, probability: float) -> Column:
     """Aggregate: a sketch of the values strictly inside a bracket, and the quantile's rank among them."""
     inner = f"IF(value > {bracket}.low AND value < {bracket}.high, value, NULL)"

@@ -86,11 +86,10 @@ def smote(points: DataFrame, k: int = 5, seed: int = SEED, recall: float | None
     gap = _unit_interval(shuffle_key("smote gap", seed, "id"))
 
     width = len(minority.first()[INPUTS])
-    between = (F.expr(f"base[{place}] + gap * (neighbour[{place}] - base[{place}])") for place in range(width))
+    # An expression per input takes about twice as long on wide rows.
+    between = F.expr("zip_with(base, neighbour, (near, far) -> near + gap * (far - near))")
     ends = _with_both_ends(draws, drawn_link, links, minority, n_minority, k, width).withColumn("gap", gap)
-    synthetic = ends.coalesce(n_partitions).select(
-        *PROVENANCE, F.array(*between).alias(INPUTS), F.lit(smaller).alias(LABEL)
-    )
+    synthetic = ends.coalesce(n_partitions).select(*PROVENANCE, between.alias(INPUTS), F.lit(smaller).alias(LABEL))
     return real.unionByName(synthetic, allowMissingColumns=True).select(ROW_ID, *PROVENANCE, INPUTS, LABEL)
 
 
